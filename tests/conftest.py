@@ -7,6 +7,8 @@ import pytest
 
 from feedmart.session import start_session
 from feedmart.sources.warehouse import Warehouse
+from tests.building import comic, todays_comic
+from tests.hostile import hostile_tables, write_snapshot
 
 
 @pytest.fixture(scope="session")
@@ -42,3 +44,46 @@ def data_dir() -> Path:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(scope="session", params=["sample", "hostile", "empty"])
+def snapshot_folder(request, data_dir, tmp_path_factory) -> str:
+    if request.param == "sample":
+        return str(data_dir / "sf0.01")
+    tables = hostile_tables() if request.param == "hostile" else {}
+    return str(write_snapshot(tmp_path_factory.mktemp(request.param), **tables))
+
+
+@pytest.fixture
+def stop_after_writing(monkeypatch):
+    """Make the next write that leaves rows in a given table the last thing its job does."""
+    insert = Warehouse._insert
+
+    def arm(last_table):
+        def insert_and_stop(warehouse, table, *arguments, **options):
+            insert(warehouse, table, *arguments, **options)
+            if table == last_table and not warehouse.read(table).isEmpty():
+                monkeypatch.setattr(Warehouse, "_insert", insert)
+                raise InterruptedError(f"stopped after writing {table.name}")
+
+        monkeypatch.setattr(Warehouse, "_insert", insert_and_stop)
+
+    return arm
+
+
+@pytest.fixture
+def feed_folder(tmp_path) -> str:
+    """The address of a made-up feed of files, with the comics 1, 2, 3 and, dated today, 5."""
+    folder = tmp_path / "feed"
+    folder.mkdir()
+    payloads = {1: comic(1), 2: comic(2), 3: comic(3), 5: todays_comic(5), "newest": todays_comic(5)}
+    for name, payload in payloads.items():
+        (folder / f"{name}.json").write_text(payload)
+    return folder.as_uri()
+
+
+@pytest.fixture
+def jdbc_url(spark, tmp_path) -> str:
+    """A new database of the Derby engine that ships with Spark, inside the session's process."""
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    return f"jdbc:derby:memory:{tmp_path.name};create=true"
