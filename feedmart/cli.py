@@ -20,13 +20,14 @@ from feedmart.sources.http import Feed
 from feedmart.sources.jdbc import Database
 from feedmart.sources.landing import Landing
 from feedmart.sources.warehouse import Warehouse
-from feedmart.streaming import loads, monitors, unresolved
+from feedmart.streaming import bursts, loads, monitors, unresolved
 from feedmart.streaming.runner import Run
 
 # 75 is the conventional status for "try again later", which is what a closed gate means.
 EXIT_STATUS = {"success": 0, "checks_failed": 1, "gate_closed": 75}
 
 LOADING_STREAMS = {"load": loads.append_new, "marts": loads.refresh_marts}
+FOLDER_STREAMS = {"cleaned": loads.clean_feed, "bursts": bursts.watch_bursts}
 WATCHING_STREAMS = {
     "health": monitors.watch_health,
     "quality": monitors.watch_quality,
@@ -84,6 +85,8 @@ def stream(spark: SparkSession, options: Namespace) -> None:
     run = Run(options.checkpoint, options.every)
     if options.job in LOADING_STREAMS:
         started = LOADING_STREAMS[options.job](rows, _loader(spark, options), run)
+    elif options.job in FOLDER_STREAMS:
+        started = FOLDER_STREAMS[options.job](rows, f"{options.warehouse}/{options.job}", run)
     else:
         started = WATCHING_STREAMS[options.job](rows, _warehouse(spark, options), run)
     started.awaitTermination()
@@ -132,7 +135,7 @@ def build_parser() -> ArgumentParser:
     command(rebuild, stored)
     command(check, stored, timed)
     own = command(stream, stored, loading)
-    own.add_argument("job", choices=[*LOADING_STREAMS, *WATCHING_STREAMS])
+    own.add_argument("job", choices=[*LOADING_STREAMS, *FOLDER_STREAMS, *WATCHING_STREAMS])
     own.add_argument("--checkpoint", required=True, help="folder for the stream's progress")
     own.add_argument("--every", help="keep running at this interval, such as '1 hour'")
     own = command(query)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from feedmart.functions.dates import date_literal
 from feedmart.operators.joins import lookup
 from feedmart.operators.ranges import repeat_rows
-from feedmart.operators.reshaping import row_of, stack
+from feedmart.operators.reshaping import literal_rows, stack
 from feedmart.sources.scratch import checkpointed
 
 Models = Mapping[str, DataFrame]
@@ -158,6 +158,7 @@ class Reconciles(Check):
             .agg(F.count("own").alias("own"), F.count("theirs").alias("theirs"))
             .groupBy(self.key)
             .agg((F.sum("own") * F.sum("theirs") - agreeing).alias("failures"))
+            .where(F.col("failures") > 0)
         )
 
     def _amounts(self, models: Models) -> tuple[DataFrame, DataFrame]:
@@ -174,25 +175,28 @@ def run_checks(checks: Sequence[Check], models: Models) -> DataFrame:
     All row checks of a model share one scan. Each other check reads only the columns it needs.
     """
     row_checks = defaultdict(list)
-    outcomes = []
-    for check in checks:
+    counts = []
+    for number, check in enumerate(checks):
         if isinstance(check, RowCheck):
-            row_checks[check.model].append(_outcome(check, F.count_if(check.offends())))
+            row_checks[check.model].append(F.count_if(check.offends()).alias(str(number)))
         else:
-            total = _outcome(check, F.zeroifnull(F.sum("failures")))
-            outcomes.append(check.failures(models).agg(F.array(total).alias("outcomes")))
-    for model, counts in row_checks.items():
-        outcomes.append(models[model].agg(F.array(*counts).alias("outcomes")))
-    report = stack(outcomes).select(F.inline("outcomes"))
-    return report.withColumn("passed", F.col("failures") == 0)
-
-
-def _outcome(check: Check, failures: Column) -> Column:
-    return row_of(
-        model=F.lit(check.model),
-        check_name=F.lit(check.name),
-        column_name=F.lit(check.column),
-        failures=failures,
+            counts.append(check.failures(models).selectExpr(f"'{number}' AS number", "failures"))
+    for model, fused in row_checks.items():
+        counts.append(models[model].agg(*fused).unpivot([], None, "number", "failures"))
+
+    labels = ["model", "check_name", "column_name"]
+    names = [(str(n), check.model, check.name, check.column) for n, check in enumerate(checks)]
+    listed = literal_rows(counts[0].sparkSession, ["number", *labels], names)
+    failures = F.zeroifnull(F.sum("failures"))
+    return (
+        stack([listed, *counts])
+        .groupBy("number")
+        .agg(
+            *(F.max(label).alias(label) for label in labels),
+            failures.alias("failures"),
+            (failures == 0).alias("passed"),
+        )
+        .drop("number")
     )
 
 

@@ -24,7 +24,7 @@ def with_json_object(rows: DataFrame, name: str, text: Column, sql_type: str) ->
     """
     envelope = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
     decoded = F.from_json(
-        F.when(text.rlike(_OPENS_WITH_A_KEY), envelope),
+        F.when(text.startswith('{"') | text.rlike(_OPENS_WITH_A_KEY), envelope),
         f"items array<{sql_type}>, broken string",
         _STRICT,
     )

@@ -3,34 +3,32 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_BYTES = 32 * 1024 * 1024
 HOT_KEY_SHARE = 0.002
 
 
-def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    key: str,
-    how: str = "inner",
-    broadcast_bytes: int = BROADCAST_BYTES,
-) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join ``rows``, skewed in any way, to a ``table`` that has few rows per key.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The table is measured first
-    and broadcast if it fits in ``broadcast_bytes``. A larger one is joined by shuffle, with the
-    frequent keys of ``rows`` salted. Both inputs may be read twice: checkpoint costly ones.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A table that is measured to be
+    small is broadcast. A larger one is joined by shuffle, with the frequent keys of ``rows``
+    salted. Both inputs may be read twice: checkpoint costly ones.
     """
-    if size_in_bytes(table) <= broadcast_bytes:
+    if is_small(table):
         return rows.join(F.broadcast(table), key, how)
     return _salted_join(rows, table, key, how)
 
 
-def size_in_bytes(table: DataFrame) -> int:
-    """The measured size of a table of flat columns: eight bytes a field, plus its text."""
+def is_small(table: DataFrame) -> bool:
+    """Whether a table of flat columns fits in ``spark.sql.autoBroadcastJoinThreshold``.
+
+    The size is measured, at eight bytes a field plus its text. Spark only estimates it, and has
+    begun to shuffle the large side of a join by the time it knows better.
+    """
     texts = [name for name, kind in table.dtypes if kind in ("string", "binary")]
     fixed = F.lit(8 * (len(table.columns) + 1)).cast("bigint")
     row_bytes = sum((F.zeroifnull(F.octet_length(name)) for name in texts), fixed)
-    return table.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
+    size = table.agg(F.sum(row_bytes)).first()[0] or 0
+    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def frequent_keys(rows: DataFrame, key: str, share: float) -> list:
@@ -42,10 +40,12 @@ def _salted_join(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataF
     """Spread the rows of each hot key over all partitions, and copy its table rows to each.
 
     The salt is the number of the input partition. Unlike a random one it is the same when a lost
-    task runs again, and unlike a hash it also separates identical rows.
+    task runs again, and unlike a hash it also separates identical rows. Hot keys are named by
+    their hash, which serves for keys of any type and for null.
     """
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = F.col(key).isin(frequent_keys(rows, key, HOT_KEY_SHARE))
+    hashes = rows.select(F.xxhash64(key).alias("hash"))
+    hot = F.xxhash64(key).isin(frequent_keys(hashes, "hash", HOT_KEY_SHARE))
     salted = rows.withColumn("_salt", F.when(hot, F.spark_partition_id() % salts).otherwise(0))
     last_salt = F.when(hot, salts - 1).otherwise(0)
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))

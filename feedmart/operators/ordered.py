@@ -17,6 +17,10 @@ class Running:
     aggregate: Callable[[Column], Column]
     merge: Callable[[Column, Column], Column]
 
+    @property
+    def partial(self) -> Column:
+        return self.aggregate(self.value)
+
 
 def running_sum(value: Column) -> Running:
     """The sum of ``value`` over the earlier rows; 0 if there are none."""
@@ -56,7 +60,7 @@ def with_preceding(
     by_block = Window.partitionBy(*group).orderBy("_block")
     carried = (
         blocks.groupBy("_block", *group)
-        .agg(*(total.aggregate(total.value).alias(name) for name, total in totals.items()))
+        .agg(*(total.partial.alias(name) for name, total in totals.items()))
         .select(
             "_block",
             *group,
@@ -73,7 +77,7 @@ def with_preceding(
 
     in_block = _earlier(Window.partitionBy("_block", *group).orderBy(*order))
     results = (
-        total.merge(F.col("_carried")[name], total.aggregate(total.value).over(in_block)).alias(name)
+        total.merge(F.col("_carried")[name], total.partial.over(in_block)).alias(name)
         for name, total in totals.items()
     )
     return (

@@ -56,14 +56,14 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
 
 
 def covered_points(points: DataFrame, position: str, ranges: DataFrame) -> DataFrame:
-    """Those of the distinct values of ``position`` that lie in at least one range."""
+    """Those of the points, unique in ``position``, that lie in at least one range."""
     longest = _non_empty(ranges).groupBy("low").agg(F.max("high").alias("high"))
-    starts = longest.select(F.col("low").alias("_at"), F.lit(_START).alias("_kind"), "high")
-    events = stack([starts, _point_events(points, position)])
+    starts = longest.select(F.col("low").alias(position), F.lit(_START).alias("_kind"), "high")
+    events = stack([starts, _point_events(points)])
     return (
-        with_preceding(events, ["_at", "_kind"], reach=running_max(F.col("high")))
-        .where((F.col("_kind") == _POINT) & (F.col("_at") <= F.col("reach")))
-        .select(F.col("_at").alias(position))
+        with_preceding(events, [position, "_kind"], _reach=running_max(F.col("high")))
+        .where((F.col("_kind") == _POINT) & (F.col(position) <= F.col("_reach")))
+        .select(*points.columns)
     )
 
 
@@ -76,10 +76,11 @@ def count_in_ranges(
     range's end less that at its start.
     """
     flags = [F.when(met, 1).alias(name) for name, met in conditions.items()]
-    events = stack([_end_events(ranges, [key]), _point_events(points, position, *flags)])
+    flagged = _point_events(points.select(position, *flags))
+    events = stack([_end_events(ranges, position, [key]), flagged])
     so_far = {f"_{name}": running_sum(F.col(name)) for name in conditions}
     counts = (
-        with_preceding(events, ["_at", "_kind", key], **so_far)
+        with_preceding(events, [position, "_kind", key], **so_far)
         .where(F.col("_kind") != _POINT)
         .groupBy(key)
         .agg(*(F.sum(F.col("_kind") * F.col(f"_{name}")).alias(name) for name in conditions))
@@ -90,7 +91,7 @@ def count_in_ranges(
 def first_covering_range(
     points: DataFrame, position: str, ranges: DataFrame, order: Sequence[str]
 ) -> DataFrame:
-    """For each covered point, the ``order`` columns of the first range that covers it.
+    """The covered points, each with the ``order`` columns of the first range that covers it.
 
     Points are unique in ``position`` and ranges in ``order``. The range ends cut the line into
     numbered segments whose points all have the same answer. Each range claims the aligned,
@@ -98,8 +99,9 @@ def first_covering_range(
     segment goes to the first claim among the runs that contain it. That takes ``r log r`` rows
     for ``r`` ranges, even if all of them overlap.
     """
-    events = stack([_end_events(ranges, order), _point_events(points, position)])
-    swept = with_preceding(events, ["_at", "_kind", *order], _segment=running_sum(F.abs("_kind")))
+    events = stack([_end_events(ranges, position, order), _point_events(points)])
+    ends_so_far = running_sum(F.abs("_kind"))
+    swept = with_preceding(events, [position, "_kind", *order], _segment=ends_so_far)
     is_point = F.col("_kind") == _POINT
     spans = (
         swept.where(~is_point)
@@ -113,7 +115,7 @@ def first_covering_range(
         .agg(F.min("_claim").alias("_claim"))
         .select("_segment", "_claim.*")
     )
-    placed = swept.where(is_point).select(F.col("_at").alias(position), "_segment")
+    placed = swept.where(is_point).select(*points.columns, "_segment")
     return lookup(placed, checkpointed(winners), "_segment").drop("_segment")
 
 
@@ -140,12 +142,10 @@ def _non_empty(ranges: DataFrame) -> DataFrame:
     return ranges.where(F.col("low") <= F.col("high"))
 
 
-def _point_events(points: DataFrame, position: str, *carried: Column) -> DataFrame:
-    return points.select(F.col(position).alias("_at"), F.lit(_POINT).alias("_kind"), *carried)
+def _point_events(points: DataFrame) -> DataFrame:
+    return points.withColumn("_kind", F.lit(_POINT))
 
 
-def _end_events(ranges: DataFrame, carried: Sequence[str]) -> DataFrame:
-    ends = F.array(
-        row_of(_at=F.col("low"), _kind=F.lit(_START)), row_of(_at=F.col("high"), _kind=F.lit(_END))
-    )
-    return _non_empty(ranges).select(F.inline(ends), *carried)
+def _end_events(ranges: DataFrame, position: str, carried: Sequence[str]) -> DataFrame:
+    ends = F.create_map(F.lit(_START), "low", F.lit(_END), "high")
+    return _non_empty(ranges).select(F.explode(ends).alias("_kind", position), *carried)

@@ -1,9 +1,10 @@
 """Stacking tables, and turning several columns of a row into several rows."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -12,6 +13,11 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
+def literal_rows(spark: SparkSession, columns: Sequence[str], rows: Iterable[tuple]) -> DataFrame:
+    """A few constant rows, held in the plan itself so that no Python task has to produce them."""
+    return spark.createDataFrame(pa.table(dict(zip(columns, zip(*rows)))))
+
+
 def row_of(**fields: Column) -> Column:
     """A struct with the given field names."""
     return F.struct(*(value.alias(name) for name, value in fields.items()))

@@ -15,7 +15,7 @@ def word_of(sequence: str) -> Column:
 
 
 def marks(sequence: str, condition: Column | None = None) -> Column:
-    """An aggregate within one word: the marks of the events, or of those that meet ``condition``."""
+    """An aggregate within one word: the marks of its events, or of those with ``condition``."""
     place = F.col(sequence).bitwiseAND(63).cast("int")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
     return F.bit_or(bit if condition is None else F.when(condition, bit).otherwise(0))

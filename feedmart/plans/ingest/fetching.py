@@ -22,8 +22,7 @@ class FeedUnavailableError(RuntimeError):
 
 def requested_ids(requests: DataFrame, newest: int | None) -> DataFrame:
     """Each id that the requests cover, once, as ``num``; open ranges end at ``newest``."""
-    ranges = request_ranges(requests, F.lit(newest).cast("bigint"))
-    return expand_ranges(disjoint_ranges(ranges), "num")
+    return expand_ranges(disjoint_ranges(request_ranges(requests, newest)), "num")
 
 
 def fetch_from_archive(requests: DataFrame, archive: DataFrame, folder: str) -> DataFrame:
@@ -57,13 +56,15 @@ def download_requests(feed: Feed, requests: DataFrame, landing: Landing) -> Data
     return _download(feed, landing, lambda head: requested_ids(requests, head))
 
 
-def download_missing(feed: Feed, raw: DataFrame, landing: Landing, holes: bool = False) -> DataFrame:
+def download_missing(
+    feed: Feed, raw: DataFrame, landing: Landing, holes: bool = False
+) -> DataFrame:
     """Download and land the newest comic and the ids that ``raw`` lacks; return these responses."""
     return _download(feed, landing, lambda head: missing_ids(raw, head, holes))
 
 
 def _download(feed: Feed, landing: Landing, ids_for: Callable[[int], DataFrame]) -> DataFrame:
-    last_seq = high_water_mark(landing.read(), "arrival_seq").first()[0]
+    last_seq = high_water_mark(landing.read(), "arrival_seq")
     newest = feed.fetch_newest(landing.spark, last_seq + 1)
     landing.append(newest)
     head = records.identified(newest).first()

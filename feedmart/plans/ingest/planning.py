@@ -1,6 +1,6 @@
 """What a load would have to do: high-water marks, gaps, and the fate of each response."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.operators.ordered import running_max, with_preceding
@@ -10,18 +10,18 @@ from feedmart.plans.ingest import records
 from feedmart.sources.scratch import checkpointed
 
 
-def high_water_mark(rows: DataFrame, key: str = "num") -> DataFrame:
-    """One row with the greatest key, 0 if there is none."""
-    return rows.agg(F.zeroifnull(F.max(key)).alias("high_water_mark"))
+def high_water_mark(rows: DataFrame, key: str = "num") -> int:
+    """The greatest key, 0 if there is none."""
+    return rows.agg(F.max(key)).first()[0] or 0
 
 
-def request_ranges(requests: DataFrame, open_end: Column) -> DataFrame:
+def request_ranges(requests: DataFrame, open_end: int | None) -> DataFrame:
     """The requests as ranges ``low`` to ``high``, with ``open_end`` for a missing end."""
     return requests.select(
         "request_id",
         "requested_at",
         F.col("start_num").alias("low"),
-        F.coalesce("end_num", open_end).alias("high"),
+        F.coalesce("end_num", F.lit(open_end)).alias("high"),
     )
 
 
@@ -48,16 +48,16 @@ def missing_id_ranges(responses: DataFrame, raw: DataFrame) -> DataFrame:
     Each known id is filed under the stored id before it, so a gap costs one row however wide.
     """
     ids = _known_ids(responses, raw.where(F.col("num") > 0))
-    num, stored, head = F.col("num"), F.col("stored"), F.col("head")
-    filed = with_preceding(ids, ["num"], previous=running_max(F.when(stored, num))).withColumns(
-        {"gap_start": F.zeroifnull("previous") + 1, "head": _feed_head(ids)}
+    num, stored, head = F.col("num"), F.col("stored"), F.lit(high_water_mark(ids.where("landed")))
+    filed = with_preceding(ids, ["num"], previous=running_max(F.when(stored, num))).withColumn(
+        "gap_start", F.zeroifnull("previous") + 1
     )
     next_stored = F.min(F.when(stored, num))
     gaps = (
         filed.where((F.col("gap_start") < head) & ~(stored & (num == F.col("gap_start"))))
         .groupBy("gap_start")
         .agg(
-            (F.least(next_stored, F.max(head)) - 1).alias("gap_end"),
+            (F.least(next_stored, head) - 1).alias("gap_end"),
             F.count_if(~stored & (num < head)).alias("landed_ids"),
             next_stored.isNull().alias("is_tail"),
         )
@@ -72,14 +72,13 @@ def missing_ids(raw: DataFrame, head: int, holes: bool = False) -> DataFrame:
     These are the ids above the stored mark and, with ``holes``, those missing further down.
     """
     if not holes:
-        start = F.greatest(F.try_add("high_water_mark", F.lit(1)), "high_water_mark", F.lit(1))
-        gaps = high_water_mark(raw).select(start.alias("low"), F.lit(head - 1).alias("high"))
-    else:
-        wall = raw.sparkSession.range(1).select(F.lit(head).cast("bigint").alias("num"))
-        ids = raw.select("num").where(F.col("num").between(1, head - 1)).union(wall)
-        gaps = with_preceding(ids, ["num"], previous=running_max(F.col("num"))).select(
-            (F.zeroifnull("previous") + 1).alias("low"), (F.col("num") - 1).alias("high")
-        )
+        first = min(max(high_water_mark(raw), 0) + 1, head)
+        return raw.sparkSession.range(first, head).toDF("num")
+    wall = raw.sparkSession.range(1).select(F.lit(head).cast("bigint").alias("num"))
+    ids = raw.select("num").where(F.col("num").between(1, head - 1)).union(wall)
+    gaps = with_preceding(ids, ["num"], previous=running_max(F.col("num"))).select(
+        (F.zeroifnull("previous") + 1).alias("low"), (F.col("num") - 1).alias("high")
+    )
     return expand_ranges(gaps, "num")
 
 
@@ -89,7 +88,7 @@ def request_coverage(requests: DataFrame, responses: DataFrame, raw: DataFrame)
     counted = count_in_ranges(
         ids,
         "num",
-        request_ranges(requests, _feed_head(ids)),
+        request_ranges(requests, high_water_mark(ids.where("landed"))),
         "request_id",
         stored_ids=F.col("stored"),
         landed_ids=~F.col("stored"),
@@ -107,15 +106,8 @@ def request_coverage(requests: DataFrame, responses: DataFrame, raw: DataFrame)
 
 def batch_audit(responses: DataFrame, raw: DataFrame) -> DataFrame:
     """One row that accounts for every response, by the first reason it would not be loaded."""
-    per_id = (
-        records.validate(records.feed_records(responses, records.JUDGED_FIELDS))
-        .groupBy("num")
-        .agg(
-            F.count("*").alias("copies"),
-            F.min_by(F.col("reason").isNull(), "arrival_seq").alias("valid"),
-        )
-        .join(raw.select("num", F.lit(True).alias("stored")), "num", "left")
-    )
+    stored = raw.select("num", F.lit(True).alias("stored"))
+    per_id = records.first_verdicts(responses).join(stored, "num", "left")
     has_id, valid, copies = F.col("num").isNotNull(), F.col("valid"), F.col("copies")
     classes = {
         "without_id": F.zeroifnull(F.sum(F.when(~has_id, copies))),
@@ -136,7 +128,3 @@ def _known_ids(responses: DataFrame, raw: DataFrame) -> DataFrame:
     landed = records.identified(responses).select("num", F.lit(False).alias("stored"))
     flags = F.bool_or("stored").alias("stored"), F.bool_or(~F.col("stored")).alias("landed")
     return checkpointed(stack([stored, landed]).groupBy("num").agg(*flags))
-
-
-def _feed_head(known_ids: DataFrame) -> Column:
-    return F.lit(high_water_mark(known_ids.where("landed")).first()[0]).cast("bigint")

@@ -115,6 +115,22 @@ def first_valid_copies(records: DataFrame) -> DataFrame:
     return _first_unless(validate(records), F.col("reason").isNotNull())
 
 
+def first_verdicts(responses: DataFrame) -> DataFrame:
+    """Per id, its number of ``copies``, and when the first arrived and whether it is ``valid``.
+
+    No text is shuffled. The records without an id share the row whose ``num`` is null.
+    """
+    return (
+        validate(feed_records(responses, JUDGED_FIELDS))
+        .groupBy("num")
+        .agg(
+            F.count("*").alias("copies"),
+            F.min("arrival_seq").alias("arrival_seq"),
+            F.min_by(F.isnull("reason"), "arrival_seq").alias("valid"),
+        )
+    )
+
+
 def rejected(batch: DataFrame) -> DataFrame:
     """The records of a validated batch that belong in quarantine."""
     return batch.where(F.col("reason").isNotNull())
@@ -127,7 +143,7 @@ def accepted(batch: DataFrame) -> DataFrame:
 
 def clean_batch(responses: DataFrame) -> DataFrame:
     """One cleaned row per id, from the copy that arrived first, with the expected fields only."""
-    records = identified(responses, *list(COMIC)[1:]).select("arrival_seq", *COMIC)
+    records = feed_records(responses).where(has_id()).select("arrival_seq", *COMIC)
     return cleaning.drop_extra_columns(clean(dedup_first(records, ["num"], "arrival_seq")), COMIC)
 
 
@@ -148,15 +164,19 @@ def published_on(day: Column) -> Column:
     return F.coalesce(same, F.lit(False))
 
 
+def newest(records: DataFrame) -> DataFrame:
+    """The first copy of the greatest id; no row if no record has an id."""
+    # The complement reverses the order of arrivals and, unlike a minus, cannot overflow.
+    rank = F.struct("num", F.bitwise_not("arrival_seq"))
+    top = records.where(has_id()).agg(F.max_by(F.struct(*records.columns), rank).alias("record"))
+    return top.where(F.isnotnull("record")).select("record.*")
+
+
 def latest_record(responses: DataFrame, today: date) -> DataFrame:
-    """The first copy of the greatest id, valid or not, and whether it is dated ``today``."""
+    """The feed's newest record, valid or not, and whether it is dated ``today``."""
     records = identified(responses, "title", *DATE_FIELDS)
-    newest = (
-        records.select("num", "arrival_seq", "title", *DATE_FIELDS)
-        .orderBy(F.desc("num"), "arrival_seq")
-        .limit(1)
-    )
-    return cast_date_parts(newest).withColumn("published_today", published_on(date_literal(today)))
+    latest = cast_date_parts(newest(records.select("num", "arrival_seq", "title", *DATE_FIELDS)))
+    return latest.withColumn("published_today", published_on(date_literal(today)))
 
 
 def poll_hits(polls: DataFrame) -> DataFrame:

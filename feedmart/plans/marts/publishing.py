@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmart.operators.dedup import new_rows
+from feedmart.operators.dedup import Span, new_rows, span_of
 from feedmart.operators.reshaping import stack
 from feedmart.plans.marts import models
 from feedmart.schemas import DIM_COMICS, DIM_DATE, FACT, RAW, STAGING_VIEW
@@ -31,23 +31,31 @@ def rebuild(warehouse: Warehouse) -> None:
     warehouse.replace(FACT, facts)
 
 
-def extend(warehouse: Warehouse, ids: tuple[int, int] | None = None) -> None:
-    """Add to each mart what it lacks for the raw comics within ``ids``; by default, for all.
+def extend(warehouse: Warehouse, ids: Span | None) -> None:
+    """Add to each mart what it lacks for the raw comics within ``ids``, if any.
 
     Raw rows never change and measures follow from the id, so this gives the tables of a rebuild
     at the cost of the new rows. Each mart is compared with its own contents, which makes it safe
     to run again after a stop at any point.
     """
-    in_scope = F.lit(True) if ids is None else F.col("comic_id").between(*ids)
-    comics = models.dim_comics(publish_staging(warehouse).where(in_scope))
-    warehouse.append_new(DIM_COMICS, comics, "comic_id", ids)
-
+    if ids is None:
+        return
+    raw = warehouse.read(RAW).where(F.col("num").between(*ids))
+    comics = models.dim_comics(models.staging(raw))
     known_days = warehouse.read(DIM_DATE).select("published_date")
     new_days = comics.select("published_date").distinct().subtract(known_days)
     warehouse.append(DIM_DATE, models.dim_date(new_days))
+    warehouse.append_new(DIM_COMICS, comics, "comic_id", ids)
+    facts = models.fact_metrics(comics, warehouse.read(DIM_DATE))
+    warehouse.append_new(FACT, facts, "comic_id", ids)
 
-    unmeasured = new_rows(comics, warehouse.read(FACT).where(in_scope), "comic_id")
-    warehouse.append(FACT, models.fact_metrics(unmeasured, warehouse.read(DIM_DATE)))
+
+def catch_up(warehouse: Warehouse) -> None:
+    """Publish the staging view, and extend the marts by whatever raw comics they lack."""
+    staged = publish_staging(warehouse).select("comic_id", "published_date")
+    undescribed = new_rows(staged, warehouse.read(DIM_COMICS), "comic_id")
+    unmeasured = new_rows(staged.dropna(), warehouse.read(FACT), "comic_id")
+    extend(warehouse, undescribed.union(unmeasured).agg(span_of("comic_id")).first()[0])
 
 
 def published_models(warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -58,12 +66,9 @@ def published_models(warehouse: Warehouse) -> dict[str, DataFrame]:
 
 def rebuild_and_report(warehouse: Warehouse) -> DataFrame:
     """Rebuild, and give each model's row count before and after and the dates it spans."""
-    before = checkpointed(
-        stack(
-            warehouse.read(table).agg(F.lit(table.name).alias("model"), F.count("*").alias("rows_before"))
-            for table in MARTS
-        )
-    )
+    size = F.count("*").alias("rows_before")
+    sizes = (warehouse.read(mart).agg(F.lit(mart.name).alias("model"), size) for mart in MARTS)
+    before = checkpointed(stack(sizes))
     rebuild(warehouse)
     day = F.col("published_date")
     after = stack(

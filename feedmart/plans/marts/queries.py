@@ -31,7 +31,8 @@ def fact_comic_metrics(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Snapshot(spark, folder).linked_warehouse()
     staged = publishing.publish_staging(warehouse)
     warehouse.replace(DIM_DATE, models.dim_date(staged))
-    warehouse.replace(FACT, models.fact_metrics(models.dim_comics(staged), warehouse.read(DIM_DATE)))
+    facts = models.fact_metrics(models.dim_comics(staged), warehouse.read(DIM_DATE))
+    warehouse.replace(FACT, facts)
     return warehouse.read(FACT)
 
 

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.functions.text import digest
-from feedmart.operators.dedup import dedup_last
+from feedmart.operators.dedup import dedup_last, new_rows
 from feedmart.operators.joins import lookup
 from feedmart.operators.ordered import running_max, running_sum, with_preceding
-from feedmart.operators.reshaping import differences, stack
+from feedmart.operators.reshaping import differences, literal_rows, stack
 from feedmart.plans.ingest import records
 from feedmart.schemas import COMIC, RAW
 from feedmart.sources.scratch import checkpointed
@@ -46,9 +46,7 @@ def schema_drift(responses: DataFrame) -> DataFrame:
         )
     )
     observed = shapes.withColumn("key_name", F.explode(F.array_distinct("keys")))
-    expected = responses.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(COMIC))).alias("key_name")
-    )
+    expected = literal_rows(responses.sparkSession, ["key_name"], zip(COMIC))
     key, count = F.col("key_name"), F.col("records")
     per_key = stack([observed, expected]).groupBy(key).agg(
         F.zeroifnull(F.sum(count)).alias("present"),
@@ -111,3 +109,22 @@ def ignored_changes(responses: DataFrame, raw: DataFrame) -> DataFrame:
     both = raw.join(latest.select("num", F.struct(*compared).alias("feed")), "num")
     feed_values = {name: F.col("feed")[name] for name in compared}
     return differences(both, F.col("num"), feed_values, "feed_value")
+
+
+def recoverable_rejects(responses: DataFrame, raw: DataFrame) -> DataFrame:
+    """The unstored ids whose first copy is rejected, and the valid copy that came later, if any.
+
+    A batch load never looks past the first copy, so these ids stay missing until someone acts.
+    """
+    judged = records.validate(records.feed_records(responses, records.JUDGED_FIELDS))
+    per_id = (
+        judged.where(records.has_id())
+        .groupBy("num")
+        .agg(
+            F.min_by("reason", "arrival_seq").alias("reason"),
+            F.min("arrival_seq").alias("rejected_seq"),
+            F.min(F.when(F.isnull("reason"), F.col("arrival_seq"))).alias("valid_seq"),
+        )
+    )
+    blocked = new_rows(per_id.where(F.isnotnull("reason")), raw, "num")
+    return blocked.withColumn("recoverable", F.isnotnull("valid_seq"))

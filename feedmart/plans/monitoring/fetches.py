@@ -81,7 +81,8 @@ def refetch_rounds(responses: DataFrame, raw: DataFrame) -> DataFrame:
     """
     key, attempt = "requested_num", F.struct("fetched_at", "arrival_seq")
     tries = checkpointed(_outcomes(responses.dropna(subset=key)))
-    first_success = tries.groupBy(key).agg(F.min(F.when(F.col("succeeded"), attempt)).alias("success"))
+    success = F.when(F.col("succeeded"), attempt)
+    first_success = tries.groupBy(key).agg(F.min(success).alias("success"))
     pending = checkpointed(new_rows(first_success, raw.withColumnRenamed("num", key), key))
     leaving = (
         lookup(tries, pending, key)
@@ -101,7 +102,8 @@ def refetch_rounds(responses: DataFrame, raw: DataFrame) -> DataFrame:
         }
     )
     is_last = F.col("round_no") == F.col("last_round")
-    left, recovered = (F.when(is_last, F.col(name)).otherwise(0) for name in ("leaving", "recovered"))
+    left = F.when(is_last, F.col("leaving")).otherwise(0)
+    recovered = F.when(is_last, F.col("recovered")).otherwise(0)
     return expand_ranges(spans, "round_no").select(
         F.col("round_no").cast("int"),
         "attempted",
@@ -136,6 +138,26 @@ def waiting_runs(polls: DataFrame, patience: timedelta = PATIENCE) -> DataFrame:
     )
 
 
+def misrouted(responses: DataFrame) -> DataFrame:
+    """The ids whose request was answered with another comic, and whether the right one ever came.
+
+    Such an answer counts as a success everywhere else, which hides that the id is still missing.
+    """
+    wrong = F.col("num") != F.col("requested_num")
+    answers = records.identified(responses.dropna(subset="requested_num"))
+    return (
+        answers.groupBy("requested_num", "num")
+        .agg(F.min("arrival_seq").alias("arrival_seq"))
+        .groupBy("requested_num")
+        .agg(
+            F.count_if(wrong).alias("other_ids"),
+            F.min_by("num", F.when(wrong, F.col("arrival_seq"))).alias("first_other_num"),
+            F.bool_or(~wrong).alias("delivered"),
+        )
+        .where(F.col("other_ids") > 0)
+    )
+
+
 def hot_requests(responses: DataFrame, share: float = 0.01) -> DataFrame:
     """The ids that account for at least ``share`` of all requests, as a stuck client causes.
 

@@ -73,3 +73,19 @@ def catch_up_scheduled_loads(spark: SparkSession, folder: str) -> DataFrame:
 def load_history(spark: SparkSession, folder: str) -> DataFrame:
     """The past loads of the raw table, reconstructed from its timestamps."""
     return schedule.load_history(Snapshot(spark, folder).raw)
+
+
+def load_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """Month by month, how long comics waited between publication and loading."""
+    return schedule.load_delays(Snapshot(spark, folder).raw)
+
+
+def recoverable_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """The ids kept out by an invalid first copy, and whether a later copy could be loaded."""
+    snapshot = Snapshot(spark, folder)
+    return changes.recoverable_rejects(snapshot.responses, snapshot.raw)
+
+
+def misrouted_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The ids whose request the feed answered with another comic."""
+    return fetches.misrouted(Snapshot(spark, folder).responses)

@@ -13,6 +13,7 @@ from feedmart.functions.dates import date_from_parts, date_literal, seconds_betw
 from feedmart.functions.schedule import is_run_day, next_run_after, run_days_between
 from feedmart.operators.joins import lookup
 from feedmart.operators.ordered import running_max, with_preceding
+from feedmart.operators.quantiles import median, quantile, with_ranks
 from feedmart.plans.ingest import records
 from feedmart.sources.scratch import checkpointed
 
@@ -120,6 +121,7 @@ def load_history(raw: DataFrame) -> DataFrame:
         previous=running_max(F.col("inserted_at")),
     )
     mark = F.zeroifnull("mark")
+    pause = seconds_between(F.max("previous"), F.col("inserted_at"))
     return (
         lookup(rows, checkpointed(loads), "inserted_at")
         .groupBy("inserted_at")
@@ -129,7 +131,36 @@ def load_history(raw: DataFrame) -> DataFrame:
             F.max("num").alias("last_num"),
             F.max(mark).alias("mark_before"),
             F.count_if(F.col("num") < mark).alias("repaired_rows"),
-            seconds_between(F.max("previous"), F.col("inserted_at")).alias("seconds_since_previous"),
+            pause.alias("seconds_since_previous"),
+        )
+    )
+
+
+def load_delays(raw: DataFrame) -> DataFrame:
+    """By month of loading, how many days comics waited for it, and how many missed their run.
+
+    A comic is on time if it is stored by the first scheduled run after its date.
+    """
+    published, loaded = date_from_parts(), F.to_date("inserted_at")
+    delays = (
+        raw.select(
+            F.trunc(loaded, "month").alias("load_month"),
+            F.datediff(loaded, published).alias("days"),
+            (loaded > next_run_after(published)).alias("late"),
+        )
+        .groupBy("load_month", "days")
+        .agg(F.count("*").alias("comics"), F.count_if("late").alias("late"))
+        .dropna()
+    )
+    return (
+        with_ranks(delays, ["load_month"], "days", "comics")
+        .groupBy("load_month")
+        .agg(
+            F.sum("comics").alias("comics"),
+            F.sum("late").alias("late_comics"),
+            median("days").alias("median_days"),
+            quantile("days", 0.9).alias("p90_days"),
+            F.max("days").alias("max_days"),
         )
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedmart.functions.dates import date_from_parts, date_key, seconds_between, timestamp_literal
 from feedmart.functions.text import char_count, digest
 from feedmart.operators.ordered import running_max, with_preceding
-from feedmart.operators.reshaping import differences, stack
+from feedmart.operators.reshaping import differences, literal_rows, stack
 from feedmart.plans.marts.models import calendar_attributes, title_attributes
 from feedmart.schemas import RAW_TEXT_COLUMNS
 
@@ -93,7 +93,7 @@ def broken_grain(comics: DataFrame, facts: DataFrame) -> DataFrame:
         .when(count > 1, "several_facts")
         .when(F.col("misdated") > 0, "wrong_date")
     )
-    judged = per_comic.where("dated").select("comic_id", "facts", "misdated", problem.alias("problem"))
+    judged = per_comic.where("dated").drop("dated").withColumn("problem", problem)
     return judged.dropna(subset="problem")
 
 
@@ -112,7 +112,7 @@ def text_profile(raw: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("rows"))
     )
     # Rows without a count keep every column in the profile of an empty table.
-    names = F.explode(F.lit(list(RAW_TEXT_COLUMNS))).alias("column_name")
+    names = literal_rows(raw.sparkSession, ["column_name"], zip(RAW_TEXT_COLUMNS))
     counted = {
         "total_rows": F.lit(True),
         "null_rows": length.isNull(),
@@ -120,7 +120,7 @@ def text_profile(raw: DataFrame) -> DataFrame:
         "placeholder_rows": F.col("placeholder"),
     }
     return (
-        stack([values, raw.sparkSession.range(1, numPartitions=1).select(names)])
+        stack([values, names])
         .groupBy("column_name")
         .agg(
             *(F.zeroifnull(F.sum(F.when(met, rows))).alias(name) for name, met in counted.items()),

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from feedmart.functions.dates import utc_now
 from feedmart.operators.joins import lookup
 from feedmart.plans.ingest.loader import Loader
-from feedmart.plans.ingest.records import latest_record
 from feedmart.plans.marts import publishing
 from feedmart.plans.quality.suite import check_warehouse
 from feedmart.schemas import DIM_COMICS, DIM_DATE, FACT, RAW, RUN_LOG
@@ -49,15 +48,19 @@ def refresh(
     today = now.date()
     loader = Loader(warehouse, now, strict)
 
-    inserted = loader.bootstrap(responses).inserted
-    newest = latest_record(responses, today).first()
-    if newest is not None and newest.published_today:
-        # A bootstrap has already taken all that these responses hold.
-        inserted = inserted or loader.incremental_load(responses, newest.num).inserted
-        publishing.rebuild(warehouse)
-        run = Run(today, True, inserted, check_warehouse(warehouse, today))
+    # One pass over the feed serves the bootstrap, the gate and the load.
+    batch = loader.pending(responses)
+    bootstrapping = loader.needs_backfill()
+    inserted = loader.store(batch).inserted if bootstrapping else 0
+
+    if batch.head_date != today:
+        run = Run(today, gate_open=False, inserted=inserted)
     else:
-        run = Run(today, False, inserted)
+        if not bootstrapping:
+            inserted = loader.store(batch).inserted
+        publishing.rebuild(warehouse)
+        failed = check_warehouse(warehouse, today)
+        run = Run(today, gate_open=True, inserted=inserted, failed_checks=failed)
 
     _log_run(warehouse, run)
     LOG.info("refresh as of %s: %s, %d inserted", today, run.status, inserted)
@@ -79,4 +82,5 @@ def _log_run(warehouse: Warehouse, run: Run) -> None:
         "fact_rows": warehouse.read(FACT).agg(F.count("*")).scalar(),
     }
     numbered = warehouse.read(RUN_LOG).agg((F.zeroifnull(F.max("run_no")) + 1).alias("run_no"))
-    warehouse.append(RUN_LOG, numbered.withColumns({**outcome, **sizes, "status": F.lit(run.status)}))
+    entry = numbered.withColumns({**outcome, **sizes, "status": F.lit(run.status)})
+    warehouse.append(RUN_LOG, entry)

@@ -57,10 +57,11 @@ def by_title_length(facts: DataFrame, comics: DataFrame, width: int = 5) -> Data
     # Marking one row of each comic makes the number of comics a plain sum. The window reuses the
     # join's shuffle, and sees a comic's distinct view counts, not its facts.
     first_of_comic = F.row_number().over(Window.partitionBy("comic_id").orderBy("views")) == 1
-    totals = star.subtotals(facts, "comic_id", "views").withColumn("comics", first_of_comic.cast("int"))
+    totals = star.subtotals(facts, "comic_id", "views")
+    marked = totals.withColumn("comics", first_of_comic.cast("int"))
     summed = ("facts", "comics", "cost_euros_sum", "reviews_sum", "reviews_count")
     histogram = (
-        star.join_dimension(totals, comics, "comic_id", band)
+        star.join_dimension(marked, comics, "comic_id", band)
         .groupBy("letters_from", "views")
         .agg(*(F.sum(name).alias(name) for name in summed))
     )

@@ -46,7 +46,9 @@ def expected_views(facts: DataFrame, dates: DataFrame, today: date) -> DataFrame
     )
 
 
-def _least_squares(cells: DataFrame, inputs: Sequence[str], weight: str, outcome_sum: str) -> Column:
+def _least_squares(
+    cells: DataFrame, inputs: Sequence[str], weight: str, outcome_sum: str
+) -> Column:
     """The fitted value, from the normal equations of integer inputs with an intercept.
 
     Spark sums the moments exactly and they are centred as integers, so an input that is constant
@@ -127,7 +129,8 @@ def _settle(
         divisible = [group.segment for group in groups if any(group.varies)]
         if len(groups) < count and divisible:
             candidates = comics.where(nearest["segment"].isin(divisible))
-            means.append(candidates.agg(F.max_by(point, _nearest(axes, means)["distance"])).first()[0])
+            farthest = F.max_by(point, _nearest(axes, means)["distance"])
+            means.append(candidates.agg(farthest).first()[0])
         elif len(groups) == len(centres):
             moves = _nearest(axes, means)["segment"] != nearest["segment"]
             if comics.agg(F.avg(moves.cast("int"))).first()[0] <= UNSETTLED_SHARE:

@@ -1,6 +1,8 @@
 """Folders on any file system that Spark can reach, such as HDFS or an object store."""
 
-from pyspark.sql import SparkSession
+from secrets import randbelow
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 class Folder:
@@ -28,3 +30,13 @@ class Folder:
             raise FileExistsError(self.uri)
         self.create()
         self._files.deleteOnExit(self._path)
+
+
+def appending(rows: DataFrame) -> DataFrameWriter:
+    """A writer that adds the rows, and nothing else, to a folder.
+
+    All jobs stage their files in the same subfolder by default, so a commit would also publish
+    what a killed job has left there. An attempt number of its own gives each a separate one.
+    """
+    attempt = 1 + randbelow(2**31 - 1)
+    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", attempt)

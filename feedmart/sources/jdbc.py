@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedmart.operators.cleaning import drop_extra_columns
 from feedmart.schemas import Table, ddl
 
-# Column types by Spark type, in standard SQL. Unbounded text has a name of its own in each database.
+# Standard SQL names of Spark's types, and the databases that do not call unbounded text CLOB.
 _SQL_TYPES = {"int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
 _TEXT_TYPES = {"postgresql": "TEXT"}
 
@@ -56,8 +56,9 @@ class Database:
             self._execute(f"CREATE INDEX {_quoted(name + '_key')} ON {staging} ({key}, staged)")
             return self._execute(
                 f"INSERT INTO {target} ({columns}) SELECT {columns} FROM {staging} s "
-                f"WHERE NOT EXISTS (SELECT 1 FROM {target} t WHERE t.{key} = s.{key}) AND NOT EXISTS "
-                f"(SELECT 1 FROM {staging} e WHERE e.{key} = s.{key} AND e.staged < s.staged)"
+                f"WHERE NOT EXISTS (SELECT 1 FROM {target} t WHERE t.{key} = s.{key}) "
+                f"AND NOT EXISTS (SELECT 1 FROM {staging} e "
+                f"WHERE e.{key} = s.{key} AND e.staged < s.staged)"
             )
         finally:
             self._execute(f"DROP TABLE {staging}")

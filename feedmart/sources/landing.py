@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedmart.operators.cleaning import drop_extra_columns
 from feedmart.schemas import RESPONSE, Schema, ddl
-from feedmart.sources.folders import Folder
+from feedmart.sources.folders import Folder, appending
 
 # Spark's JSON writer would cut timestamps to milliseconds.
 _WRITE_OPTIONS = {"json": {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}}
@@ -23,8 +23,8 @@ class Landing:
 
     def append(self, rows: DataFrame) -> None:
         """Land the rows as new files."""
-        writer = drop_extra_columns(rows, self.schema).write.format(self.file_format)
-        writer.options(**_WRITE_OPTIONS.get(self.file_format, {})).mode("append").save(self.folder)
+        writer = appending(drop_extra_columns(rows, self.schema)).format(self.file_format)
+        writer.options(**_WRITE_OPTIONS.get(self.file_format, {})).save(self.folder)
 
     def read(self) -> DataFrame:
         """Everything that has landed so far."""

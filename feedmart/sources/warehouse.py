@@ -2,14 +2,15 @@
 
 from collections.abc import Sequence
 from hashlib import sha256
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from feedmart.operators.cleaning import drop_extra_columns
-from feedmart.operators.dedup import new_rows
+from feedmart.operators.dedup import Span, new_rows
+from feedmart.operators.joins import is_small
 from feedmart.schemas import Table, ddl
-from feedmart.sources.folders import Folder
+from feedmart.sources.folders import Folder, appending
 from feedmart.sources.scratch import scratch_folder
 
 
@@ -30,6 +31,9 @@ class Warehouse:
             f"CREATE DATABASE IF NOT EXISTS {_identifier(self.database)} "
             f"LOCATION {_text(self.location)}"
         )
+        registered_at = unquote(spark.catalog.getDatabase(self.database).locationUri)
+        if Folder(spark, registered_at).uri != self.location:
+            raise ValueError(f"the database {self.database} already lives at {registered_at}")
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
@@ -43,6 +47,10 @@ class Warehouse:
     def exists(self, table: Table) -> bool:
         return table.name in self._registered or self._folder(table).exists()
 
+    def was_interrupted(self, table: Table) -> bool:
+        """Whether the last write to the table was killed, so that only part of it may be stored."""
+        return Folder(self.spark, f"{self.location}/{table.name}/_temporary").exists()
+
     def ensure_table(self, table: Table) -> None:
         """Create the table with its declared schema if it is absent."""
         if table.name not in self._registered:
@@ -51,8 +59,11 @@ class Warehouse:
             self._register(table, folder.uri)
 
     def declare_source(self, table: Table, location: str) -> None:
-        """Serve the table from Parquet files that someone else maintains, for reading only."""
-        self._register(table, Folder(self.spark, location).uri)
+        """Serve the table from Parquet files that someone else maintains, as a read-only view."""
+        files = Table(f"{table.name}_source", table.schema, table.partition_by)
+        self._register(files, Folder(self.spark, location).uri)
+        self.publish_view(table.name, ["*"], files)
+        self._registered.add(table.name)
         self._read_only.add(table.name)
 
     def read(self, table: Table) -> DataFrame:
@@ -67,24 +78,29 @@ class Warehouse:
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add the rows and return their number."""
         written = Observation()
-        self._insert(table, rows.observe(written, F.count("*").alias("rows")), overwrite=False)
+        rows = self._prepare(table, rows).observe(written, F.count("*").alias("rows"))
+        appending(rows).parquet(f"{self.location}/{table.name}", partitionBy=table.partition_by)
+        self._refresh(table)
         return written.get["rows"]
 
-    def append_new(self, table: Table, rows: DataFrame, key: str, span: tuple | None = None) -> int:
+    def append_new(self, table: Table, rows: DataFrame, key: str, span: Span | None = None) -> int:
         """Add those of the rows, unique in ``key``, that are not stored; return their number.
 
         A stored row always wins, so a repeated or interrupted call adds only what is missing.
-        ``span`` holds bounds of the rows' keys. With it, stored files outside are skipped by their
-        statistics, and a small batch is not compared with the whole table.
+        ``span`` holds bounds of the rows' keys. Stored files outside it are skipped by their
+        statistics, and if few stored keys remain, the rows are not shuffled at all.
         """
-        stored = self.read(table)
+        stored = self.read(table).select(key)
         if span is not None:
             stored = stored.where(F.col(key).between(*span))
+        if self.exists(table) and is_small(stored):
+            stored = F.broadcast(stored)
         return self.append(table, new_rows(rows, stored, key))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Replace the table's rows; of a partitioned table, the partitions that ``rows`` fill."""
-        self._insert(table, rows, overwrite=True)
+        self._prepare(table, rows).write.insertInto(self.full_name(table.name), overwrite=True)
+        self._refresh(table)
 
     def publish_view(self, name: str, columns: Sequence[str], source: Table) -> None:
         """Define a view that selects the SQL expressions ``columns`` from ``source``."""
@@ -112,18 +128,24 @@ class Warehouse:
             f"CREATE TABLE IF NOT EXISTS {name} ({ddl(table.schema)}) "
             f"USING parquet {layout} LOCATION {_text(location)}"
         )
-        if table.partition_by:
-            self.spark.catalog.recoverPartitions(name)
         self._registered.add(table.name)
+        if table.partition_by:
+            self._refresh(table)
 
-    def _insert(self, table: Table, rows: DataFrame, overwrite: bool) -> None:
+    def _prepare(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Make the table ready for a write, and give the rows its columns and types."""
         if table.name in self._read_only:
             raise PermissionError(f"{table.name} is a declared source and cannot be written")
         self.ensure_table(table)
-        name = self.full_name(table.name)
-        drop_extra_columns(rows, table.schema).write.insertInto(name, overwrite)
-        # A stream writes through a session of its own, which leaves this one's file list stale.
-        self.spark.catalog.refreshTable(name)
+        return rows.selectExpr(
+            *(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in table.schema.items())
+        )
+
+    def _refresh(self, table: Table) -> None:
+        """Let the catalog see the table's current files and partitions."""
+        if table.partition_by:
+            self.spark.catalog.recoverPartitions(self.full_name(table.name))
+        self.spark.catalog.refreshTable(self.full_name(table.name))
 
 
 def _identifier(name: str) -> str:

@@ -1,0 +1,53 @@
+"""Alerts on bursts of failed requests.
+
+An alert cannot wait for ever, so unlike the counting monitors this stream has a watermark. Its
+state covers only the ``lateness`` it allows, and rows that come later than that are ignored.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from feedmart.plans.ingest import records
+from feedmart.streaming.runner import Run
+
+BURST = {
+    "started_at": "timestamp_ntz",
+    "ended_at": "timestamp_ntz",
+    "failures": "bigint",
+    "timeouts": "bigint",
+}
+
+
+def watch_bursts(
+    responses: DataFrame,
+    folder: str,
+    run: Run,
+    gap: str = "10 minutes",
+    lateness: str = "1 day",
+    min_failures: int = 3,
+) -> StreamingQuery:
+    """Write each run of failures at most ``gap`` apart to a Parquet folder, once it is over."""
+    # A watermark needs an instant; counting from the epoch keeps the session's zone out of it.
+    since_epoch = F.col("fetched_at") - F.lit("1970-01-01").cast("timestamp_ntz")
+    # Successes are dropped after the watermark, so that time also passes while all is well.
+    failures = (
+        records.with_outcome(responses)
+        .withColumn("instant", F.timestamp_seconds(F.lit(0)) + since_epoch)
+        .select("arrival_seq", "fetched_at", "instant", "http_status", "succeeded")
+        .withWatermark("instant", lateness)
+        .where(F.when(~F.col("succeeded"), F.col("instant")).isNotNull())
+    )
+    sessions = (
+        failures.dropDuplicates(["arrival_seq", "instant"])
+        # Spark's streaming sessions need a key. The date spreads them, and ends each at midnight.
+        .groupBy(F.to_date("fetched_at"), F.session_window("instant", gap))
+        .agg(
+            F.min("fetched_at").alias("started_at"),
+            F.max("fetched_at").alias("ended_at"),
+            F.count("*").alias("failures"),
+            F.count_if(F.isnull("http_status")).alias("timeouts"),
+        )
+    )
+    alerts = sessions.where(F.col("failures") >= min_failures).select(*BURST)
+    return run.start(alerts.writeStream.format("parquet").option("path", folder))

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from feedmart.plans.ingest import records
-from feedmart.plans.ingest.loader import Loader, LoadResult
+from feedmart.plans.ingest.batch import Batch
+from feedmart.plans.ingest.loader import Loader
 from feedmart.plans.marts import publishing
 from feedmart.schemas import COMIC
 from feedmart.streaming.runner import Run
@@ -24,7 +25,7 @@ def clean_feed(responses: DataFrame, folder: str, run: Run) -> StreamingQuery:
 
 def append_new(responses: DataFrame, loader: Loader, run: Run) -> StreamingQuery:
     """Load each unstored id from its first valid copy, and quarantine the invalid copies."""
-    return run.for_each_batch(responses, lambda batch: _load(batch, loader))
+    return run.for_each_batch(responses, lambda landed: loader.store(_batch(landed)))
 
 
 def refresh_marts(responses: DataFrame, loader: Loader, run: Run) -> StreamingQuery:
@@ -34,14 +35,14 @@ def refresh_marts(responses: DataFrame, loader: Loader, run: Run) -> StreamingQu
     stop between a load and its mart update.
     """
 
-    def load_and_extend(batch: DataFrame) -> None:
-        ids = _load(batch, loader).ids
-        if ids is not None:
-            publishing.extend(loader.warehouse, ids)
+    def load_and_extend(landed: DataFrame) -> None:
+        batch = _batch(landed)
+        loader.store(batch)
+        publishing.extend(loader.warehouse, batch.ids)
 
-    publishing.extend(loader.warehouse)
+    publishing.catch_up(loader.warehouse)
     return run.for_each_batch(responses, load_and_extend)
 
 
-def _load(responses: DataFrame, loader: Loader) -> LoadResult:
-    return loader.store(records.first_valid_copies(records.feed_records(responses)))
+def _batch(landed: DataFrame) -> Batch:
+    return Batch.of(records.first_valid_copies(records.feed_records(landed)))

@@ -75,7 +75,8 @@ class Counter:
 
     def _table(self, name: str, extra: Mapping[str, str]) -> Table:
         counts = dict.fromkeys(self.counts, "bigint")
-        return Table(name, {**self.groups, **extra, **counts, **self.minima, "month": "date"}, "month")
+        schema = {**self.groups, **extra, **counts, **self.minima, "month": "date"}
+        return Table(name, schema, partition_by="month")
 
 
 HOURLY_HEALTH = Counter(

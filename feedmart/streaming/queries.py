@@ -12,7 +12,7 @@ from feedmart.sources.landing import Landing
 from feedmart.sources.scratch import scratch_folder
 from feedmart.sources.snapshot import Snapshot
 from feedmart.sources.warehouse import Warehouse
-from feedmart.streaming import loads, monitors, unresolved
+from feedmart.streaming import bursts, loads, monitors, unresolved
 from feedmart.streaming.runner import Run, replay
 
 
@@ -68,6 +68,13 @@ def stream_unresolved_fetches(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(unresolved.UNRESOLVED)
 
 
+def stream_failure_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """The bursts of failed requests, each reported once it is over."""
+    alerts, responses = scratch_folder(spark), Snapshot(spark, folder).responses
+    _replay(responses, "fetched_at", bursts.watch_bursts, alerts)
+    return spark.read.schema(ddl(bursts.BURST)).parquet(alerts)
+
+
 def _replay[Target](
     archive: DataFrame,
     order: str,

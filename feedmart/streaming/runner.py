@@ -26,7 +26,9 @@ class Run:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
-    def for_each_batch(self, stream: DataFrame, write: Callable[[DataFrame], object]) -> StreamingQuery:
+    def for_each_batch(
+        self, stream: DataFrame, write: Callable[[DataFrame], object]
+    ) -> StreamingQuery:
         """Hand each batch to ``write``, which gets the same batch again after a failure."""
         return self.start(stream.writeStream.foreachBatch(lambda batch, _: write(batch)))
 
@@ -44,8 +46,11 @@ def replay(
     and worked off before the next. ``start`` gets the landing stream and must stop by itself.
     """
     shares = [number / deliveries for number in range(1, deliveries)]
-    cuts = archive.agg(F.percentile_approx(order, shares, 100)).first()[0] if shares else None
-    for after, through in pairwise([None, *sorted(set(cuts or [])), None]):
+    # As text, a cut keeps its meaning on the way through Python, whatever its type.
+    quantiles = F.percentile_approx(order, shares, 100).cast("array<string>")
+    texts = archive.agg(F.array_distinct(quantiles)).first()[0] if shares else None
+    cuts = [F.lit(text).cast(archive.schema[order].dataType) for text in texts or []]
+    for after, through in pairwise([None, *cuts, None]):
         delivery = archive if after is None else archive.where(F.col(order) > after)
         landing.append(delivery if through is None else delivery.where(F.col(order) <= through))
         start(landing.stream()).awaitTermination()

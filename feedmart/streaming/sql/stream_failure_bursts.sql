@@ -1,0 +1,20 @@
+WITH
+-- include decoded_feed
+, failures AS (
+    SELECT *, fetched_at::DATE AS day,
+        fetched_at - lag(fetched_at) OVER (PARTITION BY day ORDER BY fetched_at) AS pause
+    FROM (SELECT DISTINCT * FROM responses WHERE NOT succeeded)
+),
+numbered AS (
+    SELECT *,
+        count(*) FILTER (pause > INTERVAL 10 MINUTES) OVER (PARTITION BY day ORDER BY fetched_at)
+            AS burst
+    FROM failures
+)
+SELECT min(fetched_at) AS started_at, max(fetched_at) AS ended_at, count(*) AS failures,
+    count(*) FILTER (http_status IS NULL) AS timeouts
+FROM numbered
+GROUP BY day, burst
+HAVING count(*) >= 3
+    AND ended_at + INTERVAL 10 MINUTES
+        <= (SELECT date_trunc('millisecond', max(fetched_at)) - INTERVAL 1 DAY FROM responses)

@@ -82,11 +82,12 @@ def update_unresolved(outcomes: DataFrame, warehouse: Warehouse) -> None:
 
 def _open_ids(log: DataFrame) -> DataFrame:
     extremes = F.min("first_tried_at").alias("first_tried_at"), F.max("last_try").alias("last_try")
+    still_open = F.every(F.isnotnull("word")).alias("open")
     return (
         log.groupBy(KEY, "word")
         .agg(count_marks("attempts").alias("attempts"), *extremes)
         .groupBy(KEY)
-        .agg(F.sum("attempts").alias("attempts"), *extremes, F.every(F.isnotnull("word")).alias("open"))
+        .agg(F.sum("attempts").alias("attempts"), *extremes, still_open)
         .where("open")
         .select(
             KEY,

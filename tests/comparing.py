@@ -25,9 +25,9 @@ def run_sql(folder: Path | str, sql: str) -> tuple[list[tuple[str, str]], list[t
         for table in TABLES:
             database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
         result = database.sql(sql)
-        types = [str(kind).lower() for kind in result.types]
-        columns = [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in zip(result.columns, types)]
-        return columns, result.fetchall()
+        kinds = (str(kind).lower() for kind in result.types)
+        types = [_SPARK_TYPES.get(kind, kind) for kind in kinds]
+        return list(zip(result.columns, types)), result.fetchall()
 
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:

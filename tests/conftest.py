@@ -36,6 +36,15 @@ def many_partitions(spark):
     spark.conf.unset(setting)
 
 
+@pytest.fixture
+def no_broadcasts(spark):
+    """Treat every table as too large to broadcast, as most are on a cluster."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(setting, "-1")
+    yield
+    spark.conf.unset(setting)
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
@@ -57,16 +66,16 @@ def snapshot_folder(request, data_dir, tmp_path_factory) -> str:
 @pytest.fixture
 def stop_after_writing(monkeypatch):
     """Make the next write that leaves rows in a given table the last thing its job does."""
-    insert = Warehouse._insert
+    finish_write = Warehouse._refresh
 
     def arm(last_table):
-        def insert_and_stop(warehouse, table, *arguments, **options):
-            insert(warehouse, table, *arguments, **options)
+        def finish_and_stop(warehouse, table):
+            finish_write(warehouse, table)
             if table == last_table and not warehouse.read(table).isEmpty():
-                monkeypatch.setattr(Warehouse, "_insert", insert)
+                monkeypatch.setattr(Warehouse, "_refresh", finish_write)
                 raise InterruptedError(f"stopped after writing {table.name}")
 
-        monkeypatch.setattr(Warehouse, "_insert", insert_and_stop)
+        monkeypatch.setattr(Warehouse, "_refresh", finish_and_stop)
 
     return arm
 
@@ -76,7 +85,8 @@ def feed_folder(tmp_path) -> str:
     """The address of a made-up feed of files, with the comics 1, 2, 3 and, dated today, 5."""
     folder = tmp_path / "feed"
     folder.mkdir()
-    payloads = {1: comic(1), 2: comic(2), 3: comic(3), 5: todays_comic(5), "newest": todays_comic(5)}
+    newest = todays_comic(5)
+    payloads = {1: comic(1), 2: comic(2), 3: comic(3), 5: newest, "newest": newest}
     for name, payload in payloads.items():
         (folder / f"{name}.json").write_text(payload)
     return folder.as_uri()

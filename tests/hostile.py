@@ -24,7 +24,8 @@ IDS = [*range(1, 60), *range(2**40, 2**40 + 30), *range(GREATEST - 30, GREATEST)
 HOT_ID = 2**40 + 7
 TITLES = ["Plain", " padded\t", "\u3000wide\x1f", "\u200bzero", "", "None", "nan", "Caf\xe9", None]
 LONG_TITLES = ["\U0001f600" * 255, "x" * 256, " " + "x" * 255 + " ", 2048]
-BAD_BODIES = [None, "", "{}", " { } ", "[]", "null", '"busy"', "<html>", '{"num": 3', '{"num": 3} x']
+BAD_BODIES = [None, "", "{}", " { } ", "[]", "null", '"busy"', "<html>"]
+BAD_BODIES += ['{"num": 3', '{"num": 3} x']
 DATES = [(2024, 2, 29), (2023, 2, 29), (1, 1, 1), (1582, 10, 10), (0, 1, 1), (9999, 12, 31)]
 DATES += [(10000, 1, 1), (None, 1, 1), (2025, 1, 1), (2025, 1, 2), (2019, 13, 1)]
 DATES += [(2020 + day % 3, 3, day) for day in range(1, 29)]
@@ -59,7 +60,8 @@ def _with_copies(chance: random.Random, rows: list) -> list:
 
 def _moment(chance: random.Random) -> datetime:
     day = timedelta(days=chance.choice([0, 0, 1, 2, 3, 21, 22, 238]))
-    return START + day + timedelta(minutes=30 * chance.randrange(8), microseconds=chance.randrange(2))
+    time = timedelta(minutes=30 * chance.randrange(8), microseconds=chance.randrange(2))
+    return START + day + time
 
 
 def _responses(chance: random.Random) -> list:
@@ -109,7 +111,8 @@ def _requests(chance: random.Random) -> list:
 
 def _raw(chance: random.Random) -> list:
     return [
-        (num, *chance.choices(TITLES, k=5), *chance.choice(DATES), _or_null(chance, _moment(chance)))
+        (num, *chance.choices(TITLES, k=5), *chance.choice(DATES))
+        + (_or_null(chance, _moment(chance)),)
         for num in [-2, 0, *chance.sample(IDS[:-20], 60)]
     ]
 

@@ -28,7 +28,10 @@ FAULTS = [
     (checks.NotFuture("sales", "sold_on", TODAY), [SALES[1]]),
     (checks.AcceptedValues("sales", "size", ("S", "M")), [("", 1), ("XL", 2)]),
     (checks.InRange("sales", "price", 0, 10), [(-1,), (11,)]),
-    (checks.Relationship("sales", "item", "items"), [(9, None, -1, None, TODAY), (9, None, 0, "", TODAY)]),
+    (
+        checks.Relationship("sales", "item", "items"),
+        [(9, None, -1, None, TODAY), (9, None, 0, "", TODAY)],
+    ),
     (checks.Reconciles("sales", "price", "items", "item", "weight", 5), [(1, 11, 10)] * 4),
     (checks.InRange("items", "weight", 1, 4), []),
 ]

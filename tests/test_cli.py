@@ -11,11 +11,13 @@ def test_from_fetch_to_report(spark, feed_folder, warehouse, jdbc_url, tmp_path,
         return main(arguments, spark), capsys.readouterr().out.strip()
 
     stored, landed = ("--warehouse", warehouse.location), ("--landing", str(tmp_path / "landing"))
-    feed = ("--newest-url", f"{feed_folder}/newest.json", "--comic-url", f"{feed_folder}/{{num}}.json")
+    feed = ("--newest-url", f"{feed_folder}/newest.json")
+    feed += ("--comic-url", f"{feed_folder}/{{num}}.json")
+    refresh = ("refresh", *stored, *landed, "--now")
     assert run("fetch", *stored, *landed, *feed) == (0, "landed 5 responses")
     assert run("backfill", *stored, *landed, "--last", "2") == (0, "inserted 2, rejected 0")
-    assert run("refresh", *stored, *landed, "--now", "2024-12-30") == (75, "gate_closed: inserted 0")
-    assert run("refresh", *stored, *landed, "--now", "2025-01-01") == (0, "success: inserted 2")
+    assert run(*refresh, "2024-12-30") == (75, "gate_closed: inserted 0")
+    assert run(*refresh, "2025-01-01") == (0, "success: inserted 2")
     assert run("check", *stored, "--now", "2024-12-31")[0] == 1
     assert run("export", *landed, "--jdbc-url", jdbc_url) == (0, "inserted 4, rejected 0")
     assert rows_of(warehouse.read(FACT), "comic_id") == [(1,), (2,), (3,), (5,)]

@@ -88,7 +88,8 @@ def test_schedule_arithmetic_equals_counting_days(spark):
 def test_clock_arithmetic_ignores_daylight_saving(spark):
     start = dates.timestamp_literal(datetime(2024, 3, 10, 1, 0, 0, 1))
     end = dates.timestamp_literal(datetime(2024, 3, 10, 5, tzinfo=timezone(timedelta(hours=1))))
-    seconds = spark.range(1).select(dates.seconds_between(start, end), dates.seconds_between(end, start))
+    forth, back = dates.seconds_between(start, end), dates.seconds_between(end, start)
+    seconds = spark.range(1).select(forth, back)
     assert rows_of(seconds) == [(10799, -10799)]
 
 

@@ -5,7 +5,8 @@ from datetime import timedelta
 import pytest
 
 from feedmart.plans.ingest import planning
-from feedmart.plans.ingest.loader import Loader, RejectedRecordsError
+from feedmart.plans.ingest.batch import RejectedRecordsError
+from feedmart.plans.ingest.loader import Loader
 from feedmart.schemas import BACKFILL_REQUEST, QUARANTINE, RAW
 from tests.building import EARLIER, GREATEST, NOW, comic, frame, raw_rows, responses
 from tests.comparing import rows_of
@@ -44,7 +45,7 @@ def test_bootstrap_creates_the_table_and_runs_only_once(spark, warehouse, loader
         ([1, 9], [2, 3], [3]),
     ],
 )
-def test_incremental_load_takes_the_tail_and_the_head(spark, warehouse, loader, stored, landed, added):
+def test_incremental_load_takes_tail_and_head(spark, warehouse, loader, stored, landed, added):
     warehouse.append(RAW, raw_rows(spark, stored))
     feed = responses(spark, *map(comic, landed))
     assert loader.incremental_load(feed).inserted == len(added)
@@ -63,6 +64,17 @@ def test_backfill_finishes_a_partial_load_and_changes_no_stored_row(spark, wareh
     ]
 
 
+def test_a_load_killed_while_committing_loses_and_doubles_nothing(spark, warehouse, loader):
+    # The killed job had published the file with id 4, and staged the one with ids 2 and 3.
+    warehouse.append(RAW, raw_rows(spark, [1, 4]))
+    staged = f"{warehouse.location}/{RAW.name}/_temporary/0/task_202501010000_0001_m_000000"
+    raw_rows(spark, [2, 3]).write.parquet(staged)
+
+    assert loader.incremental_load(responses(spark, *map(comic, [2, 3, 4]))).inserted == 2
+    assert rows_of(warehouse.read(RAW), "num") == [(1,), (2,), (3,), (4,)]
+    assert not warehouse.was_interrupted(RAW)
+
+
 def test_rejected_records_are_quarantined_once(spark, warehouse, loader):
     impossible, keyless = comic(2, month="13"), comic("n/a")
     feed = responses(spark, comic(1), impossible, comic(2), keyless)

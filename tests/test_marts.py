@@ -37,7 +37,8 @@ def test_rebuild_gives_the_worked_rows_and_drops_older_ones(spark, warehouse):
     warehouse.append(FACT, frame(spark, FACT.schema, [{"fact_id": "left over"}]))
     publishing.rebuild(warehouse)
 
-    lengths = rows_of(warehouse.read(DIM_COMICS), "comic_id", "title_letter_count", "title_char_count")
+    comics = warehouse.read(DIM_COMICS)
+    lengths = rows_of(comics, "comic_id", "title_letter_count", "title_char_count")
     assert lengths == [(1, 10, 13), (2, 3, 4), (3, 0, 4), (5, 2, 3), (6, None, None), (7, 7, 7)]
     assert rows_of(warehouse.read(DIM_DATE)) == [
         (None, None, None, None, None, None, None, None, None, False),
@@ -60,12 +61,12 @@ def test_staging_is_a_view_that_follows_the_raw_table(spark, warehouse):
     warehouse.append(RAW, worked_rows(spark))
     name = warehouse.full_name("staging")
     assert spark.catalog.getTable(name).tableType == "VIEW"
-    assert rows_of(spark.sql(f"SELECT * FROM {name}")) == rows_of(models.staging(worked_rows(spark)))
+    assert rows_of(spark.table(name)) == rows_of(models.staging(worked_rows(spark)))
 
 
 def test_extending_gives_the_tables_of_a_rebuild(spark, warehouse):
     warehouse.append(RAW, worked_rows(spark))
-    publishing.extend(warehouse)
+    publishing.catch_up(warehouse)
     warehouse.append(RAW, raw_rows(spark, [4, 8]))
     publishing.extend(warehouse, (4, 8))
     publishing.extend(warehouse, (4, 8))
@@ -75,7 +76,8 @@ def test_extending_gives_the_tables_of_a_rebuild(spark, warehouse):
 
 
 def test_dates_are_delivered_in_order_with_null_last(spark, data_dir):
-    *days, last = (row.published_date for row in dim_date(spark, str(data_dir / "sf0.01")).collect())
+    rows = dim_date(spark, str(data_dir / "sf0.01")).collect()
+    *days, last = (row.published_date for row in rows)
     assert last is None and days == sorted(days)
 
 

@@ -31,7 +31,8 @@ def line(spark):
     chance = random.Random(3)
     places = [*range(-5, 200), *range(2**45, 2**45 + 50), GREATEST - 1, GREATEST]
     points = sorted({*chance.sample(places, 150), GREATEST})
-    ends = [(low, min(low + chance.randrange(-3, 9), GREATEST)) for low in chance.choices(places, k=60)]
+    lows = chance.choices(places, k=60)
+    ends = [(low, min(low + chance.randrange(-3, 9), GREATEST)) for low in lows]
     ends += [(chance.choice(places[120:]), chance.choice(places)) for _ in range(40)]
     ends += [(2**45 + 20, GREATEST)] * 30 + [(5, None)]
     spans = [(name, *pair) for name, pair in enumerate(ends)]
@@ -70,18 +71,21 @@ def test_running_totals_equal_a_loop(spark, within):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
-def test_lookup_equals_a_plain_join(spark, how, broadcast_bytes):
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_lookup_equals_a_plain_join(spark, request, how, broadcast):
+    if not broadcast:
+        request.getfixturevalue("no_broadcasts")
     rows = frame(spark, {"key": "int"}, zip([7] * 300 + [None] * 100 + list(range(600))))
-    table = frame(spark, {"key": "int", "name": "string"}, [(7, "a"), (7, "b"), (8, None), (None, "c")])
-    joined = lookup(rows, table, "key", how, broadcast_bytes)
+    names = [(7, "a"), (7, "b"), (8, None), (None, "c")]
+    table = frame(spark, {"key": "int", "name": "string"}, names)
+    joined = lookup(rows, table, "key", how)
     assert rows_of(joined) == rows_of(rows.join(table, "key", how))
 
 
-def test_lookup_spreads_identical_hot_rows_when_it_cannot_broadcast(spark):
+def test_lookup_spreads_identical_hot_rows_when_it_cannot_broadcast(spark, no_broadcasts):
     key = F.when(F.col("id") % 2 == 0, 7).otherwise(F.col("id")).alias("key")
     rows = spark.range(0, 40000, numPartitions=16).select(key)
-    joined = lookup(rows, spark.range(40000).toDF("key"), "key", broadcast_bytes=0)
+    joined = lookup(rows, spark.range(40000).toDF("key"), "key")
     assert largest_partition(joined) < 12000
 
 
@@ -157,6 +161,7 @@ def test_weighted_order_statistics(spark):
 def test_marks_count_each_number_once(spark):
     numbers = [-(2**63), -65, -64, -1, 0, 0, 1, 63, 63, 64, 2**40, GREATEST, GREATEST]
     events = frame(spark, {"delivery": "int", "seq": "bigint"}, enumerate(numbers))
-    marked = events.groupBy("delivery", word_of("seq").alias("word")).agg(marks("seq").alias("seen"))
+    words = events.groupBy("delivery", word_of("seq").alias("word"))
+    marked = words.agg(marks("seq").alias("seen"))
     per_word = Counter(number >> 6 for number in set(numbers))
     assert rows_of(marked.groupBy("word").agg(count_marks("seen"))) == sorted(per_word.items())

@@ -60,7 +60,8 @@ def test_outcome_agrees_with_a_json_parser_on_mutated_payloads(spark):
 
 
 def test_an_error_status_overrules_a_good_body(spark):
-    rows = [(seq, 1, NOW, status, comic(1)) for seq, status in enumerate([200, 399, 400, 503, None])]
+    statuses = [200, 399, 400, 503, None]
+    rows = [(seq, 1, NOW, status, comic(1)) for seq, status in enumerate(statuses)]
     kept = records.feed_records(frame(spark, RESPONSE, rows))
     assert rows_of(kept, "http_status") == [(200,), (399,)]
 
@@ -80,7 +81,9 @@ def test_the_first_copy_is_cleaned_and_kept(spark):
     first = comic(1, title="\u3000 Night  Shift\t", safe_title="None", alt=" ", img=" x ", day="x")
     batch = records.clean_batch(responses(spark, first, comic(1), comic(None), comic(0)))
     assert batch.dtypes == list(COMIC.items())
-    assert rows_of(batch) == [(1, "Night  Shift", "None", None, " x ", None, None, None, 2024, 6, None)]
+    assert rows_of(batch) == [
+        (1, "Night  Shift", "None", None, " x ", None, None, None, 2024, 6, None)
+    ]
 
 
 def test_each_record_gets_the_first_reason_that_applies(spark):

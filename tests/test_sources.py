@@ -12,7 +12,8 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from feedmart.plans.ingest import fetching
-from feedmart.plans.ingest.loader import RejectedRecordsError, load_database
+from feedmart.plans.ingest.batch import RejectedRecordsError
+from feedmart.plans.ingest.loader import load_database
 from feedmart.schemas import BACKFILL_REQUEST, RAW, RESPONSE, Table
 from feedmart.sources import scratch
 from feedmart.sources.http import Feed, http_transport
@@ -34,6 +35,11 @@ def test_a_warehouse_is_found_again_from_its_files(spark, tmp_path):
     assert rows_of(spark.sql("SELECT * FROM reopened.events")) == [("a", may), ("c", june)]
 
 
+def test_a_database_name_cannot_stand_for_two_folders(spark, warehouse, tmp_path):
+    with pytest.raises(ValueError, match="already lives at"):
+        Warehouse(spark, str(tmp_path / "elsewhere"), warehouse.database)
+
+
 def test_reading_an_absent_table_creates_nothing(warehouse):
     absent = warehouse.read(RAW)
     assert absent.dtypes == list(RAW.schema.items()) and absent.isEmpty()

@@ -1,15 +1,16 @@
 """The streams under restarts, stops between two writes, replays, and late or repeated rows."""
 
 from datetime import date, datetime, timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from feedmart.plans.ingest.loader import Loader
 from feedmart.plans.marts import publishing
-from feedmart.schemas import DIM_COMICS, FACT, POLL, QUARANTINE, RAW, RESPONSE
+from feedmart.schemas import DIM_COMICS, FACT, POLL, QUARANTINE, RAW, RESPONSE, ddl
 from feedmart.sources.landing import Landing
-from feedmart.streaming import loads, monitors, unresolved
+from feedmart.streaming import bursts, loads, monitors, unresolved
 from feedmart.streaming.runner import Run, replay
 from tests.building import EARLIER, NOW, comic, frame, raw_rows, responses, todays_comic
 from tests.comparing import rows_of
@@ -47,12 +48,13 @@ def test_each_id_is_loaded_once_from_its_first_valid_copy(spark, deliver, wareho
     later = responses(spark, comic(2, title="Mended"), comic(3, title="Changed"), first_seq=4)
     deliver(loads.append_new, loader, later)
     deliver(loads.append_new, loader, checkpoint="started over")
-    assert rows_of(warehouse.read(RAW), "num", "title") == [(1, "Stored"), (2, "Mended"), (3, "Comic 3")]
+    titles = rows_of(warehouse.read(RAW), "num", "title")
+    assert titles == [(1, "Stored"), (2, "Mended"), (3, "Comic 3")]
     assert rows_of(warehouse.read(QUARANTINE), "arrival_seq", "reason") == [(2, "bad_date_part")]
 
 
 @pytest.mark.parametrize("table", [RAW, DIM_COMICS], ids=lambda table: table.name)
-def test_marts_heal_after_a_stop_within_a_batch(spark, deliver, warehouse, stop_after_writing, table):
+def test_marts_heal_after_a_stop(spark, deliver, warehouse, stop_after_writing, table):
     loader = Loader(warehouse, NOW)
     stop_after_writing(table)
     with pytest.raises(StreamingQueryException, match="InterruptedError"):
@@ -105,7 +107,8 @@ def test_a_success_clears_an_id_for_good(spark, deliver, warehouse, stop_after_w
     deliver(unresolved.watch_unresolved, warehouse, first)
     assert open_ids() == [(1, 1, NOW, NOW, 503), (2, 1, NOW, NOW, 503)]
 
-    second = [first[1], (5, 1, NOW, 200, comic(1)), (6, 3, NOW, 500, None), (700, 2, EARLIER, 404, "")]
+    second = [first[1], (5, 1, NOW, 200, comic(1)), (6, 3, NOW, 500, None)]
+    second += [(700, 2, EARLIER, 404, "")]
     stop_after_writing(unresolved.FAILED_ATTEMPTS)
     with pytest.raises(StreamingQueryException, match="InterruptedError"):
         deliver(unresolved.watch_unresolved, warehouse, second)
@@ -116,6 +119,17 @@ def test_a_success_clears_an_id_for_good(spark, deliver, warehouse, stop_after_w
     assert open_ids() == []
 
 
+def test_a_burst_spans_restarts_and_is_reported_once_it_is_over(spark, deliver, tmp_path):
+    alerts, minute = str(tmp_path / "alerts"), timedelta(minutes=1)
+    first = [(1, 1, EARLIER, None, None), (2, 2, EARLIER + 18 * minute, 503, None)]
+    deliver(bursts.watch_bursts, alerts, first)
+    deliver(bursts.watch_bursts, alerts, [first[0], (3, 3, EARLIER + 9 * minute, 200, "")])
+    assert spark.read.schema(ddl(bursts.BURST)).parquet(alerts).isEmpty()
+
+    deliver(bursts.watch_bursts, alerts, [(4, 4, NOW, 200, comic(4))])
+    assert rows_of(spark.read.parquet(alerts)) == [(EARLIER, EARLIER + 18 * minute, 3, 1)]
+
+
 def test_replay_delivers_everything_in_order(spark, tmp_path):
     batches = []
 
@@ -124,5 +138,5 @@ def test_replay_delivers_everything_in_order(spark, tmp_path):
 
     run, landing = Run(str(tmp_path / "progress")), Landing(spark, str(tmp_path / "landing"))
     archive = responses(spark, *["{}"] * 30).repartition(4)
-    replay(archive, "arrival_seq", landing, lambda rows: run.for_each_batch(rows, note), deliveries=3)
+    replay(archive, "arrival_seq", landing, partial(run.for_each_batch, write=note), deliveries=3)
     assert len(batches) == 3 and sum(batches, []) == list(range(1, 31))
