@@ -5,10 +5,11 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from feedmart.catalog import QUERIES
 from feedmart.functions.dates import utc_now
+from feedmart.operators.decoding import spread
 from feedmart.plans.ingest import fetching
 from feedmart.plans.ingest.loader import Loader, load_database
 from feedmart.plans.marts import publishing
@@ -46,7 +47,7 @@ def fetch(spark: SparkSession, options: Namespace) -> None:
 
 def refresh(spark: SparkSession, options: Namespace) -> int:
     """Run the scheduled job. Exits with 1 if a check fails, and 75 if today's comic is not out."""
-    responses = _landing(spark, options).read()
+    responses = _responses(spark, options)
     run = job.refresh(_warehouse(spark, options), responses, options.now, options.strict)
     print(f"{run.status}: inserted {run.inserted}")
     return EXIT_STATUS[run.status]
@@ -54,14 +55,14 @@ def refresh(spark: SparkSession, options: Namespace) -> int:
 
 def backfill(spark: SparkSession, options: Namespace) -> None:
     """Load the landed comics of an id range that are not stored yet."""
-    responses = _landing(spark, options).read()
+    responses = _responses(spark, options)
     result = _loader(spark, options).backfill(responses, options.first, options.last)
     print(f"inserted {result.inserted}, rejected {result.rejected}")
 
 
 def export(spark: SparkSession, options: Namespace) -> None:
     """Load the landed comics into the raw table of a relational database."""
-    database, responses = Database(spark, options.jdbc_url), _landing(spark, options).read()
+    database, responses = Database(spark, options.jdbc_url), _responses(spark, options)
     result = load_database(database, responses, options.now, options.strict)
     print(f"inserted {result.inserted}, rejected {result.rejected}")
 
@@ -161,5 +162,9 @@ def _landing(spark: SparkSession, options: Namespace, schema: Schema = RESPONSE)
     return Landing(spark, options.landing, schema, options.format)
 
 
+def _responses(spark: SparkSession, options: Namespace) -> DataFrame:
+    return spread(_landing(spark, options).read())
+
+
 def _loader(spark: SparkSession, options: Namespace) -> Loader:
     return Loader(_warehouse(spark, options), options.now, options.strict)

@@ -18,6 +18,7 @@ Point = Sequence[float]
 
 # Segments have settled once at most this share of comics would still change sides.
 UNSETTLED_SHARE = 0.02
+MAX_STEPS = 100
 
 # A fit that leaves more than this share of the variance within segments is tried anew.
 POOR_FIT = 0.6
@@ -114,7 +115,7 @@ def _settle(
     restarts at the comic that is farthest from its own. Each step reads back one row a segment.
     """
     point = F.array(*axes)
-    while True:
+    for _ in range(MAX_STEPS):
         nearest = _nearest(axes, centres)
         groups = (
             comics.groupBy(nearest["segment"].alias("segment"))
@@ -136,6 +137,7 @@ def _settle(
             if comics.agg(F.avg(moves.cast("int"))).first()[0] <= UNSETTLED_SHARE:
                 return centres
         centres = means
+    return centres
 
 
 def _nearest(axes: Sequence[Column], centres: Sequence[Point]) -> Column:

@@ -6,6 +6,7 @@ from datetime import date, datetime, time
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmart import schemas
+from feedmart.operators.decoding import spread
 from feedmart.sources.warehouse import Warehouse
 
 DATE_SETTING = "spark.feedmart.snapshotDate"
@@ -31,11 +32,11 @@ class Snapshot:
 
     @property
     def responses(self) -> DataFrame:
-        return self._read("feed_landing", schemas.RESPONSE)
+        return spread(self._read("feed_landing", schemas.RESPONSE))
 
     @property
     def polls(self) -> DataFrame:
-        return self._read("head_polls", schemas.POLL)
+        return spread(self._read("head_polls", schemas.POLL))
 
     @property
     def requests(self) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedmart.operators import ranges
+from feedmart.operators.decoding import spread
 from feedmart.operators.dedup import dedup_first, dedup_last
 from feedmart.operators.joins import frequent_keys, lookup
 from feedmart.operators.ordered import running_max, running_sum, with_preceding
@@ -43,6 +44,15 @@ def line(spark):
     return frame(spark, {"at": "bigint"}, zip(points)), frame(spark, RANGE, spans), inside
 
 
+def test_only_scans_that_leave_cores_idle_are_spread(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for files in (1, cores):
+        spark.range(1000, numPartitions=files).write.mode("ignore").parquet(f"{tmp_path}/{files}")
+    single, many = (spark.read.parquet(f"{tmp_path}/{files}") for files in (1, cores))
+    assert spread(single) is single and spread(many, min_bytes=0) is many
+    assert largest_partition(spread(single, min_bytes=0)) <= 1000 // cores + 1
+
+
 def test_one_row_per_key_keeps_its_nulls(spark):
     rows = [(1, 2, "later"), (1, 1, None), (1, 1, None), (None, 4, "b"), (None, 3, "a")]
     table = frame(spark, {"key": "int", "seq": "int", "value": "string"}, rows).repartition(3)

@@ -6,6 +6,7 @@ import random
 import pytest
 
 from feedmart.plans.ingest import records
+from feedmart.plans.monitoring.changes import schema_drift
 from feedmart.schemas import COMIC, RESPONSE
 from tests.building import GREATEST, NOW, comic, frame, responses, todays_comic
 from tests.comparing import rows_of
@@ -77,6 +78,13 @@ def test_fields_are_top_level_case_sensitive_and_the_last_one_counts(spark):
     ]
 
 
+def test_drift_counts_a_repeated_key_once_by_its_last_value(spark):
+    landed = responses(spark, '{"a": null, "a": 1, "b": 1, "b": null}', '{"a": null}')
+    unexpected = schema_drift(landed).where("NOT is_expected")
+    counts = rows_of(unexpected, "key_name", "present", "null_values", "absent")
+    assert counts == [("a", 2, 1, 0), ("b", 1, 1, 1)]
+
+
 def test_the_first_copy_is_cleaned_and_kept(spark):
     first = comic(1, title="\u3000 Night  Shift\t", safe_title="None", alt=" ", img=" x ", day="x")
     batch = records.clean_batch(responses(spark, first, comic(1), comic(None), comic(0)))
