@@ -21,14 +21,14 @@ from feedmart.sources.http import Feed
 from feedmart.sources.jdbc import Database
 from feedmart.sources.landing import Landing
 from feedmart.sources.warehouse import Warehouse
-from feedmart.streaming import bursts, loads, monitors, unresolved
-from feedmart.streaming.runner import Run
+from feedmart.streaming import alerts, loads, monitors, unresolved
+from feedmart.streaming.runner import Runner
 
 # 75 is the conventional status for "try again later", which is what a closed gate means.
 EXIT_STATUS = {"success": 0, "checks_failed": 1, "gate_closed": 75}
 
 LOADING_STREAMS = {"load": loads.append_new, "marts": loads.refresh_marts}
-FOLDER_STREAMS = {"cleaned": loads.clean_feed, "bursts": bursts.watch_bursts}
+FOLDER_STREAMS = {"cleaned": loads.clean_feed, "alerts": alerts.watch_failures}
 WATCHING_STREAMS = {
     "health": monitors.watch_health,
     "quality": monitors.watch_quality,
@@ -37,6 +37,13 @@ WATCHING_STREAMS = {
 }
 
 
+def poll(spark: SparkSession, options: Namespace) -> int:
+    """Ask the feed once whether today's comic is out, and land the poll. Exits with 75 if not."""
+    feed = Feed(options.newest_url, comic_url="")
+    available = fetching.poll(feed, _landing(spark, options, POLL), options.run_id)
+    return EXIT_STATUS["success" if available else "gate_closed"]
+
+
 def fetch(spark: SparkSession, options: Namespace) -> None:
     """Download the newest comic and those that the raw table lacks into the landing folder."""
     feed = Feed(options.newest_url, options.comic_url, options.parallelism)
@@ -83,13 +90,13 @@ def check(spark: SparkSession, options: Namespace) -> int:
 def stream(spark: SparkSession, options: Namespace) -> None:
     """Follow the landing folder with a streaming job."""
     rows = _landing(spark, options, POLL if options.job == "polls" else RESPONSE).stream()
-    run = Run(options.checkpoint, options.every)
+    runner = Runner(options.checkpoint, options.every)
     if options.job in LOADING_STREAMS:
-        started = LOADING_STREAMS[options.job](rows, _loader(spark, options), run)
+        started = LOADING_STREAMS[options.job](rows, _loader(spark, options), runner)
     elif options.job in FOLDER_STREAMS:
-        started = FOLDER_STREAMS[options.job](rows, f"{options.warehouse}/{options.job}", run)
+        started = FOLDER_STREAMS[options.job](rows, f"{options.warehouse}/{options.job}", runner)
     else:
-        started = WATCHING_STREAMS[options.job](rows, _warehouse(spark, options), run)
+        started = WATCHING_STREAMS[options.job](rows, _warehouse(spark, options), runner)
     started.awaitTermination()
 
 
@@ -107,8 +114,10 @@ def build_parser() -> ArgumentParser:
     stored.add_argument("--warehouse", required=True, help="folder that holds the tables")
     stored.add_argument("--database", help="name of the warehouse in Spark's catalog")
     landed = ArgumentParser(add_help=False)
-    landed.add_argument("--landing", required=True, help="folder of landed responses")
+    landed.add_argument("--landing", required=True, help="folder of landed responses or polls")
     landed.add_argument("--format", choices=("json", "parquet"), default="json")
+    remote = ArgumentParser(add_help=False)
+    remote.add_argument("--newest-url", required=True, help="address of the newest comic")
     timed = ArgumentParser(add_help=False)
     timed.add_argument("--now", type=datetime.fromisoformat, help="UTC time to use as the clock")
     loading = ArgumentParser(add_help=False, parents=[landed, timed])
@@ -123,8 +132,9 @@ def build_parser() -> ArgumentParser:
         subparser.set_defaults(action=action)
         return subparser
 
-    own = command(fetch, stored, landed)
-    own.add_argument("--newest-url", required=True, help="address of the newest comic")
+    own = command(poll, landed, remote)
+    own.add_argument("--run-id", type=int, required=True, help="number of the waiting run")
+    own = command(fetch, stored, landed, remote)
     own.add_argument("--comic-url", required=True, help="address of a comic, with {num} for its id")
     own.add_argument("--parallelism", type=int, default=10, help="requests under way at once")
     own.add_argument("--holes", action="store_true", help="also refetch ids below the stored mark")

@@ -5,6 +5,8 @@ from datetime import UTC, date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_EPOCH = datetime(1970, 1, 1)
+
 
 def utc_now() -> datetime:
     """The wall clock as the warehouse stores it: UTC, without a zone."""
@@ -28,6 +30,22 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("bigint")
 
 
+def start_of_hour(moment: Column) -> Column:
+    """Like ``date_trunc``, which would pass through the session's time zone."""
+    return F.to_date(moment).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(moment))
+
+
+def to_instant(moment: Column) -> Column:
+    """A stored UTC time as a timestamp with zone, which is what a watermark needs."""
+    return F.timestamp_seconds((moment - timestamp_literal(_EPOCH)).cast("decimal(18,6)"))
+
+
+def from_instant(instant: Column) -> Column:
+    """The inverse of ``to_instant``."""
+    since_epoch = F.unix_micros(instant) * F.expr("INTERVAL '0.000001' SECOND")
+    return timestamp_literal(_EPOCH) + since_epoch
+
+
 def date_from_parts_sql(year: str = "year", month: str = "month", day: str = "day") -> str:
     """``date_from_parts`` as SQL text, which is what a stored view is defined by."""
     midnight = f"try_make_timestamp_ntz(`{year}`, `{month}`, `{day}`, 0, 0, 0)"

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from feedmart.operators.cleaning import first_broken_rule
 from feedmart.operators.dedup import dedup_first
+from feedmart.operators.joins import is_small
 from feedmart.operators.ranges import disjoint_ranges, expand_ranges
 from feedmart.plans.ingest import records
 from feedmart.plans.ingest.planning import high_water_mark, missing_ids, request_ranges
 from feedmart.sources.http import Feed
 from feedmart.sources.landing import Landing
+from feedmart.sources.scratch import checkpointed
 
 FETCHED = {"num": "bigint", "payload": "string", "error": "string"}
 
@@ -33,7 +35,9 @@ def fetch_from_archive(requests: DataFrame, archive: DataFrame, folder: str) ->
     answers = archive.select(
         F.col("requested_num").alias("num"), "arrival_seq", "http_status", "payload"
     ).dropna(subset="num")
-    ids = requested_ids(requests, answers.agg(F.max("num")).first()[0])
+    ids = checkpointed(requested_ids(requests, answers.agg(F.max("num")).first()[0]))
+    if is_small(ids):
+        answers = answers.join(F.broadcast(ids), "num", "left_semi")
     fetched = ids.join(dedup_first(answers, ["num"], "arrival_seq"), "num", "left")
     error = first_broken_rule(
         {
@@ -51,6 +55,15 @@ def fetch_from_archive(requests: DataFrame, archive: DataFrame, folder: str) ->
     return landing.read()
 
 
+def poll(feed: Feed, polls: Landing, run_id: int) -> bool:
+    """Ask for the newest comic once, land the poll, and say whether that comic is today's."""
+    response = feed.fetch_newest(polls.spark, high_water_mark(polls.read(), "poll_id") + 1)
+    renamed = response.withColumnsRenamed({"arrival_seq": "poll_id", "fetched_at": "polled_at"})
+    landed = renamed.withColumn("run_id", F.lit(run_id).cast("bigint"))
+    polls.append(landed)
+    return records.poll_hits(landed).first().hit
+
+
 def download_requests(feed: Feed, requests: DataFrame, landing: Landing) -> DataFrame:
     """Download and land the newest comic and every requested id; return these responses."""
     return _download(feed, landing, lambda head: requested_ids(requests, head))

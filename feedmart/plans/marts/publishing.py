@@ -53,9 +53,16 @@ def extend(warehouse: Warehouse, ids: Span | None) -> None:
 def catch_up(warehouse: Warehouse) -> None:
     """Publish the staging view, and extend the marts by whatever raw comics they lack."""
     staged = publish_staging(warehouse).select("comic_id", "published_date")
-    undescribed = new_rows(staged, warehouse.read(DIM_COMICS), "comic_id")
-    unmeasured = new_rows(staged.dropna(), warehouse.read(FACT), "comic_id")
-    extend(warehouse, undescribed.union(unmeasured).agg(span_of("comic_id")).first()[0])
+    per_day = staged.groupBy(F.col("published_date").alias("day")).agg(
+        F.min("comic_id").alias("comic_id")
+    )
+    same_day = F.col("day").eqNullSafe(F.col("published_date"))
+    lacking = [
+        per_day.join(warehouse.read(DIM_DATE), same_day, "left_anti"),
+        new_rows(staged, warehouse.read(DIM_COMICS), "comic_id"),
+        new_rows(staged.dropna(), warehouse.read(FACT), "comic_id"),
+    ]
+    extend(warehouse, stack(lacking).agg(span_of("comic_id")).first()[0])
 
 
 def published_models(warehouse: Warehouse) -> dict[str, DataFrame]:

@@ -50,18 +50,15 @@ def refresh(
 
     # One pass over the feed serves the bootstrap, the gate and the load.
     batch = loader.pending(responses)
-    bootstrapping = loader.needs_backfill()
-    inserted = loader.store(batch).inserted if bootstrapping else 0
-
-    if batch.head_date != today:
-        run = Run(today, gate_open=False, inserted=inserted)
-    else:
-        if not bootstrapping:
-            inserted = loader.store(batch).inserted
+    gate_open = batch.head_date == today
+    inserted, failed_checks = 0, None
+    if gate_open or loader.needs_backfill():
+        inserted = loader.store(batch).inserted
+    if gate_open:
         publishing.rebuild(warehouse)
-        failed = check_warehouse(warehouse, today)
-        run = Run(today, gate_open=True, inserted=inserted, failed_checks=failed)
+        failed_checks = check_warehouse(warehouse, today)
 
+    run = Run(today, gate_open, inserted, failed_checks)
     _log_run(warehouse, run)
     LOG.info("refresh as of %s: %s, %d inserted", today, run.status, inserted)
     return run

@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A refresh or a streamed batch generates more classes than the default 100 that Spark keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line behind every expression costs several calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -18,6 +18,8 @@ from feedmart.sources.scratch import checkpointed
 # Takes an address and a timeout in seconds; gives status and body, both None without an answer.
 Transport = Callable[[str, float], tuple[int | None, str | None]]
 
+_BODIES_IN_MEMORY = 256
+
 
 def http_transport() -> Transport:
     """A plain GET. It is a closure so that executors need not have this library installed."""
@@ -77,22 +79,26 @@ class Feed:
     def _send(self, requests: DataFrame, url: str, timeout: float) -> DataFrame:
         transport = self.transport
 
-        def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def answer(batch: pa.RecordBatch) -> pa.RecordBatch:
+            times, statuses, bodies = [], [], []
+            for num in batch["num"].to_pylist():
+                times.append(datetime.now(UTC).replace(tzinfo=None))
+                status, body = transport(url.replace("{num}", str(num)), timeout)
+                statuses.append(status)
+                bodies.append(body)
+            return pa.record_batch(
+                {
+                    "arrival_seq": batch["arrival_seq"],
+                    "requested_num": batch["num"],
+                    "fetched_at": pa.array(times, pa.timestamp("us")),
+                    "http_status": pa.array(statuses, pa.int32()),
+                    "payload": pa.array(bodies, pa.string()),
+                }
+            )
+
+        def answer_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                times, statuses, bodies = [], [], []
-                for num in batch["num"].to_pylist():
-                    times.append(datetime.now(UTC).replace(tzinfo=None))
-                    status, body = transport(url.replace("{num}", str(num)), timeout)
-                    statuses.append(status)
-                    bodies.append(body)
-                yield pa.record_batch(
-                    {
-                        "arrival_seq": batch["arrival_seq"],
-                        "requested_num": batch["num"],
-                        "fetched_at": pa.array(times, pa.timestamp("us")),
-                        "http_status": pa.array(statuses, pa.int32()),
-                        "payload": pa.array(bodies, pa.string()),
-                    }
-                )
-
-        return checkpointed(requests.mapInArrow(answer, ddl(RESPONSE)))
+                for start in range(0, len(batch), _BODIES_IN_MEMORY):
+                    yield answer(batch.slice(start, _BODIES_IN_MEMORY))
+
+        return checkpointed(requests.mapInArrow(answer_all, ddl(RESPONSE)))

@@ -8,6 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmart.operators.cleaning import drop_extra_columns
+from feedmart.operators.dedup import new_rows
 from feedmart.schemas import Table, ddl
 
 # Standard SQL names of Spark's types, and the databases that do not call unbounded text CLOB.
@@ -39,17 +40,18 @@ class Database:
     def insert_new(self, table: Table, rows: DataFrame, key: str) -> int:
         """Insert the rows whose key is not stored, all or none of them, and return their number.
 
-        Tasks cannot share a transaction. They fill a staging table in parallel, and one statement
-        then moves its unseen keys into the table. A task that ran twice has staged its rows twice,
-        so that statement takes only the first row of each key.
+        Tasks cannot share a transaction. They send the unseen rows to a staging table in parallel,
+        and one statement then moves them into the table. That statement checks the keys again and
+        takes only the first row of each, as a task that ran twice has staged its rows twice.
         """
         self.ensure_table(table, key)
+        unseen = new_rows(rows, self.read(table, key), key)
         name = f"{table.name}_{uuid4().hex[:12]}"
         staging, target, key = _quoted(name), _quoted(table.name), _quoted(key)
         columns = ", ".join(map(_quoted, table.schema))
         self._execute(self._create_sql(name, table, "staged BIGINT GENERATED ALWAYS AS IDENTITY"))
         try:
-            writer = drop_extra_columns(rows, table.schema).write
+            writer = drop_extra_columns(unseen, table.schema).write
             writer.option("numPartitions", self.connections).jdbc(
                 self.url, staging, "append", dict(self.properties)
             )

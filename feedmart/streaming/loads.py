@@ -12,23 +12,23 @@ from feedmart.plans.ingest.batch import Batch
 from feedmart.plans.ingest.loader import Loader
 from feedmart.plans.marts import publishing
 from feedmart.schemas import COMIC
-from feedmart.streaming.runner import Run
+from feedmart.streaming.runner import Runner
 
 CLEANED = {"arrival_seq": "bigint", **COMIC}
 
 
-def clean_feed(responses: DataFrame, folder: str, run: Run) -> StreamingQuery:
+def clean_feed(responses: DataFrame, folder: str, runner: Runner) -> StreamingQuery:
     """Write every record, cleaned but not judged, to a Parquet folder, exactly once."""
     cleaned = records.clean(records.feed_records(responses)).select(*CLEANED)
-    return run.start(cleaned.writeStream.format("parquet").option("path", folder))
+    return runner.start(cleaned.writeStream.format("parquet").option("path", folder))
 
 
-def append_new(responses: DataFrame, loader: Loader, run: Run) -> StreamingQuery:
+def append_new(responses: DataFrame, loader: Loader, runner: Runner) -> StreamingQuery:
     """Load each unstored id from its first valid copy, and quarantine the invalid copies."""
-    return run.for_each_batch(responses, lambda landed: loader.store(_batch(landed)))
+    return runner.for_each_batch(responses, lambda landed: loader.store(_batch(landed)))
 
 
-def refresh_marts(responses: DataFrame, loader: Loader, run: Run) -> StreamingQuery:
+def refresh_marts(responses: DataFrame, loader: Loader, runner: Runner) -> StreamingQuery:
     """Load like ``append_new``, and extend the marts by the ids of each batch.
 
     The marts first catch up with the whole raw table, which covers its earlier contents and a
@@ -41,7 +41,7 @@ def refresh_marts(responses: DataFrame, loader: Loader, run: Run) -> StreamingQu
         publishing.extend(loader.warehouse, batch.ids)
 
     publishing.catch_up(loader.warehouse)
-    return run.for_each_batch(responses, load_and_extend)
+    return runner.for_each_batch(responses, load_and_extend)
 
 
 def _batch(landed: DataFrame) -> Batch:

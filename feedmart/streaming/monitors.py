@@ -8,18 +8,18 @@ table, and the counts of the months it touched are derived anew. Both steps can
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedmart.functions.dates import date_from_parts
+from feedmart.functions.dates import date_from_parts, start_of_hour
 from feedmart.operators.cleaning import first_broken_rule
 from feedmart.operators.tallies import count_marks, marks, word_of
 from feedmart.plans.ingest import records
 from feedmart.schemas import Schema, Table
 from feedmart.sources.scratch import checkpointed
 from feedmart.sources.warehouse import Warehouse
-from feedmart.streaming.runner import Run
+from feedmart.streaming.runner import Runner
 
 
 @dataclass(frozen=True)
@@ -47,8 +47,8 @@ class Counter:
     def read(self, warehouse: Warehouse) -> DataFrame:
         return warehouse.read(self.table).drop("month")
 
-    def follow(self, events: DataFrame, warehouse: Warehouse, run: Run) -> StreamingQuery:
-        return run.for_each_batch(events, lambda batch: self.update(batch, warehouse))
+    def follow(self, events: DataFrame, warehouse: Warehouse, runner: Runner) -> StreamingQuery:
+        return runner.for_each_batch(events, lambda batch: self.update(batch, warehouse))
 
     def update(self, events: DataFrame, warehouse: Warehouse) -> None:
         """Count a batch of events, of which any may have been counted before."""
@@ -94,15 +94,15 @@ SIGHTINGS = Counter(
 )
 
 
-def watch_health(responses: DataFrame, warehouse: Warehouse, run: Run) -> StreamingQuery:
+def watch_health(responses: DataFrame, warehouse: Warehouse, runner: Runner) -> StreamingQuery:
     """Count responses and failures per hour; ``health_windows`` reads the result."""
     events = records.with_outcome(responses).select(
         "arrival_seq",
-        _start_of_hour(F.col("fetched_at")).alias("hour"),
+        start_of_hour(F.col("fetched_at")).alias("hour"),
         F.lit(True).alias("responses"),
         (~F.col("succeeded")).alias("failures"),
     )
-    return HOURLY_HEALTH.follow(events, warehouse, run)
+    return HOURLY_HEALTH.follow(events, warehouse, runner)
 
 
 def health_windows(warehouse: Warehouse, hours: int = 6) -> DataFrame:
@@ -121,7 +121,7 @@ def health_windows(warehouse: Warehouse, hours: int = 6) -> DataFrame:
     )
 
 
-def watch_quality(responses: DataFrame, warehouse: Warehouse, run: Run) -> StreamingQuery:
+def watch_quality(responses: DataFrame, warehouse: Warehouse, runner: Runner) -> StreamingQuery:
     """Count records per day by the first load rule or mart check that they would break."""
     fetch_date = F.to_date("fetched_at")
     rules = {
@@ -136,10 +136,10 @@ def watch_quality(responses: DataFrame, warehouse: Warehouse, run: Run) -> Strea
         first_broken_rule(rules).alias("verdict"),
         F.lit(True).alias("records"),
     )
-    return VERDICTS.follow(events, warehouse, run)
+    return VERDICTS.follow(events, warehouse, runner)
 
 
-def watch_polls(polls: DataFrame, warehouse: Warehouse, run: Run) -> StreamingQuery:
+def watch_polls(polls: DataFrame, warehouse: Warehouse, runner: Runner) -> StreamingQuery:
     """Record when each day's comic was first seen; ``first_sightings`` reads the result."""
     events = records.poll_hits(polls).select(
         "poll_id",
@@ -148,7 +148,7 @@ def watch_polls(polls: DataFrame, warehouse: Warehouse, run: Run) -> StreamingQu
         F.col("hit").alias("hits"),
         F.when(F.col("hit"), F.struct("polled_at", "poll_id", "run_id")).alias("first_hit"),
     )
-    return SIGHTINGS.follow(events, warehouse, run)
+    return SIGHTINGS.follow(events, warehouse, runner)
 
 
 def first_sightings(warehouse: Warehouse) -> DataFrame:
@@ -156,8 +156,3 @@ def first_sightings(warehouse: Warehouse) -> DataFrame:
     first_hit_at = F.col("first_hit.polled_at").alias("first_hit_at")
     days = SIGHTINGS.read(warehouse)
     return days.select("poll_date", "polls", "hits", first_hit_at, "first_hit.run_id")
-
-
-def _start_of_hour(moment: Column) -> Column:
-    """Unlike ``date_trunc``, this never passes through the session's time zone."""
-    return F.to_date(moment).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(moment))

@@ -12,8 +12,8 @@ from feedmart.sources.landing import Landing
 from feedmart.sources.scratch import scratch_folder
 from feedmart.sources.snapshot import Snapshot
 from feedmart.sources.warehouse import Warehouse
-from feedmart.streaming import bursts, loads, monitors, unresolved
-from feedmart.streaming.runner import Run, replay
+from feedmart.streaming import alerts, loads, monitors, unresolved
+from feedmart.streaming.runner import Runner, replay
 
 
 def stream_clean_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,20 +68,20 @@ def stream_unresolved_fetches(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(unresolved.UNRESOLVED)
 
 
-def stream_failure_bursts(spark: SparkSession, folder: str) -> DataFrame:
-    """The bursts of failed requests, each reported once it is over."""
-    alerts, responses = scratch_folder(spark), Snapshot(spark, folder).responses
-    _replay(responses, "fetched_at", bursts.watch_bursts, alerts)
-    return spark.read.schema(ddl(bursts.BURST)).parquet(alerts)
+def stream_failure_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """The hours in which at least half of the requests failed, each reported once it is over."""
+    raised = scratch_folder(spark)
+    _replay(Snapshot(spark, folder).responses, "fetched_at", alerts.watch_failures, raised)
+    return spark.read.schema(ddl(alerts.ALERT)).parquet(raised)
 
 
 def _replay[Target](
     archive: DataFrame,
     order: str,
-    job: Callable[[DataFrame, Target, Run], StreamingQuery],
+    job: Callable[[DataFrame, Target, Runner], StreamingQuery],
     target: Target,
 ) -> None:
     scratch = scratch_folder(archive.sparkSession)
     landing = Landing(archive.sparkSession, f"{scratch}/landing", dict(archive.dtypes), "parquet")
-    run = Run(f"{scratch}/progress")
-    replay(archive, order, landing, lambda stream: job(stream, target, run))
+    runner = Runner(f"{scratch}/progress")
+    replay(archive, order, landing, lambda stream: job(stream, target, runner))

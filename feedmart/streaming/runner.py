@@ -12,7 +12,7 @@ from feedmart.sources.landing import Landing
 
 
 @dataclass(frozen=True)
-class Run:
+class Runner:
     """Where a stream keeps its progress, and how often it looks for new files.
 
     With an interval such as ``"1 hour"`` the stream keeps running. Without, it works off what has

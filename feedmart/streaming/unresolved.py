@@ -12,7 +12,7 @@ from feedmart.plans.ingest import records
 from feedmart.schemas import RAW, Table
 from feedmart.sources.scratch import checkpointed
 from feedmart.sources.warehouse import Warehouse
-from feedmart.streaming.runner import Run
+from feedmart.streaming.runner import Runner
 
 KEY = "requested_num"
 
@@ -42,10 +42,10 @@ UNRESOLVED = Table(
 )
 
 
-def watch_unresolved(responses: DataFrame, warehouse: Warehouse, run: Run) -> StreamingQuery:
+def watch_unresolved(responses: DataFrame, warehouse: Warehouse, runner: Runner) -> StreamingQuery:
     """Keep the table ``unresolved_fetches`` current as responses land."""
     outcomes = records.with_outcome(responses.dropna(subset=KEY)).drop("payload")
-    return run.for_each_batch(outcomes, lambda batch: update_unresolved(batch, warehouse))
+    return runner.for_each_batch(outcomes, lambda batch: update_unresolved(batch, warehouse))
 
 
 def update_unresolved(outcomes: DataFrame, warehouse: Warehouse) -> None:

@@ -74,6 +74,10 @@ def test_extending_gives_the_tables_of_a_rebuild(spark, warehouse):
     publishing.rebuild(warehouse)
     assert extended == contents(warehouse)
 
+    warehouse.replace(DIM_DATE, frame(spark, DIM_DATE.schema, []))
+    publishing.catch_up(warehouse)
+    assert extended == contents(warehouse)
+
 
 def test_dates_are_delivered_in_order_with_null_last(spark, data_dir):
     rows = dim_date(spark, str(data_dir / "sf0.01")).collect()

@@ -11,10 +11,12 @@ from uuid import uuid4
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from feedmart.functions.dates import utc_now
 from feedmart.plans.ingest import fetching
 from feedmart.plans.ingest.batch import RejectedRecordsError
 from feedmart.plans.ingest.loader import load_database
-from feedmart.schemas import BACKFILL_REQUEST, RAW, RESPONSE, Table
+from feedmart.plans.monitoring.fetches import waiting_runs
+from feedmart.schemas import BACKFILL_REQUEST, POLL, RAW, RESPONSE, Table
 from feedmart.sources import scratch
 from feedmart.sources.http import Feed, http_transport
 from feedmart.sources.jdbc import Database
@@ -109,6 +111,17 @@ def test_downloads_land_each_id_once_and_keep_failures(spark, feed_folder, tmp_p
     ]
 
 
+def test_polls_are_landed_and_tell_when_todays_comic_is_out(spark, tmp_path):
+    newest, polls = tmp_path / "newest.json", Landing(spark, str(tmp_path / "polls"), POLL)
+    feed = Feed(newest.as_uri(), "unused")
+    newest.write_text(comic(1))
+    assert not fetching.poll(feed, polls, run_id=7)
+    today = utc_now()
+    newest.write_text(comic(2, year=today.year, month=today.month, day=today.day))
+    assert fetching.poll(feed, polls, run_id=7)
+    assert rows_of(waiting_runs(polls.read()), "run_id", "available", "polls") == [(7, True, 2)]
+
+
 def test_an_unreachable_feed_is_an_error_that_is_landed_too(spark, tmp_path):
     feed = Feed((tmp_path / "absent.json").as_uri(), "unused")
     landing = Landing(spark, str(tmp_path / "landing"))

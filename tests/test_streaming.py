@@ -10,8 +10,8 @@ from feedmart.plans.ingest.loader import Loader
 from feedmart.plans.marts import publishing
 from feedmart.schemas import DIM_COMICS, FACT, POLL, QUARANTINE, RAW, RESPONSE, ddl
 from feedmart.sources.landing import Landing
-from feedmart.streaming import bursts, loads, monitors, unresolved
-from feedmart.streaming.runner import Run, replay
+from feedmart.streaming import alerts, loads, monitors, unresolved
+from feedmart.streaming.runner import Runner, replay
 from tests.building import EARLIER, NOW, comic, frame, raw_rows, responses, todays_comic
 from tests.comparing import rows_of
 
@@ -24,7 +24,7 @@ def deliver(spark, tmp_path):
         landing = Landing(spark, str(tmp_path / "landing"), schema)
         if rows is not None:
             landing.append(frame(spark, schema, rows) if isinstance(rows, list) else rows)
-        job(landing.stream(), target, Run(str(tmp_path / checkpoint))).awaitTermination()
+        job(landing.stream(), target, Runner(str(tmp_path / checkpoint))).awaitTermination()
 
     return land_and_run
 
@@ -119,15 +119,15 @@ def test_a_success_clears_an_id_for_good(spark, deliver, warehouse, stop_after_w
     assert open_ids() == []
 
 
-def test_a_burst_spans_restarts_and_is_reported_once_it_is_over(spark, deliver, tmp_path):
-    alerts, minute = str(tmp_path / "alerts"), timedelta(minutes=1)
-    first = [(1, 1, EARLIER, None, None), (2, 2, EARLIER + 18 * minute, 503, None)]
-    deliver(bursts.watch_bursts, alerts, first)
-    deliver(bursts.watch_bursts, alerts, [first[0], (3, 3, EARLIER + 9 * minute, 200, "")])
-    assert spark.read.schema(ddl(bursts.BURST)).parquet(alerts).isEmpty()
+def test_an_alert_spans_restarts_and_is_raised_once_its_hour_is_over(spark, deliver, tmp_path):
+    raised, minute = str(tmp_path / "raised"), timedelta(minutes=1)
+    first = [(1, 1, EARLIER, None, None), (2, 2, EARLIER + 59 * minute, 503, None)]
+    deliver(alerts.watch_failures, raised, [*first, (3, 3, EARLIER, 200, comic(3))])
+    deliver(alerts.watch_failures, raised, [*first, (900, 4, EARLIER + minute, 200, "")])
+    assert spark.read.schema(ddl(alerts.ALERT)).parquet(raised).isEmpty()
 
-    deliver(bursts.watch_bursts, alerts, [(4, 4, NOW, 200, comic(4))])
-    assert rows_of(spark.read.parquet(alerts)) == [(EARLIER, EARLIER + 18 * minute, 3, 1)]
+    deliver(alerts.watch_failures, raised, [(901, 4, NOW, 200, comic(4))])
+    assert rows_of(spark.read.parquet(raised)) == [(EARLIER, EARLIER + 60 * minute, 4, 3)]
 
 
 def test_replay_delivers_everything_in_order(spark, tmp_path):
@@ -136,7 +136,8 @@ def test_replay_delivers_everything_in_order(spark, tmp_path):
     def note(batch):
         batches.append(sorted(row.arrival_seq for row in batch.collect()))
 
-    run, landing = Run(str(tmp_path / "progress")), Landing(spark, str(tmp_path / "landing"))
+    landing = Landing(spark, str(tmp_path / "landing"))
+    start = partial(Runner(str(tmp_path / "progress")).for_each_batch, write=note)
     archive = responses(spark, *["{}"] * 30).repartition(4)
-    replay(archive, "arrival_seq", landing, partial(run.for_each_batch, write=note), deliveries=3)
+    replay(archive, "arrival_seq", landing, start, deliveries=3)
     assert len(batches) == 3 and sum(batches, []) == list(range(1, 31))
