@@ -9,7 +9,7 @@ class Folder:
     """A path, resolved with the Hadoop settings of the session."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     @property
@@ -24,11 +24,30 @@ class Folder:
         """Create the folder and its parents unless they exist."""
         self._files.mkdirs(self._path)
 
-    def create_until_exit(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
+    def touch(self, name: str) -> None:
+        """Put an empty file into the folder."""
+        self._files.createNewFile(self._path.suffix(f"/{name}"))
+
+    def last_match(self, pattern: str) -> str | None:
+        """Of the paths inside that match a glob pattern, the one that sorts last."""
+        found = self._files.globStatus(self._path.suffix(f"/{pattern}"))
+        return found[-1].getPath().toString() if found else None
+
+
+class NewFolder(Folder):
+    """A folder that is created here and now. Only such a folder can be removed again."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
         if self.exists():
             raise FileExistsError(self.uri)
         self.create()
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends."""
         self._files.deleteOnExit(self._path)
 
 

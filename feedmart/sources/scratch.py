@@ -6,7 +6,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedmart.sources.folders import Folder
+from feedmart.sources.folders import NewFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -30,8 +30,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder inside the shared one, which lasts as long as the application."""
-    folder = Folder(spark, f"{shared_folder(spark)}/feedmart-{uuid4().hex}")
-    folder.create_until_exit()
+    folder = NewFolder(spark, f"{shared_folder(spark)}/feedmart-{uuid4().hex}")
+    folder.remove_at_exit()
     return folder.uri
 
 

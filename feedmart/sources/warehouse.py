@@ -1,5 +1,6 @@
 """The warehouse: Parquet tables under one folder, registered as one database of the catalog."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from hashlib import sha256
 from urllib.parse import unquote
@@ -10,23 +11,29 @@ from pyspark.sql import functions as F
 from feedmart.operators.dedup import Span, new_rows
 from feedmart.operators.joins import is_small
 from feedmart.schemas import Table, ddl
-from feedmart.sources.folders import Folder, appending
+from feedmart.sources.folders import Folder, NewFolder, appending
 from feedmart.sources.scratch import scratch_folder
 
+_VERSION_DIGITS = 9
+_ANY_VERSION = "v" + "[0-9]" * _VERSION_DIGITS
+_COMPLETE = "_COMPLETE"
+
 
 class Warehouse:
     """Creates, reads and writes declared tables; they can also be queried as ``database.table``.
 
-    The files are the truth. A session whose catalog does not know a table yet registers it on
-    first use, so no metastore is needed. One job writes to a warehouse at a time.
+    A table's files lie in ``<location>/<table>/v<number>``, in the last version that is complete.
+    A session whose catalog does not know a table yet registers it on first use, so no metastore
+    is needed. One job writes to a table at a time.
     """
 
     def __init__(self, spark: SparkSession, location: str, database: str | None = None):
         self.spark = spark
         self.location = Folder(spark, location).uri
         self.database = database or f"feedmart_{sha256(self.location.encode()).hexdigest()[:16]}"
-        self._registered: set[str] = set()
-        self._read_only: set[str] = set()
+        self._registered_at: dict[str, str] = {}
+        self._sources: set[str] = set()
+        self._own_versions: dict[str, list[NewFolder]] = defaultdict(list)
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {_identifier(self.database)} "
             f"LOCATION {_text(self.location)}"
@@ -37,7 +44,7 @@ class Warehouse:
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
-        """A new, empty warehouse that lasts as long as the application."""
+        """A new, empty warehouse whose files last as long as the application."""
         return cls(spark, scratch_folder(spark))
 
     def full_name(self, name: str) -> str:
@@ -45,43 +52,48 @@ class Warehouse:
         return f"{_identifier(self.database)}.{_identifier(name)}"
 
     def exists(self, table: Table) -> bool:
-        return table.name in self._registered or self._folder(table).exists()
+        """Whether the table has been created or declared."""
+        return table.name in self._registered_at or self._versions(table).exists()
 
     def was_interrupted(self, table: Table) -> bool:
-        """Whether the last write to the table was killed, so that only part of it may be stored."""
-        return Folder(self.spark, f"{self.location}/{table.name}/_temporary").exists()
+        """Whether the last append to the table was killed, so that part of it may be stored."""
+        return Folder(self.spark, f"{self.files_of(table)}/_temporary").exists()
+
+    def files_of(self, table: Table) -> str:
+        """The folder that holds the table's current rows."""
+        if table.name in self._sources:
+            return self._registered_at[table.name]
+        marker = self._versions(table).last_match(f"{_ANY_VERSION}/{_COMPLETE}")
+        return marker.removesuffix(f"/{_COMPLETE}") if marker else self._version(table, 0)
 
     def ensure_table(self, table: Table) -> None:
         """Create the table with its declared schema if it is absent."""
-        if table.name not in self._registered:
-            folder = self._folder(table)
-            folder.create()
-            self._register(table, folder.uri)
+        folder = self.files_of(table)
+        if self._registered_at.get(table.name) != folder:
+            Folder(self.spark, folder).create()
+            self._register(table, folder)
 
     def declare_source(self, table: Table, location: str) -> None:
-        """Serve the table from Parquet files that someone else maintains, as a read-only view."""
-        files = Table(f"{table.name}_source", table.schema, table.partition_by)
-        self._register(files, Folder(self.spark, location).uri)
-        self.publish_view(table.name, ["*"], files)
-        self._registered.add(table.name)
-        self._read_only.add(table.name)
+        """Serve the table from Parquet files that someone else maintains, for reading only."""
+        self._register(table, Folder(self.spark, location).uri)
+        self._sources.add(table.name)
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows; none if it is absent."""
         if not self.exists(table):
-            nulls = (F.lit(None).cast(kind).alias(name) for name, kind in table.schema.items())
-            return self.spark.range(0).select(*nulls).limit(0)
+            nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in table.schema.items())
+            return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
         self.ensure_table(table)
-        self.spark.catalog.refreshTable(self.full_name(table.name))
+        self._refresh(table)
         return self.spark.table(self.full_name(table.name))
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add the rows and return their number."""
-        written = Observation()
-        rows = self._prepare(table, rows).observe(written, F.count("*").alias("rows"))
-        appending(rows).parquet(f"{self.location}/{table.name}", partitionBy=table.partition_by)
+        self._require_own(table)
+        self.ensure_table(table)
+        added = _write(table, rows, self._registered_at[table.name])
         self._refresh(table)
-        return written.get["rows"]
+        return added
 
     def append_new(self, table: Table, rows: DataFrame, key: str, span: Span | None = None) -> int:
         """Add those of the rows, unique in ``key``, that are not stored; return their number.
@@ -98,9 +110,26 @@ class Warehouse:
         return self.append(table, new_rows(rows, stored, key))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        """Replace the table's rows; of a partitioned table, the partitions that ``rows`` fill."""
-        self._prepare(table, rows).write.insertInto(self.full_name(table.name), overwrite=True)
-        self._refresh(table)
+        """Write the rows as a new version of the table, and switch to it once it is complete.
+
+        Readers see the old rows or the new, and ``rows`` may be derived from the old ones. Of the
+        versions that this object wrote, all but the last two are removed. Those of earlier runs
+        are left to the owner of the folder.
+        """
+        self._require_own(table)
+        if table.partition_by:
+            raise ValueError(f"{table.name} is partitioned, and can only be appended to")
+        last = self._versions(table).last_match(_ANY_VERSION)
+        number = int(last[-_VERSION_DIGITS:]) + 1 if last else 1
+        version = NewFolder(self.spark, self._version(table, number))
+        _write(table, rows, version.uri)
+        version.touch(_COMPLETE)
+        self.ensure_table(table)
+
+        written = self._own_versions[table.name]
+        written.append(version)
+        if len(written) > 2:
+            written.pop(0).remove()
 
     def publish_view(self, name: str, columns: Sequence[str], source: Table) -> None:
         """Define a view that selects the SQL expressions ``columns`` from ``source``."""
@@ -111,35 +140,28 @@ class Warehouse:
         )
 
     def read_view(self, name: str) -> DataFrame:
+        """The rows of a published view."""
         return self.spark.table(self.full_name(name))
 
-    def _folder(self, table: Table) -> Folder:
+    def _versions(self, table: Table) -> Folder:
         return Folder(self.spark, f"{self.location}/{table.name}")
 
-    def _register(self, table: Table, location: str) -> None:
+    def _version(self, table: Table, number: int) -> str:
+        return f"{self.location}/{table.name}/v{number:0{_VERSION_DIGITS}}"
+
+    def _require_own(self, table: Table) -> None:
+        if table.name in self._sources:
+            raise PermissionError(f"{table.name} is a declared source and cannot be written")
+
+    def _register(self, table: Table, folder: str) -> None:
         name = self.full_name(table.name)
-        layout = ""
-        if table.partition_by:
-            layout = (
-                "OPTIONS (partitionOverwriteMode 'dynamic') "
-                f"PARTITIONED BY ({_identifier(table.partition_by)})"
-            )
+        layout = f"PARTITIONED BY ({_identifier(table.partition_by)})" if table.partition_by else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({ddl(table.schema)}) "
-            f"USING parquet {layout} LOCATION {_text(location)}"
-        )
-        self._registered.add(table.name)
-        if table.partition_by:
-            self._refresh(table)
-
-    def _prepare(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make the table ready for a write, and give the rows its columns and types."""
-        if table.name in self._read_only:
-            raise PermissionError(f"{table.name} is a declared source and cannot be written")
-        self.ensure_table(table)
-        return rows.selectExpr(
-            *(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in table.schema.items())
+            f"USING parquet {layout} LOCATION {_text(folder)}"
         )
+        self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_text(folder)}")
+        self._registered_at[table.name] = folder
 
     def _refresh(self, table: Table) -> None:
         """Let the catalog see the table's current files and partitions."""
@@ -148,6 +170,14 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.full_name(table.name))
 
 
+def _write(table: Table, rows: DataFrame, folder: str) -> int:
+    columns = (f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in table.schema.items())
+    written = Observation()
+    shaped = rows.selectExpr(*columns).observe(written, F.count("*").alias("rows"))
+    appending(shaped).parquet(folder, partitionBy=table.partition_by)
+    return written.get["rows"]
+
+
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

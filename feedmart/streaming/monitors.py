@@ -2,10 +2,10 @@
 
 A watermark would drop late rows, and deduplicating without one would hold every sequence number
 in executor state for ever. Instead each batch appends its marks (see ``operators.tallies``) to a
-table, and the counts of the months it touched are derived anew. Both steps can be repeated.
+table, and the counts of the days it touched are derived anew. Both steps can be repeated.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -38,45 +38,45 @@ class Counter:
 
     @property
     def table(self) -> Table:
-        return self._table(self.name, {})
+        """The counts."""
+        counts = dict.fromkeys(self.counts, "bigint")
+        return Table(self.name, {**self.groups, **counts, **self.minima})
 
     @property
     def marks_table(self) -> Table:
-        return self._table(f"{self.name}_marks", {"word": "bigint"})
-
-    def read(self, warehouse: Warehouse) -> DataFrame:
-        return warehouse.read(self.table).drop("month")
+        """The marks that the counts are derived from."""
+        schema = {**self.table.schema, "word": "bigint", "month": "date"}
+        return Table(f"{self.name}_marks", schema, partition_by="month")
 
     def follow(self, events: DataFrame, warehouse: Warehouse, runner: Runner) -> StreamingQuery:
+        """Keep the counts current from a stream of events."""
         return runner.for_each_batch(events, lambda batch: self.update(batch, warehouse))
 
     def update(self, events: DataFrame, warehouse: Warehouse) -> None:
         """Count a batch of events, of which any may have been counted before."""
-        month = F.trunc(F.to_date(next(iter(self.groups))), "month").alias("month")
+        day = F.to_date(next(iter(self.groups)))
         minima = [F.min(name).alias(name) for name in self.minima]
         marked = checkpointed(
-            events.groupBy(month, *self.groups, word_of(self.sequence).alias("word")).agg(
+            events.groupBy(*self.groups, word_of(self.sequence).alias("word")).agg(
                 *(marks(self.sequence, F.col(name)).alias(name) for name in self.counts), *minima
             )
         )
-        touched = marked.agg(F.collect_set("month")).first()[0]
-        if not touched:
+        days = marked.agg(F.collect_set(day)).first()[0]
+        if not days:
             return
-        warehouse.append(self.marks_table, marked)
-        totals = (
+        warehouse.append(self.marks_table, marked.withColumn("month", F.trunc(day, "month")))
+
+        touched, months = day.isin(days), {date.replace(day=1) for date in days}
+        recounted = (
             warehouse.read(self.marks_table)
-            .where(F.col("month").isin(touched))
-            .groupBy("month", *self.groups, "word")
+            .where(F.col("month").isin(months) & touched)
+            .groupBy(*self.groups, "word")
             .agg(*(count_marks(name).alias(name) for name in self.counts), *minima)
-            .groupBy("month", *self.groups)
+            .groupBy(*self.groups)
             .agg(*(F.sum(name).alias(name) for name in self.counts), *minima)
         )
-        warehouse.replace(self.table, totals)
-
-    def _table(self, name: str, extra: Mapping[str, str]) -> Table:
-        counts = dict.fromkeys(self.counts, "bigint")
-        schema = {**self.groups, **extra, **counts, **self.minima, "month": "date"}
-        return Table(name, schema, partition_by="month")
+        unchanged = warehouse.read(self.table).where(~touched)
+        warehouse.replace(self.table, unchanged.unionByName(recounted))
 
 
 HOURLY_HEALTH = Counter(
@@ -108,7 +108,7 @@ def watch_health(responses: DataFrame, warehouse: Warehouse, runner: Runner) ->
 def health_windows(warehouse: Warehouse, hours: int = 6) -> DataFrame:
     """The failure rate over windows of ``hours`` that start at every full hour."""
     return (
-        HOURLY_HEALTH.read(warehouse)
+        warehouse.read(HOURLY_HEALTH.table)
         .groupBy(F.window("hour", f"{hours} hours", "1 hour"))
         .agg(F.sum("responses").alias("responses"), F.sum("failures").alias("failures"))
         .select(
@@ -154,5 +154,5 @@ def watch_polls(polls: DataFrame, warehouse: Warehouse, runner: Runner) -> Strea
 def first_sightings(warehouse: Warehouse) -> DataFrame:
     """Per day, its polls and hits, and the time and run of the earliest hit."""
     first_hit_at = F.col("first_hit.polled_at").alias("first_hit_at")
-    days = SIGHTINGS.read(warehouse)
+    days = warehouse.read(SIGHTINGS.table)
     return days.select("poll_date", "polls", "hits", first_hit_at, "first_hit.run_id")

@@ -50,7 +50,7 @@ def stream_quality_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per day, how many records were fine and how many broke which rule."""
     warehouse = Warehouse.temporary(spark)
     _replay(Snapshot(spark, folder).responses, "arrival_seq", monitors.watch_quality, warehouse)
-    return monitors.VERDICTS.read(warehouse)
+    return warehouse.read(monitors.VERDICTS.table)
 
 
 def stream_new_comic_alerts(spark: SparkSession, folder: str) -> DataFrame:

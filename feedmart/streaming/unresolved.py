@@ -6,8 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedmart.operators.dedup import new_rows
 from feedmart.operators.joins import lookup
-from feedmart.operators.reshaping import stack
-from feedmart.operators.tallies import count_marks, marks, word_of
+from feedmart.operators.tallies import marks, word_of
 from feedmart.plans.ingest import records
 from feedmart.schemas import RAW, Table
 from feedmart.sources.scratch import checkpointed
@@ -18,7 +17,7 @@ KEY = "requested_num"
 
 DELIVERED = Table("delivered_ids", {KEY: "bigint"})
 
-# Marks of the failed attempts at ids not delivered by then. A row without a word closes its id.
+# Marks of the failed attempts at the ids that have not been delivered.
 FAILED_ATTEMPTS = Table(
     "failed_attempts",
     {
@@ -52,7 +51,7 @@ def update_unresolved(outcomes: DataFrame, warehouse: Warehouse) -> None:
     """Take in a batch of responses with ``succeeded``. Repeating any step changes nothing.
 
     Most ids are delivered at once and only add a number to ``delivered_ids``. The list is derived
-    from the far smaller log of the others.
+    from the far smaller table of attempts at the others.
     """
     word = F.when(~F.col("succeeded"), word_of("arrival_seq")).alias("word")
     batch = checkpointed(
@@ -62,38 +61,25 @@ def update_unresolved(outcomes: DataFrame, warehouse: Warehouse) -> None:
             F.max(F.struct("fetched_at", "arrival_seq", "http_status")).alias("last_try"),
         )
     )
-    in_batch = F.col(KEY).between(*batch.agg(F.min(KEY), F.max(KEY)).first())
-    successes = batch.where(F.col("word").isNull()).select(KEY)
-    failures = batch.where(F.col("word").isNotNull())
-    warehouse.append(DELIVERED, successes)
+    warehouse.append(DELIVERED, batch.where(F.isnull("word")))
 
-    undelivered = checkpointed(
-        new_rows(failures.select(KEY).distinct(), warehouse.read(DELIVERED).where(in_batch), KEY)
+    in_batch = F.col(KEY).between(*batch.agg(F.min(KEY), F.max(KEY)).first())
+    failures = warehouse.read(FAILED_ATTEMPTS).unionByName(batch.where(F.isnotnull("word")))
+    extremes = F.min("first_tried_at").alias("first_tried_at"), F.max("last_try").alias("last_try")
+    warehouse.replace(
+        FAILED_ATTEMPTS,
+        lookup(failures, warehouse.read(DELIVERED).where(in_batch).distinct(), KEY, "left_anti")
+        .groupBy(KEY, "word")
+        .agg(F.bit_or("attempts").alias("attempts"), *extremes),
     )
-    logged = warehouse.read(FAILED_ATTEMPTS).where(in_batch).select(KEY).distinct()
-    closed = successes.join(logged, KEY, "left_semi")
-    warehouse.append(FAILED_ATTEMPTS, stack([lookup(failures, undelivered, KEY), closed]))
-
-    still_open = checkpointed(_open_ids(warehouse.read(FAILED_ATTEMPTS)))
-    raw_ids = warehouse.read(RAW).select(F.col("num").alias(KEY))
-    stored = lookup(raw_ids, still_open.select(KEY), KEY, "left_semi")
-    warehouse.replace(UNRESOLVED, new_rows(still_open, stored, KEY))
 
-
-def _open_ids(log: DataFrame) -> DataFrame:
-    extremes = F.min("first_tried_at").alias("first_tried_at"), F.max("last_try").alias("last_try")
-    still_open = F.every(F.isnotnull("word")).alias("open")
-    return (
-        log.groupBy(KEY, "word")
-        .agg(count_marks("attempts").alias("attempts"), *extremes)
-        .groupBy(KEY)
-        .agg(F.sum("attempts").alias("attempts"), *extremes, still_open)
-        .where("open")
-        .select(
-            KEY,
-            "attempts",
-            "first_tried_at",
-            F.col("last_try.fetched_at").alias("last_tried_at"),
-            F.col("last_try.http_status").alias("last_status"),
-        )
+    attempts = warehouse.read(FAILED_ATTEMPTS)
+    undelivered = (
+        attempts.groupBy(KEY)
+        .agg(F.sum(F.bit_count("attempts")).alias("attempts"), *extremes)
+        .withColumn("last_tried_at", F.col("last_try.fetched_at"))
+        .withColumn("last_status", F.col("last_try.http_status"))
     )
+    raw_ids = warehouse.read(RAW).select(F.col("num").alias(KEY))
+    stored = lookup(raw_ids, undelivered.select(KEY), KEY, "left_semi")
+    warehouse.replace(UNRESOLVED, new_rows(undelivered, stored, KEY))

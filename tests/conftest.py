@@ -67,16 +67,22 @@ def snapshot_folder(request, data_dir, tmp_path_factory) -> str:
 @pytest.fixture
 def stop_after_writing(monkeypatch):
     """Make the next write that leaves rows in a given table the last thing its job does."""
-    finish_write = Warehouse._refresh
 
     def arm(last_table):
-        def finish_and_stop(warehouse, table):
-            finish_write(warehouse, table)
-            if table == last_table and not warehouse.read(table).isEmpty():
-                monkeypatch.setattr(Warehouse, "_refresh", finish_write)
-                raise InterruptedError(f"stopped after writing {table.name}")
+        armed = [last_table]
 
-        monkeypatch.setattr(Warehouse, "_refresh", finish_and_stop)
+        def stopping(write):
+            def write_and_stop(warehouse, table, rows):
+                result = write(warehouse, table, rows)
+                if table in armed and not warehouse.read(table).isEmpty():
+                    armed.clear()
+                    raise InterruptedError(f"stopped after writing {table.name}")
+                return result
+
+            return write_and_stop
+
+        monkeypatch.setattr(Warehouse, "append", stopping(Warehouse.append))
+        monkeypatch.setattr(Warehouse, "replace", stopping(Warehouse.replace))
 
     return arm
 

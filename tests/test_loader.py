@@ -67,7 +67,7 @@ def test_backfill_finishes_a_partial_load_and_changes_no_stored_row(spark, wareh
 def test_a_load_killed_while_committing_loses_and_doubles_nothing(spark, warehouse, loader):
     # The killed job had published the file with id 4, and staged the one with ids 2 and 3.
     warehouse.append(RAW, raw_rows(spark, [1, 4]))
-    staged = f"{warehouse.location}/{RAW.name}/_temporary/0/task_202501010000_0001_m_000000"
+    staged = f"{warehouse.files_of(RAW)}/_temporary/0/task_202501010000_0001_m_000000"
     raw_rows(spark, [2, 3]).write.parquet(staged)
 
     assert loader.incremental_load(responses(spark, *map(comic, [2, 3, 4]))).inserted == 2

@@ -10,6 +10,7 @@ from uuid import uuid4
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from feedmart.functions.dates import utc_now
 from feedmart.plans.ingest import fetching
@@ -33,8 +34,29 @@ def test_a_warehouse_is_found_again_from_its_files(spark, tmp_path):
     Warehouse(spark, location).append(table, frame(spark, table.schema, [("a", may), ("b", june)]))
 
     reopened = Warehouse(spark, location, database="reopened")
-    reopened.replace(table, frame(spark, table.schema, [("c", june)]))
-    assert rows_of(spark.sql("SELECT * FROM reopened.events")) == [("a", may), ("c", june)]
+    reopened.append(table, frame(spark, table.schema, [("c", june)]))
+    in_june = spark.sql("SELECT name FROM reopened.events WHERE month > '2024-05-01'")
+    assert rows_of(in_june) == [("b",), ("c",)]
+
+
+def test_a_failed_replacement_leaves_the_old_rows(spark, warehouse):
+    warehouse.replace(RAW, raw_rows(spark, [1]))
+    with pytest.raises(Exception, match="broken on purpose"):
+        failing = raw_rows(spark, [2]).withColumn("title", F.raise_error("broken on purpose"))
+        warehouse.replace(RAW, failing)
+    other = Warehouse(spark, warehouse.location, database="other_reader")
+    assert rows_of(other.read(RAW), "num") == [(1,)]
+
+    warehouse.replace(RAW, warehouse.read(RAW).withColumn("num", F.col("num") + 2))
+    assert rows_of(other.read(RAW), "num") == [(3,)]
+
+
+def test_only_versions_of_the_same_run_are_removed(spark, tmp_path):
+    Warehouse(spark, str(tmp_path)).replace(RAW, raw_rows(spark, [1]))
+    later_run = Warehouse(spark, str(tmp_path))
+    for num in (2, 3, 4):
+        later_run.replace(RAW, raw_rows(spark, [num]))
+    assert sorted(int(path.name[1:]) for path in (tmp_path / RAW.name).iterdir()) == [1, 3, 4]
 
 
 def test_a_database_name_cannot_stand_for_two_folders(spark, warehouse, tmp_path):
