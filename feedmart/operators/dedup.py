@@ -5,8 +5,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-Span = tuple[int, int]
-
 
 def dedup_first(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """For each key, the row with the least ``order``."""
@@ -27,11 +25,6 @@ def _one_per_key(
     return picked.select(*keys, "_row.*")
 
 
-def span_of(key: Column | str) -> Column:
-    """An aggregate: the least and the greatest key, or null if there is no key."""
-    return F.when(F.count(key) > 0, F.struct(F.min(key).alias("low"), F.max(key).alias("high")))
-
-
 def new_rows(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The rows of ``batch`` whose key is not stored; only that column of ``stored`` is read."""
     return batch.join(stored.select(key), key, "left_anti")

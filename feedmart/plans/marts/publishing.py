@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmart.operators.dedup import Span, new_rows, span_of
+from feedmart.operators.dedup import new_rows
 from feedmart.operators.reshaping import stack
+from feedmart.operators.spans import in_spans, span_of
 from feedmart.plans.marts import models
 from feedmart.schemas import DIM_COMICS, DIM_DATE, FACT, RAW, STAGING_VIEW
 from feedmart.sources.scratch import checkpointed
@@ -31,38 +32,30 @@ def rebuild(warehouse: Warehouse) -> None:
     warehouse.replace(FACT, facts)
 
 
-def extend(warehouse: Warehouse, ids: Span | None) -> None:
-    """Add to each mart what it lacks for the raw comics within ``ids``, if any.
+def extend(warehouse: Warehouse, added: DataFrame) -> None:
+    """Carry rows that were just ``added`` to the raw table into marts that were current before.
 
     Raw rows never change and measures follow from the id, so this gives the tables of a rebuild
-    at the cost of the new rows. Each mart is compared with its own contents, which makes it safe
-    to run again after a stop at any point.
+    at the cost of the new rows alone.
     """
-    if ids is None:
-        return
-    raw = warehouse.read(RAW).where(F.col("num").between(*ids))
-    comics = models.dim_comics(models.staging(raw))
-    known_days = warehouse.read(DIM_DATE).select("published_date")
-    new_days = comics.select("published_date").distinct().subtract(known_days)
-    warehouse.append(DIM_DATE, models.dim_date(new_days))
-    warehouse.append_new(DIM_COMICS, comics, "comic_id", ids)
-    facts = models.fact_metrics(comics, warehouse.read(DIM_DATE))
-    warehouse.append_new(FACT, facts, "comic_id", ids)
+    comics = checkpointed(models.dim_comics(models.staging(added)))
+    _add_dates(warehouse, comics)
+    warehouse.append(DIM_COMICS, comics)
+    warehouse.append(FACT, models.fact_metrics(comics, warehouse.read(DIM_DATE)))
 
 
 def catch_up(warehouse: Warehouse) -> None:
-    """Publish the staging view, and extend the marts by whatever raw comics they lack."""
-    staged = publish_staging(warehouse).select("comic_id", "published_date")
-    per_day = staged.groupBy(F.col("published_date").alias("day")).agg(
-        F.min("comic_id").alias("comic_id")
-    )
-    same_day = F.col("day").eqNullSafe(F.col("published_date"))
-    lacking = [
-        per_day.join(warehouse.read(DIM_DATE), same_day, "left_anti"),
-        new_rows(staged, warehouse.read(DIM_COMICS), "comic_id"),
-        new_rows(staged.dropna(), warehouse.read(FACT), "comic_id"),
-    ]
-    extend(warehouse, stack(lacking).agg(span_of("comic_id")).first()[0])
+    """Publish the staging view, and add to each mart whatever it lacks of the raw table.
+
+    Marts that are current cost a comparison of ids; the texts of comics are not read for them.
+    """
+    comics = models.dim_comics(publish_staging(warehouse))
+    _add_dates(warehouse, comics)
+    facts = models.fact_metrics(comics, warehouse.read(DIM_DATE))
+    for mart, rows in ((DIM_COMICS, comics), (FACT, facts)):
+        lacking = new_rows(rows, warehouse.read(mart), "comic_id")
+        if ids := lacking.agg(span_of("comic_id")).first()[0]:
+            warehouse.append_new(mart, rows.where(in_spans("comic_id", [ids])), "comic_id", [ids])
 
 
 def published_models(warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -112,6 +105,11 @@ def cost_by_date(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _add_dates(warehouse: Warehouse, comics: DataFrame) -> None:
+    known = warehouse.read(DIM_DATE).select("published_date")
+    warehouse.replace(DIM_DATE, models.dim_date(known.union(comics.select("published_date"))))
+
+
 def _extent(model: str, materialized: str, rows: DataFrame, day: Column) -> DataFrame:
     return rows.agg(
         F.lit(model).alias("model"),

@@ -8,8 +8,9 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from feedmart.operators.dedup import Span, new_rows
+from feedmart.operators.dedup import new_rows
 from feedmart.operators.joins import is_small
+from feedmart.operators.spans import Span, in_spans
 from feedmart.schemas import Table, ddl
 from feedmart.sources.folders import Folder, NewFolder, appending
 from feedmart.sources.scratch import scratch_folder
@@ -79,13 +80,12 @@ class Warehouse:
         self._sources.add(table.name)
 
     def read(self, table: Table) -> DataFrame:
-        """The table's current rows; none if it is absent."""
+        """The table's rows as of now, which later writes do not change; none if it is absent."""
         if not self.exists(table):
             nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in table.schema.items())
             return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
         self.ensure_table(table)
-        self._refresh(table)
-        return self.spark.table(self.full_name(table.name))
+        return self.spark.read.schema(ddl(table.schema)).parquet(self._registered_at[table.name])
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add the rows and return their number."""
@@ -95,19 +95,26 @@ class Warehouse:
         self._refresh(table)
         return added
 
-    def append_new(self, table: Table, rows: DataFrame, key: str, span: Span | None = None) -> int:
-        """Add those of the rows, unique in ``key``, that are not stored; return their number.
+    def unseen(
+        self, table: Table, rows: DataFrame, key: str, spans: Sequence[Span] = ()
+    ) -> DataFrame:
+        """Those of the rows, unique in ``key``, whose key the table does not hold as of now.
 
-        A stored row always wins, so a repeated or interrupted call adds only what is missing.
-        ``span`` holds bounds of the rows' keys. Stored files outside it are skipped by their
-        statistics, and if few stored keys remain, the rows are not shuffled at all.
+        Given ``spans`` that hold the rows' keys, stored files outside them are skipped by their
+        statistics. If few stored keys remain, the rows are not shuffled at all.
         """
+        if not self.exists(table):
+            return rows
         stored = self.read(table).select(key)
-        if span is not None:
-            stored = stored.where(F.col(key).between(*span))
-        if self.exists(table) and is_small(stored):
-            stored = F.broadcast(stored)
-        return self.append(table, new_rows(rows, stored, key))
+        if spans:
+            stored = stored.where(in_spans(key, spans))
+        return new_rows(rows, F.broadcast(stored) if is_small(stored) else stored, key)
+
+    def append_new(
+        self, table: Table, rows: DataFrame, key: str, spans: Sequence[Span] = ()
+    ) -> int:
+        """Append the ``unseen`` rows. A repeated or interrupted call adds only what is missing."""
+        return self.append(table, self.unseen(table, rows, key, spans))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Write the rows as a new version of the table, and switch to it once it is complete.
@@ -134,6 +141,7 @@ class Warehouse:
     def publish_view(self, name: str, columns: Sequence[str], source: Table) -> None:
         """Define a view that selects the SQL expressions ``columns`` from ``source``."""
         self.ensure_table(source)
+        self._refresh(source)
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self.full_name(name)} AS "
             f"SELECT {', '.join(columns)} FROM {self.full_name(source.name)}"
@@ -162,6 +170,8 @@ class Warehouse:
         )
         self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_text(folder)}")
         self._registered_at[table.name] = folder
+        if table.partition_by:
+            self._refresh(table)
 
     def _refresh(self, table: Table) -> None:
         """Let the catalog see the table's current files and partitions."""

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedmart.operators.dedup import new_rows
 from feedmart.operators.joins import lookup
+from feedmart.operators.spans import in_spans, span_of, tighten
 from feedmart.operators.tallies import marks, word_of
 from feedmart.plans.ingest import records
 from feedmart.schemas import RAW, Table
@@ -61,9 +62,12 @@ def update_unresolved(outcomes: DataFrame, warehouse: Warehouse) -> None:
             F.max(F.struct("fetched_at", "arrival_seq", "http_status")).alias("last_try"),
         )
     )
+    ids, size = batch.agg(span_of(KEY), F.count("*")).first()
+    if not size:
+        return
     warehouse.append(DELIVERED, batch.where(F.isnull("word")))
 
-    in_batch = F.col(KEY).between(*batch.agg(F.min(KEY), F.max(KEY)).first())
+    in_batch = in_spans(KEY, tighten(batch, KEY, ids, size))
     failures = warehouse.read(FAILED_ATTEMPTS).unionByName(batch.where(F.isnotnull("word")))
     extremes = F.min("first_tried_at").alias("first_tried_at"), F.max("last_try").alias("last_try")
     warehouse.replace(

@@ -64,6 +64,13 @@ def test_backfill_finishes_a_partial_load_and_changes_no_stored_row(spark, wareh
     ]
 
 
+def test_the_added_rows_are_still_known_after_later_loads(spark, warehouse, loader):
+    warehouse.append(RAW, raw_rows(spark, [1]))
+    first = loader.backfill(responses(spark, comic(1), comic(2**50)))
+    loader.backfill(responses(spark, comic(2)))
+    assert rows_of(first.added, "num") == [(2**50,)]
+
+
 def test_a_load_killed_while_committing_loses_and_doubles_nothing(spark, warehouse, loader):
     # The killed job had published the file with id 4, and staged the one with ids 2 and 3.
     warehouse.append(RAW, raw_rows(spark, [1, 4]))

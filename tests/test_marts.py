@@ -68,8 +68,8 @@ def test_extending_gives_the_tables_of_a_rebuild(spark, warehouse):
     warehouse.append(RAW, worked_rows(spark))
     publishing.catch_up(warehouse)
     warehouse.append(RAW, raw_rows(spark, [4, 8]))
-    publishing.extend(warehouse, (4, 8))
-    publishing.extend(warehouse, (4, 8))
+    publishing.extend(warehouse, raw_rows(spark, [4, 8]))
+    publishing.catch_up(warehouse)
     extended = contents(warehouse)
     publishing.rebuild(warehouse)
     assert extended == contents(warehouse)

@@ -13,6 +13,7 @@ from feedmart.operators.dedup import dedup_first, dedup_last
 from feedmart.operators.joins import frequent_keys, lookup
 from feedmart.operators.ordered import running_max, running_sum, with_preceding
 from feedmart.operators.quantiles import median, quantile, with_ranks
+from feedmart.operators.spans import in_spans, span_of, tighten
 from feedmart.operators.tallies import count_marks, marks, word_of
 from tests.building import GREATEST, frame
 from tests.comparing import assert_same_rows, rows_of
@@ -105,6 +106,15 @@ def test_frequent_keys_finds_those_that_come_late(spark):
     assert -1 in candidates and len(candidates) <= 100
 
 
+@pytest.mark.parametrize("strays", [[], [7], [-(2**63), 7, GREATEST]])
+def test_spans_hold_every_key_and_skip_the_gaps_between_strays(spark, strays):
+    keys = [*strays, *range(2**62, 2**62 + 100)]
+    rows = frame(spark, {"key": "bigint"}, zip([*keys, None]))
+    spans = tighten(rows, "key", *rows.agg(span_of("key"), F.count("key")).first())
+    assert sum(high - low + 1 for low, high in spans) == len(keys)
+    assert rows_of(rows.where(in_spans("key", spans))) == sorted(zip(keys))
+
+
 def test_covered_points(line):
     points, spans, inside = line
     covered = {point for members in inside.values() for point in members}

@@ -7,7 +7,9 @@ import pytest
 from feedmart.catalog import QUERIES
 from feedmart.plans.ingest import records
 from feedmart.plans.marts import models
+from feedmart.schemas import RAW
 from feedmart.sources.snapshot import Snapshot
+from tests.building import raw_rows
 
 
 @pytest.fixture
@@ -38,6 +40,14 @@ def test_a_load_decodes_once_and_drops_copies_before_its_only_shuffle(plan_of, s
     assert "partial_min_by" in plan and "Python" not in plan
 
 
+def test_a_batch_is_compared_only_with_the_stored_ids_near_its_own(plan_of, snapshot):
+    batch = raw_rows(snapshot.spark, [3, 900, 901])
+    unseen = snapshot.linked_warehouse().unseen(RAW, batch, "num", [(3, 3), (900, 901)])
+    plan = plan_of(unseen, "formatted")
+    assert "Or(And(GreaterThanOrEqual(num,3),LessThanOrEqual(num,3)),And(" in plan
+    assert "ReadSchema: struct<num:bigint>" in plan and shuffles(plan_of(unseen)) == 0
+
+
 def test_the_newest_record_is_found_without_sorting(plan_of):
     plan = plan_of("latest_record")
     assert plan.count("from_json(") == 1 and "Sort [" not in plan
