@@ -47,8 +47,12 @@ def poll(spark: SparkSession, options: Namespace) -> int:
 def fetch(spark: SparkSession, options: Namespace) -> None:
     """Download the newest comic and those that the raw table lacks into the landing folder."""
     feed = Feed(options.newest_url, options.comic_url, options.parallelism)
-    raw = _warehouse(spark, options).read(RAW)
-    landed = fetching.download_missing(feed, raw, _landing(spark, options), options.holes)
+    landing = _landing(spark, options)
+    if options.first is None and options.last is None:
+        raw = _warehouse(spark, options).read(RAW)
+        landed = fetching.download_missing(feed, raw, landing, options.holes)
+    else:
+        landed = fetching.download_range(feed, options.first or 1, options.last, landing)
     print(f"landed {landed.count()} responses")
 
 
@@ -75,8 +79,11 @@ def export(spark: SparkSession, options: Namespace) -> None:
 
 
 def rebuild(spark: SparkSession, options: Namespace) -> None:
-    """Replace the marts from the raw table."""
-    publishing.rebuild(_warehouse(spark, options))
+    """Replace the marts from the raw table, and then those of a database if one is given."""
+    warehouse = _warehouse(spark, options)
+    publishing.rebuild(warehouse)
+    if options.jdbc_url:
+        publishing.export(warehouse, Database(spark, options.jdbc_url))
 
 
 def check(spark: SparkSession, options: Namespace) -> int:
@@ -110,6 +117,7 @@ def query(spark: SparkSession, options: Namespace) -> None:
 
 
 def build_parser() -> ArgumentParser:
+    """One subcommand per action above, described by its docstring."""
     stored = ArgumentParser(add_help=False)
     stored.add_argument("--warehouse", required=True, help="folder that holds the tables")
     stored.add_argument("--database", help="name of the warehouse in Spark's catalog")
@@ -138,12 +146,14 @@ def build_parser() -> ArgumentParser:
     own.add_argument("--comic-url", required=True, help="address of a comic, with {num} for its id")
     own.add_argument("--parallelism", type=int, default=10, help="requests under way at once")
     own.add_argument("--holes", action="store_true", help="also refetch ids below the stored mark")
+    own.add_argument("--first", type=int, help="fetch from this id on, whatever is stored")
+    own.add_argument("--last", type=int, help="fetch up to this id, whatever is stored")
     command(refresh, stored, loading)
     own = command(backfill, stored, loading)
     own.add_argument("--first", type=int, default=1, help="first id; 1 by default")
     own.add_argument("--last", type=int, help="last id; the newest by default")
     command(export, loading).add_argument("--jdbc-url", required=True)
-    command(rebuild, stored)
+    command(rebuild, stored).add_argument("--jdbc-url")
     command(check, stored, timed)
     own = command(stream, stored, loading)
     own.add_argument("job", choices=[*LOADING_STREAMS, *FOLDER_STREAMS, *WATCHING_STREAMS])

@@ -19,6 +19,7 @@ class Running:
 
     @property
     def partial(self) -> Column:
+        """The aggregate over some of the rows."""
         return self.aggregate(self.value)
 
 

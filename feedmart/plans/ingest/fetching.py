@@ -69,6 +69,15 @@ def download_requests(feed: Feed, requests: DataFrame, landing: Landing) -> Data
     return _download(feed, landing, lambda head: requested_ids(requests, head))
 
 
+def download_range(feed: Feed, first: int, last: int | None, landing: Landing) -> DataFrame:
+    """Download and land the newest comic and the ids from ``first`` through ``last`` or to it."""
+
+    def ids_for(head: int) -> DataFrame:
+        return landing.spark.range(first, (head if last is None else last) + 1).toDF("num")
+
+    return _download(feed, landing, ids_for)
+
+
 def download_missing(
     feed: Feed, raw: DataFrame, landing: Landing, holes: bool = False
 ) -> DataFrame:

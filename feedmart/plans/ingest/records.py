@@ -20,8 +20,9 @@ from feedmart.schemas import COMIC
 
 DATE_FIELDS = ("year", "month", "day")
 
-# The fields that decide whether a record is valid.
+# The fields that decide whether a record is valid, and those that the raw table keeps.
 JUDGED_FIELDS = ("num", "title", "safe_title", *DATE_FIELDS)
+STORED_FIELDS = (*JUDGED_FIELDS, "alt", "img", "transcript")
 
 # The fields that are trimmed; the image address is kept as sent.
 TEXT_FIELDS = ("title", "safe_title", "alt", "transcript", "link", "news")

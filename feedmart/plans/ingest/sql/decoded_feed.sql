@@ -2,7 +2,8 @@
 responses AS (
     SELECT *,
         coalesce(http_status < 400 AND CASE WHEN json_valid(payload)
-            THEN json_type(payload) = 'OBJECT' AND len(json_keys(payload)) > 0 END, false) AS succeeded
+            THEN json_type(payload) = 'OBJECT' AND len(json_keys(payload)) > 0
+        END, false) AS succeeded
     FROM feed_landing
 ),
 sent AS (

@@ -7,7 +7,8 @@ from feedmart.operators.dedup import new_rows
 from feedmart.operators.reshaping import stack
 from feedmart.operators.spans import in_spans, span_of
 from feedmart.plans.marts import models
-from feedmart.schemas import DIM_COMICS, DIM_DATE, FACT, RAW, STAGING_VIEW
+from feedmart.schemas import DIM_COMICS, DIM_DATE, FACT, MODEL_KEYS, RAW, STAGING_VIEW
+from feedmart.sources.jdbc import Database
 from feedmart.sources.scratch import checkpointed
 from feedmart.sources.warehouse import Warehouse
 
@@ -58,6 +59,11 @@ def catch_up(warehouse: Warehouse) -> None:
             warehouse.append_new(mart, rows.where(in_spans("comic_id", [ids])), "comic_id", [ids])
 
 
+def export(warehouse: Warehouse, database: Database) -> None:
+    """Replace the three marts of a relational database by the warehouse's, in one transaction."""
+    database.replace([(mart, warehouse.read(mart), MODEL_KEYS[mart.name]) for mart in MARTS])
+
+
 def published_models(warehouse: Warehouse) -> dict[str, DataFrame]:
     """The four models by name, as the warehouse holds them now."""
     marts = {table.name: warehouse.read(table) for table in MARTS}

@@ -7,7 +7,8 @@ WITH
     GROUP BY num
 ),
 days AS (
-    SELECT unnest(generate_series(min(run_date), max(run_date), INTERVAL 1 DAY))::DATE AS day FROM due
+    SELECT unnest(generate_series(min(run_date), max(run_date), INTERVAL 1 DAY))::DATE AS day
+    FROM due
 ),
 runs AS (
     SELECT day AS run_date,

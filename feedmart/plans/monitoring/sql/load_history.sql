@@ -1,7 +1,8 @@
 WITH loads AS (
     SELECT inserted_at,
         coalesce(max(max(num)) OVER (
-            ORDER BY inserted_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS mark_before,
+            ORDER BY inserted_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+        ), 0) AS mark_before,
         lag(inserted_at) OVER (ORDER BY inserted_at) AS previous_at
     FROM raw_comics
     WHERE inserted_at IS NOT NULL

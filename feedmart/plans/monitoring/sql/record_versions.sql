@@ -5,7 +5,8 @@ WITH
     FROM identified
 ),
 marked AS (
-    SELECT *, content IS DISTINCT FROM lag(content) OVER (PARTITION BY num ORDER BY arrival_seq) AS opens
+    SELECT *,
+        content IS DISTINCT FROM lag(content) OVER (PARTITION BY num ORDER BY arrival_seq) AS opens
     FROM copies
 ),
 numbered AS (

@@ -7,7 +7,10 @@ WITH published AS (
 ),
 calendar AS (
     SELECT day, isodow(day) IN (1, 3, 5) AS scheduled
-    FROM (SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM published)
+    FROM (
+        SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day
+        FROM published
+    )
 )
 SELECT year(day)::INT AS published_year, (count(*) FILTER (scheduled))::INT AS scheduled_days,
     (count(*) FILTER (scheduled AND comics IS NULL))::INT AS missed_days,

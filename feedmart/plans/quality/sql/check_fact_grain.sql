@@ -6,7 +6,8 @@ WITH comics AS (
 ),
 counted AS (
     SELECT c.comic_id, count(f.comic_id) AS facts,
-        count(f.comic_id) FILTER (date_key IS NULL OR NOT list_contains(own_keys, date_key)) AS misdated
+        count(f.comic_id) FILTER (date_key IS NULL OR NOT list_contains(own_keys, date_key))
+            AS misdated
     FROM comics c LEFT JOIN mart_facts f ON f.comic_id = c.comic_id
     GROUP BY c.comic_id
 )

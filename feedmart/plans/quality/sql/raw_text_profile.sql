@@ -1,6 +1,7 @@
 WITH cells AS (
     SELECT num, column_name, cell FROM raw_comics
-    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (title, safe_title, img_url, alt_text, transcript))
+    UNPIVOT INCLUDE NULLS
+        (cell FOR column_name IN (title, safe_title, img_url, alt_text, transcript))
 )
 SELECT column_name, count(num) AS total_rows, count(num) - count(cell) AS null_rows,
     count(*) FILTER (cell = '') AS empty_rows,

@@ -22,11 +22,10 @@ from feedmart.operators.checks import (
 )
 from feedmart.operators.reshaping import any_of, row_of, rows_where, stack
 from feedmart.plans.marts.publishing import published_models
-from feedmart.schemas import DIM_DATE, FACT, QUALITY_REPORT
+from feedmart.schemas import DIM_DATE, FACT, MODEL_KEYS, QUALITY_REPORT
 from feedmart.sources.warehouse import Warehouse
 
-# The key of each model, and the columns in which it must hold no null.
-KEYS = {"staging": "comic_id", "dim_comics": "comic_id", "dim_date": "date_key", "fact": "fact_id"}
+# The columns in which each model must hold no null.
 REQUIRED = {
     "staging": ("comic_id", "title"),
     "dim_comics": ("comic_id", "title", "published_date", "title_letter_count", "inserted_at"),
@@ -34,7 +33,7 @@ REQUIRED = {
     "fact": tuple(FACT.schema),
 }
 
-UNIQUE = (*(Unique(*key) for key in KEYS.items()), Unique("dim_date", "published_date"))
+UNIQUE = (*(Unique(*key) for key in MODEL_KEYS.items()), Unique("dim_date", "published_date"))
 NOT_NULL = tuple(NotNull(model, name) for model, names in REQUIRED.items() for name in names)
 ACCEPTED_VALUES = (
     AcceptedValues("dim_date", "quarter", ("Q1", "Q2", "Q3", "Q4")),
@@ -102,7 +101,7 @@ def missing_values(models: Models) -> DataFrame:
     def of_model(model: str) -> DataFrame:
         nulls = {check.column: check.offends() for check in NOT_NULL if check.model == model}
         named = [(is_null, row_of(column_name=F.lit(name))) for name, is_null in nulls.items()]
-        row_key = F.col(KEYS[model]).cast("string").alias("row_key")
+        row_key = F.col(MODEL_KEYS[model]).cast("string").alias("row_key")
         offending = models[model].where(any_of(nulls.values()))
         return offending.select(F.lit(model).alias("model"), rows_where(named), row_key)
 

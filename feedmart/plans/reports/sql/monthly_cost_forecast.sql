@@ -6,7 +6,10 @@ WITH spent AS (
 ),
 history AS (
     SELECT month, coalesce(cost, 0) AS cost, row_number() OVER (ORDER BY month) AS place
-    FROM (SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS month FROM spent)
+    FROM (
+        SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS month
+        FROM spent
+    )
     LEFT JOIN spent USING (month)
 ),
 line AS (

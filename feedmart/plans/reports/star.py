@@ -21,10 +21,12 @@ def whole_units(measure: str) -> Column:
 
 
 def plausible_views() -> Column:
+    """Whether the view count lies in the range that the checks accept."""
     return F.col("views").between(*VIEWS_RANGE)
 
 
 def plausible_reviews() -> Column:
+    """Whether the review score lies in the range that the checks accept."""
     return F.col("reviews").between(*REVIEWS_RANGE)
 
 

@@ -130,6 +130,13 @@ FACT = Table(
     },
 )
 
+MODEL_KEYS = {
+    STAGING_VIEW: "comic_id",
+    DIM_COMICS.name: "comic_id",
+    DIM_DATE.name: "date_key",
+    FACT.name: "fact_id",
+}
+
 QUALITY_REPORT = Table(
     "quality_report",
     {

@@ -18,6 +18,7 @@ class Folder:
         return self._files.makeQualified(self._path).toString()
 
     def exists(self) -> bool:
+        """Whether anything lies at the path."""
         return self._files.exists(self._path)
 
     def create(self) -> None:
@@ -44,6 +45,7 @@ class NewFolder(Folder):
         self.create()
 
     def remove(self) -> None:
+        """Remove the folder and all in it."""
         self._files.delete(self._path, True)
 
     def remove_at_exit(self) -> None:

@@ -67,15 +67,6 @@ class Feed:
         spread = requests.repartition(self.parallelism, "num").sortWithinPartitions("num")
         return self._send(spread, self.comic_url, self.comic_timeout)
 
-    def fetch_range(
-        self, spark: SparkSession, first: int, last: int, first_seq: int = 1
-    ) -> DataFrame:
-        """One response for each id from ``first`` through ``last``."""
-        requests = spark.range(first, last + 1, numPartitions=self.parallelism).select(
-            (F.col("id") - first + first_seq).alias("arrival_seq"), F.col("id").alias("num")
-        )
-        return self._send(requests, self.comic_url, self.comic_timeout)
-
     def _send(self, requests: DataFrame, url: str, timeout: float) -> DataFrame:
         transport = self.transport
 

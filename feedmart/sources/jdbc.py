@@ -1,7 +1,11 @@
-"""A relational database as a sink: insert-only loads that happen completely or not at all."""
+"""A relational database as a sink, for writes that happen completely or not at all.
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+Tasks cannot share a transaction. They fill a staging table in parallel, and one transaction then
+moves its rows to where they belong.
+"""
+
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, closing, contextmanager
 from dataclasses import dataclass, field
 from uuid import uuid4
 
@@ -28,80 +32,99 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
-    def ensure_table(self, table: Table, key: str) -> None:
-        """Create the table, with ``key`` as its primary key, if it is absent."""
-        with self._connection() as connection:
+    def ensure_table(self, table: Table, primary_key: str | None = None) -> None:
+        """Create the table if it is absent."""
+        with self._connect() as connection:
             listing = connection.getMetaData().getTables(None, connection.getSchema(), None, None)
             while listing.next():
                 if listing.getString("TABLE_NAME") == table.name:
                     return
-        self._execute(self._create_sql(table.name, table, f"PRIMARY KEY ({_quoted(key)})"))
+        constraints = [f"PRIMARY KEY ({_quoted(primary_key)})"] if primary_key else []
+        self._transact(self._create_sql(table.name, table, *constraints))
 
     def insert_new(self, table: Table, rows: DataFrame, key: str) -> int:
-        """Insert the rows whose key is not stored, all or none of them, and return their number.
-
-        Tasks cannot share a transaction. They send the unseen rows to a staging table in parallel,
-        and one statement then moves them into the table. That statement checks the keys again and
-        takes only the first row of each, as a task that ran twice has staged its rows twice.
-        """
+        """Insert the rows whose integer key is not stored, all or none, and return their number."""
         self.ensure_table(table, key)
         unseen = new_rows(rows, self.read(table, key), key)
+        stored = f"SELECT 1 FROM {_quoted(table.name)} t WHERE t.{_quoted(key)} = s.{_quoted(key)}"
+        with self._staged(table, unseen, key) as insert:
+            return self._transact(f"{insert} WHERE NOT EXISTS ({stored})")
+
+    def replace(self, contents: Sequence[tuple[Table, DataFrame, str]]) -> None:
+        """Give several tables new rows in one transaction. Each comes with its unique key."""
+        statements = []
+        with ExitStack() as staging:
+            for table, rows, key in contents:
+                self.ensure_table(table)
+                insert = staging.enter_context(self._staged(table, rows, key))
+                statements += [f"DELETE FROM {_quoted(table.name)}", insert]
+            self._transact(*statements)
+
+    def read(self, table: Table, key: str | None = None) -> DataFrame:
+        """The table, read in parallel by ranges of its integer ``key`` if one is given."""
+        name = _quoted(table.name)
+        reader = self.spark.read.format("jdbc").options(url=self.url, **self.properties)
+        if key is not None:
+            key = _quoted(key)
+            bounds = f"(SELECT MIN({key}) AS low, MAX({key}) AS high FROM {name}) bounds"
+            low, high = reader.load(dbtable=bounds).first()
+            reader = reader.options(
+                partitionColumn=key,
+                lowerBound=low or 0,
+                upperBound=high or 0,
+                numPartitions=self.connections,
+            )
+        return reader.load(dbtable=name, customSchema=ddl(table.schema), fetchsize=10000)
+
+    @contextmanager
+    def _staged(self, table: Table, rows: DataFrame, key: str) -> Iterator[str]:
+        """Stage the rows, and give the statement that inserts them; there they are called ``s``.
+
+        A task that ran twice has staged its rows twice, so only the first row of a key is taken.
+        """
         name = f"{table.name}_{uuid4().hex[:12]}"
-        staging, target, key = _quoted(name), _quoted(table.name), _quoted(key)
-        columns = ", ".join(map(_quoted, table.schema))
-        self._execute(self._create_sql(name, table, "staged BIGINT GENERATED ALWAYS AS IDENTITY"))
+        staging, columns = _quoted(name), ", ".join(map(_quoted, table.schema))
+        numbering = "staged BIGINT GENERATED ALWAYS AS IDENTITY PRIMARY KEY"
+        # Unbounded text cannot be grouped in every database.
+        is_text = table.schema[key] == "string"
+        group = f"CAST({_quoted(key)} AS VARCHAR(4000))" if is_text else _quoted(key)
+        self._transact(self._create_sql(name, table, numbering))
         try:
-            writer = drop_extra_columns(unseen, table.schema).write
+            writer = drop_extra_columns(rows, table.schema).write
             writer.option("numPartitions", self.connections).jdbc(
                 self.url, staging, "append", dict(self.properties)
             )
-            self._execute(f"CREATE INDEX {_quoted(name + '_key')} ON {staging} ({key}, staged)")
-            return self._execute(
-                f"INSERT INTO {target} ({columns}) SELECT {columns} FROM {staging} s "
-                f"WHERE NOT EXISTS (SELECT 1 FROM {target} t WHERE t.{key} = s.{key}) "
-                f"AND NOT EXISTS (SELECT 1 FROM {staging} e "
-                f"WHERE e.{key} = s.{key} AND e.staged < s.staged)"
+            yield (
+                f"INSERT INTO {_quoted(table.name)} ({columns}) SELECT {columns} "
+                f"FROM (SELECT MIN(staged) AS staged FROM {staging} GROUP BY {group}) firsts "
+                f"JOIN {staging} s ON s.staged = firsts.staged"
             )
         finally:
-            self._execute(f"DROP TABLE {staging}")
+            self._transact(f"DROP TABLE {staging}")
 
-    def read(self, table: Table, key: str) -> DataFrame:
-        """The table, read in parallel by ranges of its integer ``key``."""
-        name, key = _quoted(table.name), _quoted(key)
-        reader = self.spark.read.format("jdbc").options(url=self.url, **self.properties)
-        bounds = f"(SELECT MIN({key}) AS low, MAX({key}) AS high FROM {name}) bounds"
-        low, high = reader.load(dbtable=bounds).first()
-        return reader.load(
-            dbtable=name,
-            customSchema=ddl(table.schema),
-            partitionColumn=key,
-            lowerBound=low or 0,
-            upperBound=high or 0,
-            numPartitions=self.connections,
-            fetchsize=10000,
-        )
-
-    def _create_sql(self, name: str, table: Table, extra: str) -> str:
+    def _create_sql(self, name: str, table: Table, *extra: str) -> str:
         types = {**_SQL_TYPES, "string": _TEXT_TYPES.get(self.url.split(":")[1], "CLOB")}
         columns = (f"{_quoted(col)} {types.get(kind, kind)}" for col, kind in table.schema.items())
-        return f"CREATE TABLE {_quoted(name)} ({', '.join(columns)}, {extra})"
-
-    def _execute(self, sql: str) -> int:
-        """Run one statement as a transaction of its own, and return the rows it changed."""
-        with self._connection() as connection:
-            return connection.createStatement().executeLargeUpdate(sql)
-
-    @contextmanager
-    def _connection(self) -> Iterator:
+        return f"CREATE TABLE {_quoted(name)} ({', '.join([*columns, *extra])})"
+
+    def _transact(self, *statements: str) -> int:
+        """Run the statements as one transaction, and return the number of rows they changed."""
+        with self._connect() as connection:
+            connection.setAutoCommit(False)
+            try:
+                changed = sum(map(connection.createStatement().executeLargeUpdate, statements))
+            except BaseException:
+                connection.rollback()
+                raise
+            connection.commit()
+            return changed
+
+    def _connect(self) -> closing:
         java = self.spark._jvm.java
         properties = java.util.Properties()
         for name, value in self.properties.items():
             properties.setProperty(name, value)
-        connection = java.sql.DriverManager.getConnection(self.url, properties)
-        try:
-            yield connection
-        finally:
-            connection.close()
+        return closing(java.sql.DriverManager.getConnection(self.url, properties))
 
 
 def _quoted(name: str) -> str:

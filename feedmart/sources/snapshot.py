@@ -32,30 +32,37 @@ class Snapshot:
 
     @property
     def responses(self) -> DataFrame:
+        """Every response of the feed, as landed."""
         return spread(self._read("feed_landing", schemas.RESPONSE))
 
     @property
     def polls(self) -> DataFrame:
+        """The hourly polls for the newest comic."""
         return spread(self._read("head_polls", schemas.POLL))
 
     @property
     def requests(self) -> DataFrame:
+        """The id ranges that operators asked to load."""
         return self._read("backfill_requests", schemas.BACKFILL_REQUEST)
 
     @property
     def raw(self) -> DataFrame:
+        """The raw table."""
         return self._read("raw_comics", schemas.RAW.schema)
 
     @property
     def comics(self) -> DataFrame:
+        """The published comic dimension."""
         return self._read("mart_comics", schemas.DIM_COMICS.schema)
 
     @property
     def dates(self) -> DataFrame:
+        """The published date dimension."""
         return self._read("mart_dates", schemas.DIM_DATE.schema)
 
     @property
     def facts(self) -> DataFrame:
+        """The published fact table."""
         return self._read("mart_facts", schemas.FACT.schema)
 
     def restored_warehouse(self) -> Warehouse:

@@ -45,4 +45,5 @@ def refresh_marts(responses: DataFrame, loader: Loader, runner: Runner) -> Strea
 
 
 def _batch(landed: DataFrame) -> Batch:
-    return Batch.of(records.first_valid_copies(records.feed_records(landed)))
+    decoded = records.feed_records(landed, records.STORED_FIELDS)
+    return Batch.of(records.first_valid_copies(decoded))

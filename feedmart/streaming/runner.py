@@ -23,6 +23,7 @@ class Runner:
     every: str | None = None
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
+        """Start a stream whose sink is already chosen."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 

@@ -7,6 +7,7 @@ comics AS (
 )
 SELECT strftime(published_date, '%Y%m%d') AS date_key, published_date,
     dayname(published_date) AS day_name, count(*) AS comics, count(published_date) AS facts,
-    coalesce(sum(5 * title_letter_count) FILTER (published_date IS NOT NULL), 0)::BIGINT AS total_cost
+    coalesce(sum(5 * title_letter_count) FILTER (published_date IS NOT NULL), 0)::BIGINT
+        AS total_cost
 FROM comics
 GROUP BY published_date

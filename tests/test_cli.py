@@ -14,8 +14,9 @@ def test_from_fetch_to_report(spark, feed_folder, warehouse, jdbc_url, tmp_path,
     feed = ("--newest-url", f"{feed_folder}/newest.json")
     feed += ("--comic-url", f"{feed_folder}/{{num}}.json")
     refresh = ("refresh", *stored, *landed, "--now")
-    assert run("fetch", *stored, *landed, *feed) == (0, "landed 5 responses")
+    assert run("fetch", *stored, *landed, *feed, "--last", "2") == (0, "landed 3 responses")
     assert run("backfill", *stored, *landed, "--last", "2") == (0, "inserted 2, rejected 0")
+    assert run("fetch", *stored, *landed, *feed) == (0, "landed 3 responses")
     assert run(*refresh, "2024-12-30") == (75, "gate_closed: inserted 0")
     assert run(*refresh, "2025-01-01") == (0, "success: inserted 2")
     assert run("check", *stored, "--now", "2024-12-31")[0] == 1

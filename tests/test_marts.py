@@ -10,6 +10,7 @@ from feedmart.functions.measures import reviews_measure, views_measure
 from feedmart.plans.marts import models, publishing
 from feedmart.plans.marts.queries import dim_date
 from feedmart.schemas import DIM_COMICS, DIM_DATE, FACT, RAW
+from feedmart.sources.jdbc import Database
 from tests.building import frame, raw_rows
 from tests.comparing import rows_of
 
@@ -79,6 +80,15 @@ def test_extending_gives_the_tables_of_a_rebuild(spark, warehouse):
     assert extended == contents(warehouse)
 
 
+def test_exported_marts_replace_those_of_the_database(spark, warehouse, jdbc_url):
+    database = Database(spark, jdbc_url)
+    database.replace([(FACT, frame(spark, FACT.schema, [{"fact_id": "left over"}]), "fact_id")])
+    warehouse.append(RAW, worked_rows(spark))
+    publishing.rebuild(warehouse)
+    publishing.export(warehouse, database)
+    assert [rows_of(database.read(mart)) for mart in publishing.MARTS] == contents(warehouse)
+
+
 def test_dates_are_delivered_in_order_with_null_last(spark, data_dir):
     rows = dim_date(spark, str(data_dir / "sf0.01")).collect()
     *days, last = (row.published_date for row in rows)

@@ -159,7 +159,8 @@ def test_requests_are_sent_once_and_only_a_few_at_a_time(spark, tmp_path):
         Path(tmp_path, uuid4().hex).write_text(f"{started} {time.time()}")
         return 200, f"{url} within {timeout}"
 
-    fetched = Feed("", "comic {num}", parallelism=3, transport=transport).fetch_range(spark, 11, 40)
+    feed = Feed("", "comic {num}", parallelism=3, transport=transport)
+    fetched = feed.fetch_ids(spark.range(11, 41).toDF("num"))
     assert fetched.count() == 30
     assert rows_of(fetched, "arrival_seq", "payload") == [
         (num - 10, f"comic {num} within 10") for num in range(11, 41)
