@@ -15,7 +15,7 @@ from feedmart.plans.ingest.loader import Loader, load_database
 from feedmart.plans.marts import publishing
 from feedmart.plans.quality.suite import check_warehouse
 from feedmart.plans.refresh import job
-from feedmart.schemas import POLL, QUALITY_REPORT, RAW, RESPONSE, Schema
+from feedmart.schemas import DIM_COMICS, FACT, POLL, QUALITY_REPORT, RAW, RESPONSE, Schema
 from feedmart.session import start_session
 from feedmart.sources.http import Feed
 from feedmart.sources.jdbc import Database
@@ -58,8 +58,8 @@ def fetch(spark: SparkSession, options: Namespace) -> None:
 
 def refresh(spark: SparkSession, options: Namespace) -> int:
     """Run the scheduled job. Exits with 1 if a check fails, and 75 if today's comic is not out."""
-    responses = _responses(spark, options)
-    run = job.refresh(_warehouse(spark, options), responses, options.now, options.strict)
+    warehouse, responses = _warehouse(spark, options), _responses(spark, options)
+    run = job.refresh(warehouse, responses, options.now, options.strict, options.keep_marts)
     print(f"{run.status}: inserted {run.inserted}")
     return EXIT_STATUS[run.status]
 
@@ -94,6 +94,13 @@ def check(spark: SparkSession, options: Namespace) -> int:
     return EXIT_STATUS["checks_failed" if failed else "success"]
 
 
+def compact(spark: SparkSession, options: Namespace) -> None:
+    """Rewrite the tables that grow by many small loads, in order of id."""
+    warehouse = _warehouse(spark, options)
+    for table, key in ((RAW, "num"), (DIM_COMICS, "comic_id"), (FACT, "comic_id")):
+        warehouse.compact(table, key)
+
+
 def stream(spark: SparkSession, options: Namespace) -> None:
     """Follow the landing folder with a streaming job."""
     rows = _landing(spark, options, POLL if options.job == "polls" else RESPONSE).stream()
@@ -130,6 +137,8 @@ def build_parser() -> ArgumentParser:
     timed.add_argument("--now", type=datetime.fromisoformat, help="UTC time to use as the clock")
     loading = ArgumentParser(add_help=False, parents=[landed, timed])
     loading.add_argument("--strict", action="store_true", help="fail on any invalid record")
+    batch = ArgumentParser(add_help=False, parents=[loading])
+    batch.add_argument("--since", type=datetime.fromisoformat, help="skip older files (UTC)")
 
     parser = ArgumentParser(prog="feedmart", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -148,13 +157,15 @@ def build_parser() -> ArgumentParser:
     own.add_argument("--holes", action="store_true", help="also refetch ids below the stored mark")
     own.add_argument("--first", type=int, help="fetch from this id on, whatever is stored")
     own.add_argument("--last", type=int, help="fetch up to this id, whatever is stored")
-    command(refresh, stored, loading)
-    own = command(backfill, stored, loading)
+    own = command(refresh, stored, batch)
+    own.add_argument("--keep-marts", action="store_true", help="add to the marts, do not rebuild")
+    own = command(backfill, stored, batch)
     own.add_argument("--first", type=int, default=1, help="first id; 1 by default")
     own.add_argument("--last", type=int, help="last id; the newest by default")
-    command(export, loading).add_argument("--jdbc-url", required=True)
+    command(export, batch).add_argument("--jdbc-url", required=True)
     command(rebuild, stored).add_argument("--jdbc-url")
     command(check, stored, timed)
+    command(compact, stored)
     own = command(stream, stored, loading)
     own.add_argument("job", choices=[*LOADING_STREAMS, *FOLDER_STREAMS, *WATCHING_STREAMS])
     own.add_argument("--checkpoint", required=True, help="folder for the stream's progress")
@@ -183,7 +194,7 @@ def _landing(spark: SparkSession, options: Namespace, schema: Schema = RESPONSE)
 
 
 def _responses(spark: SparkSession, options: Namespace) -> DataFrame:
-    return spread(_landing(spark, options).read())
+    return spread(_landing(spark, options).read(options.since))
 
 
 def _loader(spark: SparkSession, options: Namespace) -> Loader:

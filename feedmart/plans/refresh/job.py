@@ -36,13 +36,19 @@ class Run:
 
 
 def refresh(
-    warehouse: Warehouse, responses: DataFrame, now: datetime | None = None, strict: bool = False
+    warehouse: Warehouse,
+    responses: DataFrame,
+    now: datetime | None = None,
+    strict: bool = False,
+    keep_marts: bool = False,
 ) -> Run:
     """Bootstrap if empty, confirm that today's comic is out, load, rebuild the marts, check them.
 
     Until the feed's newest comic is dated today the gate is closed, and the run ends after the
     bootstrap. Checks run on what is already published and roll nothing back. Every step is safe
     to repeat, so a run that stopped is simply started again. Finished runs go to the run log.
+
+    With ``keep_marts``, the marts get only the rows they lack instead of being written anew.
     """
     now = now or utc_now()
     today = now.date()
@@ -55,7 +61,8 @@ def refresh(
     if gate_open or loader.needs_backfill():
         inserted = loader.store(batch).inserted
     if gate_open:
-        publishing.rebuild(warehouse)
+        publish = publishing.catch_up if keep_marts else publishing.rebuild
+        publish(warehouse)
         failed_checks = check_warehouse(warehouse, today)
 
     run = Run(today, gate_open, inserted, failed_checks)

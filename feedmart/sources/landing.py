@@ -1,6 +1,7 @@
 """Landing folders, where responses and polls are kept exactly as they came."""
 
 from dataclasses import dataclass, field
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,10 +27,13 @@ class Landing:
         writer = appending(drop_extra_columns(rows, self.schema)).format(self.file_format)
         writer.options(**_WRITE_OPTIONS.get(self.file_format, {})).save(self.folder)
 
-    def read(self) -> DataFrame:
-        """Everything that has landed so far."""
+    def read(self, since: datetime | None = None) -> DataFrame:
+        """Everything that has landed so far, or only the files written after ``since``, in UTC."""
         Folder(self.spark, self.folder).create()
-        return self.spark.read.format(self.file_format).schema(ddl(self.schema)).load(self.folder)
+        reader = self.spark.read.format(self.file_format).schema(ddl(self.schema))
+        if since is not None:
+            reader = reader.options(modifiedAfter=f"{since:%Y-%m-%dT%H:%M:%S}", timeZone="UTC")
+        return reader.load(self.folder)
 
     def stream(self, max_files: int | None = None) -> DataFrame:
         """The files as a stream, oldest first and at most ``max_files`` of them to a batch."""

@@ -138,6 +138,11 @@ class Warehouse:
         if len(written) > 2:
             written.pop(0).remove()
 
+    def compact(self, table: Table, key: str) -> None:
+        """Rewrite the table in order of ``key``: fewer files, of which a key range touches few."""
+        if self.exists(table):
+            self.replace(table, self.read(table).orderBy(key))
+
     def publish_view(self, name: str, columns: Sequence[str], source: Table) -> None:
         """Define a view that selects the SQL expressions ``columns`` from ``source``."""
         self.ensure_table(source)

@@ -1,7 +1,7 @@
 """The command line, from a feed of files to a checked warehouse."""
 
 from feedmart.cli import main
-from feedmart.schemas import FACT
+from feedmart.schemas import FACT, RAW
 from feedmart.streaming.unresolved import UNRESOLVED
 from tests.comparing import rows_of
 
@@ -18,7 +18,12 @@ def test_from_fetch_to_report(spark, feed_folder, warehouse, jdbc_url, tmp_path,
     assert run("backfill", *stored, *landed, "--last", "2") == (0, "inserted 2, rejected 0")
     assert run("fetch", *stored, *landed, *feed) == (0, "landed 3 responses")
     assert run(*refresh, "2024-12-30") == (75, "gate_closed: inserted 0")
-    assert run(*refresh, "2025-01-01") == (0, "success: inserted 2")
+    assert run(*refresh, "2025-01-01", "--since", "2999-01-01") == (75, "gate_closed: inserted 0")
+    assert run("rebuild", *stored)[0] == 0
+    assert run(*refresh, "2025-01-01", "--keep-marts") == (0, "success: inserted 2")
+    assert run("compact", *stored)[0] == 0
+    assert len(warehouse.read(RAW).inputFiles()) == 1
+    assert warehouse.read_view("staging").count() == 4
     assert run("check", *stored, "--now", "2024-12-31")[0] == 1
     assert run("export", *landed, "--jdbc-url", jdbc_url) == (0, "inserted 4, rejected 0")
     assert rows_of(warehouse.read(FACT), "comic_id") == [(1,), (2,), (3,), (5,)]

@@ -3,7 +3,7 @@
 import io
 import time
 import urllib.error
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 from uuid import uuid4
@@ -88,6 +88,8 @@ def test_landing_gives_back_exactly_what_came(spark, tmp_path, file_format):
     assert landing.read().isEmpty()
     landing.append(frame(spark, RESPONSE, rows))
     assert rows_of(landing.read()) == rows
+    assert rows_of(landing.read(since=utc_now() - timedelta(hours=1))) == rows
+    assert landing.read(since=utc_now() + timedelta(hours=1)).isEmpty()
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
