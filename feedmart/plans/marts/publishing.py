@@ -21,6 +21,13 @@ def publish_staging(warehouse: Warehouse) -> DataFrame:
     return warehouse.read_view(STAGING_VIEW)
 
 
+def register(warehouse: Warehouse) -> None:
+    """Make what earlier runs published known to a catalog that lasts only for its session."""
+    publish_staging(warehouse)
+    for mart in filter(warehouse.exists, MARTS):
+        warehouse.ensure_table(mart)
+
+
 def rebuild(warehouse: Warehouse) -> None:
     """Replace both dimensions from the raw table, then the fact table from the dimensions.
 

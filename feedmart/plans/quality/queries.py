@@ -5,13 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from feedmart.operators.checks import Models
 from feedmart.plans.marts.models import staging
 from feedmart.plans.quality import audits, suite
+from feedmart.sources.scratch import checkpointed
 from feedmart.sources.snapshot import Snapshot
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The outcome of each of the 36 checks."""
+    """The outcome of each of the 36 checks; the overall verdict goes to the log."""
     snapshot = Snapshot(spark, folder)
-    return suite.quality_report(_models(snapshot), snapshot.today)
+    report = checkpointed(suite.quality_report(_models(snapshot), snapshot.today))
+    suite.verdict(report)
+    return report
 
 
 def check_unique_keys(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The 36 checks that every refresh must pass, their report, and the rows behind the counts."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -25,6 +26,8 @@ from feedmart.plans.marts.publishing import published_models
 from feedmart.schemas import DIM_DATE, FACT, MODEL_KEYS, QUALITY_REPORT
 from feedmart.sources.warehouse import Warehouse
 
+LOG = logging.getLogger(__name__)
+
 # The columns in which each model must hold no null.
 REQUIRED = {
     "staging": ("comic_id", "title"),
@@ -71,15 +74,20 @@ def quality_report(models: Models, today: date) -> DataFrame:
     return run_checks(all_checks(today), models)
 
 
-def failed_checks(report: DataFrame) -> int:
-    """The overall verdict: how many checks failed. Anything but 0 is a failure."""
-    return report.where(~F.col("passed")).count()
+def verdict(report: DataFrame) -> int:
+    """Log the overall verdict and return the number of failed checks; any at all is a failure."""
+    failed = report.where(~F.col("passed")).count()
+    if failed:
+        LOG.warning("quality verdict: failed, on %d of the checks", failed)
+    else:
+        LOG.info("quality verdict: passed")
+    return failed
 
 
 def check_warehouse(warehouse: Warehouse, today: date) -> int:
     """Check the published models, store the report, and return the number of failed checks."""
     warehouse.replace(QUALITY_REPORT, quality_report(published_models(warehouse), today))
-    return failed_checks(warehouse.read(QUALITY_REPORT))
+    return verdict(warehouse.read(QUALITY_REPORT))
 
 
 def repeated_keys(models: Models) -> DataFrame:

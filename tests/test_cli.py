@@ -14,6 +14,7 @@ def test_from_fetch_to_report(spark, feed_folder, warehouse, jdbc_url, tmp_path,
     feed = ("--newest-url", f"{feed_folder}/newest.json")
     feed += ("--comic-url", f"{feed_folder}/{{num}}.json")
     refresh = ("refresh", *stored, *landed, "--now")
+    assert run("poll", "--landing", str(tmp_path / "polls"), *feed[:2], "--run-id", "1")[0] == 75
     assert run("fetch", *stored, *landed, *feed, "--last", "2") == (0, "landed 3 responses")
     assert run("backfill", *stored, *landed, "--last", "2") == (0, "inserted 2, rejected 0")
     assert run("fetch", *stored, *landed, *feed) == (0, "landed 3 responses")

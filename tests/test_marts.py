@@ -11,6 +11,7 @@ from feedmart.plans.marts import models, publishing
 from feedmart.plans.marts.queries import dim_date
 from feedmart.schemas import DIM_COMICS, DIM_DATE, FACT, RAW
 from feedmart.sources.jdbc import Database
+from feedmart.sources.warehouse import Warehouse
 from tests.building import frame, raw_rows
 from tests.comparing import rows_of
 
@@ -65,6 +66,14 @@ def test_staging_is_a_view_that_follows_the_raw_table(spark, warehouse):
     assert rows_of(spark.table(name)) == rows_of(models.staging(worked_rows(spark)))
 
 
+def test_published_models_can_be_queried_from_a_fresh_catalog(spark, warehouse):
+    warehouse.append(RAW, worked_rows(spark))
+    publishing.rebuild(warehouse)
+    publishing.register(Warehouse(spark, warehouse.location, database="fresh"))
+    joined = "SELECT sum(cost_euros) FROM fresh.fact JOIN fresh.staging USING (comic_id)"
+    assert rows_of(spark.sql(joined)) == [(75,)]
+
+
 def test_extending_gives_the_tables_of_a_rebuild(spark, warehouse):
     warehouse.append(RAW, worked_rows(spark))
     publishing.catch_up(warehouse)

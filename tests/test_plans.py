@@ -7,7 +7,8 @@ import pytest
 from feedmart.catalog import QUERIES
 from feedmart.plans.ingest import records
 from feedmart.plans.marts import models
-from feedmart.schemas import RAW
+from feedmart.plans.quality.suite import quality_report
+from feedmart.schemas import MODEL_KEYS, RAW
 from feedmart.sources.snapshot import Snapshot
 from tests.building import raw_rows
 
@@ -60,9 +61,10 @@ def test_facts_are_built_without_shuffling_comics_or_reading_their_texts(plan_of
     assert "transcript" not in plan_of(facts, "formatted")
 
 
-def test_the_quality_report_shares_scans_and_pairs_nothing(plan_of):
-    plan = plan_of("quality_report", "formatted")
-    assert plan.count("ReadSchema") < 20 and "transcript" not in plan
+def test_the_quality_report_shares_scans_and_pairs_nothing(plan_of, snapshot):
+    tables = (models.staging(snapshot.raw), snapshot.comics, snapshot.dates, snapshot.facts)
+    plan = plan_of(quality_report(dict(zip(MODEL_KEYS, tables)), snapshot.today), "formatted")
+    assert 4 <= plan.count("ReadSchema") < 20 and "transcript" not in plan
     assert "Cartesian" not in plan and "NestedLoop" not in plan and "Join type: Inner" not in plan
 
 

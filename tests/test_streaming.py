@@ -69,6 +69,20 @@ def test_marts_heal_after_a_stop(spark, deliver, warehouse, stop_after_writing,
     ]
 
 
+def test_a_running_stream_has_the_marts_current_after_each_batch(spark, warehouse, tmp_path):
+    landing = Landing(spark, str(tmp_path / "landing"))
+    runner = Runner(str(tmp_path / "progress"), every="1 second")
+    stream = loads.refresh_marts(landing.stream(max_files=1), Loader(warehouse, NOW), runner)
+    try:
+        for seq, (landed, stored) in enumerate([([2**50, 1], [1, 2**50]), ([1, 7], [1, 7, 2**50])]):
+            landing.append(responses(spark, *map(comic, landed), first_seq=10 * seq).coalesce(1))
+            stream.processAllAvailable()
+            for mart in (DIM_COMICS, FACT):
+                assert rows_of(warehouse.read(mart), "comic_id") == list(zip(stored))
+    finally:
+        stream.stop()
+
+
 def test_health_counts_late_rows_and_no_row_twice(deliver, warehouse, stop_after_writing):
     timeout = (1, 7, EARLIER, None, None)
     deliver(monitors.watch_health, warehouse, [timeout, (2, 7, NOW, 200, comic(7))])
