@@ -28,9 +28,10 @@ def requested_ids(requests: DataFrame, newest: int | None) -> DataFrame:
 
 
 def fetch_from_archive(requests: DataFrame, archive: DataFrame, folder: str) -> DataFrame:
-    """Answer each requested id with the first archived response to it, and land that in ``folder``.
+    """Answer each requested id with the first archived response to it.
 
-    An id that failed has an ``error`` in place of its ``payload``.
+    The answers are landed in ``folder``, which should be empty, and read back from there. An id
+    that failed has an ``error`` in place of its ``payload``.
     """
     answers = archive.select(
         F.col("requested_num").alias("num"), "arrival_seq", "http_status", "payload"
