@@ -34,15 +34,14 @@ def with_json_object(rows: DataFrame, name: str, text: Column, sql_type: str) ->
     return enveloped.withColumn(name, F.when(intact, F.get(items, 0)))
 
 
-def spread(scan: DataFrame, min_bytes: int = 8 << 20) -> DataFrame:
+def spread(scan: DataFrame) -> DataFrame:
     """Deal the rows of a file scan out to all cores if its files would leave most of them idle.
 
     Decoding costs far more than reading, and a row group or a compressed text file cannot be
     split. A scan with a file for every core, as any large one has, is returned as it is.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    size = scan._jdf.queryExecution().analyzed().stats().sizeInBytes()
-    if size < min_bytes or len(scan.inputFiles()) >= cores:
+    if len(scan.inputFiles()) >= cores:
         return scan
     busy = scan.select(F.spark_partition_id()).distinct().count()
     return scan.repartition(cores) if 2 * busy <= cores else scan

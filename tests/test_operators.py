@@ -50,8 +50,8 @@ def test_only_scans_that_leave_cores_idle_are_spread(spark, tmp_path):
     for files in (1, cores):
         spark.range(1000, numPartitions=files).write.mode("ignore").parquet(f"{tmp_path}/{files}")
     single, many = (spark.read.parquet(f"{tmp_path}/{files}") for files in (1, cores))
-    assert spread(single) is single and spread(many, min_bytes=0) is many
-    assert largest_partition(spread(single, min_bytes=0)) <= 1000 // cores + 1
+    assert spread(many) is many
+    assert largest_partition(spread(single)) <= 1000 // cores + 1
 
 
 def test_one_row_per_key_keeps_its_nulls(spark):
