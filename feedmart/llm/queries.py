@@ -1,13 +1,51 @@
 """Each operator applied to a whole corpus. A query takes a session and the corpus folder."""
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.llm import chat
 from feedmart.llm.corpus import Corpus
 from feedmart.llm.exact_dedup import mark_copies
+from feedmart.llm.language import fit_language, identify_language
 from feedmart.llm.licenses import scan_licenses
 from feedmart.llm.mixing import mix_sources
+from feedmart.llm.near_dedup import near_copy_groups
+from feedmart.llm.packing import pack
+from feedmart.llm.quality import fit_quality, quality_score
+from feedmart.llm.search import quantize, top_k
+from feedmart.llm.tokens import tokenize
+from feedmart.llm.toxicity import fit_toxicity, toxicity_score
+from feedmart.llm.training import in_fold
+
+TOKENIZER_FILE = "word_bpe_49k.json"
+END_OF_DOCUMENT = 1
+SEQUENCE_TOKENS = 4096
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, by a lexicon learned without the held-out fifth of the labels."""
+    corpus, held_out = Corpus(spark, folder), in_fold(0, 5)
+    lexicon = fit_toxicity(corpus.documents, corpus.labels.where(~held_out))
+    return _verdicts(corpus.texts, held_out, toxicity_score(F.col("text"), lexicon))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality, by a field trained without the held-out third of the labels."""
+    corpus, held_out = Corpus(spark, folder), in_fold(1, 3)
+    model = fit_quality(corpus.documents, corpus.labels.where(~held_out))
+    return _verdicts(corpus.texts, held_out, quality_score(F.col("text"), model))
+
+
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, by a network trained without the held-out third of them."""
+    corpus, held_out = Corpus(spark, folder), in_fold(1, 3)
+    model = fit_language(corpus.documents.where(~held_out))
+    return corpus.texts.withColumn("found", identify_language(F.col("text"), model)).select(
+        "doc_id", held_out.alias("held_out"), F.col("found.language").alias("lang_pred"), "found.score"
+    )
 
 
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,11 +62,38 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies, of which the one with the smallest id stays."""
+    return near_copy_groups(Corpus(spark, folder).texts)
+
+
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """One shuffled epoch in which a source's share follows the square root of its size."""
     return mix_sources(Corpus(spark, folder).documents)
 
 
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies among the training sequences."""
+    return packing_layout(Corpus(spark, folder).texts)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the greatest quantised inner product."""
+    vectors = quantize(Corpus(spark, folder).embeddings, scale=256)
+    return top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
+def tokenizer_file() -> Path:
+    """The tokenizer of the training sequences, in the folder that ``TOKENIZER_DIR`` names."""
+    return Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
+def packing_layout(documents: DataFrame) -> DataFrame:
+    """Tokenise and pack the documents, with a checksum in place of each piece's ids."""
+    pieces = tokenize(documents, tokenizer_file(), END_OF_DOCUMENT, SEQUENCE_TOKENS)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
 def chat_digests(conversations: DataFrame) -> DataFrame:
     """Format text conversations, and digest the turns and the trained text read back from that.
 
@@ -60,3 +125,8 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
         F.sha2(joined("trained"), 256).alias("loss_sha256"),
         F.sum("formatted_chars").alias("formatted_chars"),
     )
+
+
+def _verdicts(texts: DataFrame, held_out: Column, score: Column) -> DataFrame:
+    scored = texts.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
