@@ -1,5 +1,8 @@
 """Strict decoding of JSON objects held in a text column."""
 
+from collections.abc import Sequence
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,27 +14,58 @@ _STRICT = {
     "columnNameOfCorruptRecord": "broken",
 }
 
+# No text can hold this, because it did not exist when the text was written.
+_SEAL = uuid4().hex
+
+_MAY_HOLD_A_FRACTION = r"\d(?:\.|[eE][+-]?)\d"
+# From the last match on: all up to the next fraction or power outside a string, and that number.
+_NEXT_FRACTION = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=\s*+[,\]}])"
+)
+_WRAPPED, _WRAPPING = f'$1"<{_SEAL}$2>{_SEAL}"', f'"?<{_SEAL}|>{_SEAL}"?'
+
 
-def with_json_object(rows: DataFrame, name: str, text: Column, sql_type: str) -> DataFrame:
-    """Add ``text`` decoded as a struct or map; null unless it is one non-empty JSON object.
+def with_json_object(
+    rows: DataFrame, name: str, text: Column, keys: Sequence[str] | None = None
+) -> DataFrame:
+    """Add ``text`` decoded; null unless it is one non-empty JSON object.
+
+    The result is a struct of ``keys``, each as text: a string unescaped, and anything else as
+    compact JSON with its numbers spelled as they were sent. Without ``keys`` it is a map that
+    tells which keys the object has, and which of them are null.
 
     On its own ``from_json`` ignores whatever follows the first value and returns the parts it
-    could read of a damaged one. Decoding the text inside an envelope that has to close properly
-    exposes both, at no extra pass.
+    could read of a damaged one. Decoding the text inside an envelope, where it must be followed by
+    a seal that it cannot forge, exposes both at no extra pass. ``from_json`` would also print a
+    fraction as a double, so the few texts that have one get it wrapped as a sealed string.
 
     The result is produced by a generator because Spark copies an ordinary expression into every
     filter that uses it, which would decode each text several times.
     """
-    envelope = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
+    seal_key, wrapped_seal = keys[0] if keys else "seal", f"{_SEAL} wrapped"
+
+    def envelope(content: Column, seal: str) -> Column:
+        return F.concat(F.lit('{"items":['), content, F.lit(f',{{"{seal_key}":"{seal}"}}]}}'))
+
+    sealed, sql_type = envelope(text, _SEAL), "map<string, string>"
+    if keys:
+        wrapped = envelope(F.regexp_replace(text, _NEXT_FRACTION, _WRAPPED), wrapped_seal)
+        sealed = F.when(text.rlike(_MAY_HOLD_A_FRACTION), wrapped).otherwise(sealed)
+        sql_type = f"struct<{', '.join(f'`{key}`: string' for key in keys)}>"
     decoded = F.from_json(
-        F.when(text.startswith('{"') | text.rlike(_OPENS_WITH_A_KEY), envelope),
+        F.when(text.startswith('{"') | text.rlike(_OPENS_WITH_A_KEY), sealed),
         f"items array<{sql_type}>, broken string",
         _STRICT,
     )
     items = F.col(name)["items"]
-    intact = F.col(name)["broken"].isNull() & (F.size(items) == 2) & F.get(items, 1).isNull()
-    enveloped = rows.withColumn(name, F.explode(F.array(decoded)))
-    return enveloped.withColumn(name, F.when(intact, F.get(items, 0)))
+    content = F.get(items, 0)
+    seal = F.when(F.col(name)["broken"].isNull(), F.get(items, 1)[seal_key])
+    opened = F.when(seal == _SEAL, content)
+    if keys:
+        values = (F.regexp_replace(content[key], _WRAPPING, "").alias(key) for key in keys)
+        opened = opened.when(seal == wrapped_seal, F.struct(*values))
+    return rows.withColumn(name, F.explode(F.array(decoded))).withColumn(name, opened)
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -32,10 +32,10 @@ RAW_NAMES = {"alt": "alt_text", "img": "img_url"}
 MAX_TITLE_LENGTH = 255
 
 
-def parse_feed(responses: DataFrame, body_type: str) -> DataFrame:
-    """Add ``body``: the payload decoded as ``body_type``, null if the response failed."""
+def parse_feed(responses: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
+    """Add ``body``: the payload's ``fields``, or a map of all its keys; null for a failure."""
     payload = F.when(F.col("http_status") < 400, F.col("payload"))
-    return with_json_object(responses, "body", payload, body_type)
+    return with_json_object(responses, "body", payload, fields)
 
 
 def drop_failed(parsed: DataFrame) -> DataFrame:
@@ -45,13 +45,13 @@ def drop_failed(parsed: DataFrame) -> DataFrame:
 
 def with_outcome(responses: DataFrame) -> DataFrame:
     """Add ``succeeded``, which is never null."""
-    parsed = parse_feed(responses, _as_text(["num"]))
+    parsed = parse_feed(responses, ["num"])
     return parsed.select(*responses.columns, F.col("body").isNotNull().alias("succeeded"))
 
 
 def feed_records(responses: DataFrame, fields: Sequence[str] = tuple(COMIC)) -> DataFrame:
     """Every record, with ``fields`` of its payload added: ``num`` as a number, the rest as text."""
-    parsed = drop_failed(parse_feed(responses, _as_text(fields)))
+    parsed = drop_failed(parse_feed(responses, fields))
     return cleaning.cast_integers(parsed.select(*responses.columns, "body.*"), {"num": "bigint"})
 
 
@@ -165,11 +165,15 @@ def published_on(day: Column) -> Column:
     return F.coalesce(same, F.lit(False))
 
 
+def newest_of(value: Column) -> Column:
+    """An aggregate of records: ``value`` of the first copy of the greatest id, if any has an id."""
+    # The complement reverses the order of arrivals and, unlike a minus, cannot overflow.
+    return F.max_by(value, F.when(has_id(), F.struct("num", F.bitwise_not("arrival_seq"))))
+
+
 def newest(records: DataFrame) -> DataFrame:
     """The first copy of the greatest id; no row if no record has an id."""
-    # The complement reverses the order of arrivals and, unlike a minus, cannot overflow.
-    rank = F.struct("num", F.bitwise_not("arrival_seq"))
-    top = records.where(has_id()).agg(F.max_by(F.struct(*records.columns), rank).alias("record"))
+    top = records.agg(newest_of(F.struct(*records.columns)).alias("record"))
     return top.where(F.isnotnull("record")).select("record.*")
 
 
@@ -182,7 +186,7 @@ def latest_record(responses: DataFrame, today: date) -> DataFrame:
 
 def poll_hits(polls: DataFrame) -> DataFrame:
     """Each poll with ``hit``: whether it saw a comic dated the day of the poll."""
-    parsed = parse_feed(polls, _as_text(DATE_FIELDS)).select(*polls.columns, "body.*")
+    parsed = parse_feed(polls, DATE_FIELDS).select(*polls.columns, "body.*")
     hit = published_on(F.to_date("polled_at"))
     return cast_date_parts(parsed).select("poll_id", "run_id", "polled_at", hit.alias("hit"))
 
@@ -190,8 +194,3 @@ def poll_hits(polls: DataFrame) -> DataFrame:
 def _first_unless(judged: DataFrame, stands_alone: Column) -> DataFrame:
     keyed = judged.withColumn("_alone", F.when(stands_alone, F.col("arrival_seq")))
     return dedup_first(keyed, ["num", "_alone"], "arrival_seq").drop("_alone")
-
-
-def _as_text(fields: Sequence[str]) -> str:
-    """A struct of text fields, into which numbers and nested values decode as compact JSON."""
-    return f"struct<{', '.join(f'`{name}`: string' for name in fields)}>"

@@ -22,7 +22,7 @@ def schema_drift(responses: DataFrame) -> DataFrame:
     Records are counted by their set of keys first. There are few such sets, so listing the keys
     of each costs next to nothing.
     """
-    parsed = records.drop_failed(records.parse_feed(responses, "map<string, string>"))
+    parsed = records.drop_failed(records.parse_feed(responses))
     entries = F.map_entries("body")
     # Of a key that is repeated within an object, the last entry counts.
     nulls = F.filter(

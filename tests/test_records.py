@@ -27,6 +27,13 @@ NOT_RECORDS = [
     '{"num": 1}, {"num": 2}',
     '{"num": 1}, null',
     '{"num": 1}]}',
+    '{"num":6},null]} junk',
+    '{"num":7},null],"x":[1',
+    '{"num":8},{"num":"seal"}]}',
+    '{"num": 1, 1.5: 2}',
+    '{"num": 01.5}',
+    '{"num": 1.5.5}',
+    '{"num": 1.5, "title": 1.}',
     '{"num": 1,}',
     '{"num": 01}',
     '{"num": NaN}',
@@ -50,11 +57,11 @@ def test_outcome_agrees_with_a_json_parser_on_mutated_payloads(spark):
         return isinstance(value, dict) and bool(value)
 
     chance = random.Random(5)
-    whole = '{"num": 12, "a": [1, {"b": "\\n"}], "title": "x"}'
+    whole = '{"num": 12, "a": [1, -0.5e3, {"b": "\\n"}], "c": 1.25, "title": "x"}'
     payloads = []
     for _ in range(3000):
         start = chance.randrange(len(whole) + 1)
-        patch = "".join(chance.choices('{}[]",:\\ 0n', k=chance.randrange(3)))
+        patch = "".join(chance.choices('{}[]",:\\ 0n.e-', k=chance.randrange(3)))
         payloads.append(whole[:start] + patch + whole[start + chance.choice([0, 1, 2, 99]) :])
     outcomes = records.with_outcome(responses(spark, *payloads)).collect()
     assert [row.payload for row in outcomes if row.succeeded != is_object(row.payload)] == []
@@ -78,6 +85,16 @@ def test_fields_are_top_level_case_sensitive_and_the_last_one_counts(spark):
     ]
 
 
+def test_numbers_keep_their_own_spelling(spark):
+    numbers = ["12345678.9", "1.10", "1e400", "-0.0", "2E-3", "9" * 30, '[1.10,{"a":1e2},"3.50"]']
+    quoted = '"alt": "a \\" 1.50, \\\\", "link": "' + "\\n" * 30_000 + '"'
+    payloads = (f'{{"num": 7, "x": 0.5, {quoted}, "title": {number}\n}}' for number in numbers)
+    decoded = records.feed_records(responses(spark, *payloads))
+    assert rows_of(decoded, "arrival_seq", "num", "alt", "title") == [
+        (seq, 7, 'a " 1.50, \\', number) for seq, number in enumerate(numbers, 1)
+    ]
+
+
 def test_drift_counts_a_repeated_key_once_by_its_last_value(spark):
     landed = responses(spark, '{"a": null, "a": 1, "b": 1, "b": null}', '{"a": null}')
     unexpected = schema_drift(landed).where("NOT is_expected")
