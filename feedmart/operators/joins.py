@@ -1,19 +1,24 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HOT_KEY_SHARE = 0.002
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", table_bytes: int | None = None
+) -> DataFrame:
     """Join ``rows``, skewed in any way, to a ``table`` that has few rows per key.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A table that is measured to be
-    small is broadcast. A larger one is joined by shuffle, with the frequent keys of ``rows``
-    salted. Both inputs may be read twice: checkpoint costly ones.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A table that is small, by
+    ``table_bytes`` or else by measuring it, is broadcast. A larger one is joined by shuffle, with
+    the frequent keys of ``rows`` salted. Both inputs may be read twice: checkpoint costly ones.
     """
-    if is_small(table):
+    size = _measure(table) if table_bytes is None else table_bytes
+    if size <= _broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(table), key, how)
     return _salted_join(rows, table, key, how)
 
@@ -24,11 +29,7 @@ def is_small(table: DataFrame) -> bool:
     The size is measured, at eight bytes a field plus its text. Spark only estimates it, and has
     begun to shuffle the large side of a join by the time it knows better.
     """
-    texts = [name for name, kind in table.dtypes if kind in ("string", "binary")]
-    fixed = F.lit(8 * (len(table.columns) + 1)).cast("bigint")
-    row_bytes = sum((F.zeroifnull(F.octet_length(name)) for name in texts), fixed)
-    size = table.agg(F.sum(row_bytes)).first()[0] or 0
-    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return _measure(table) <= _broadcast_limit(table.sparkSession)
 
 
 def frequent_keys(rows: DataFrame, key: str, share: float) -> list:
@@ -36,6 +37,20 @@ def frequent_keys(rows: DataFrame, key: str, share: float) -> list:
     return rows.where(F.col(key).isNotNull()).freqItems([key], share).first()[0]
 
 
+def _measure(table: DataFrame) -> int:
+    texts = [name for name, kind in table.dtypes if kind in ("string", "binary")]
+    fixed = F.lit(8 * (len(table.columns) + 1)).cast("bigint")
+    row_bytes = sum((F.zeroifnull(F.octet_length(name)) for name in texts), fixed)
+    return table.agg(F.sum(row_bytes)).first()[0] or 0
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if nothing may be broadcast."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+
+
 def _salted_join(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
     """Spread the rows of each hot key over all partitions, and copy its table rows to each.
 

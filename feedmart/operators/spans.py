@@ -29,6 +29,13 @@ def tighten(rows: DataFrame, key: str, span: Span, count: int) -> list[Span]:
     return sorted(row.span for row in cells.collect())
 
 
+def spans_of(rows: DataFrame, key: str) -> list[Span]:
+    """A few spans that hold all keys of the rows, which are read twice; none without a key."""
+    span, count = rows.agg(span_of(key), F.count(key)).first()
+    return tighten(rows, key, span, count) if count else []
+
+
 def in_spans(key: str, spans: Sequence[Span]) -> Column:
     """Whether the key lies in one of the spans, in a form that reaches the file statistics."""
-    return F.expr(" OR ".join(f"`{key}` >= {low} AND `{key}` <= {high}" for low, high in spans))
+    bounds = (f"`{key}` >= {low} AND `{key}` <= {high}" for low, high in spans)
+    return F.expr(" OR ".join(bounds) or "false")

@@ -123,7 +123,7 @@ def waiting_runs(polls: DataFrame, patience: timedelta = PATIENCE) -> DataFrame:
         F.when(first_hit <= F.min("polled_at") + F.lit(patience), first_hit).alias("detected_at"),
     )
     return (
-        lookup(seen, runs, "run_id")
+        lookup(seen, checkpointed(runs), "run_id")
         .where(F.col("polled_at") <= F.coalesce(detected, started + F.lit(patience)))
         .groupBy("run_id", started, detected)
         .agg(F.count("*").alias("polls"))

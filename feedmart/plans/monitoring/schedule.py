@@ -96,7 +96,7 @@ def catch_up(responses: DataFrame) -> DataFrame:
     above = F.col("num") > F.col("mark_before")
     busy = F.col("run_date") == F.col("due")
     return (
-        lookup(due, marks, "due")
+        lookup(due, checkpointed(marks), "due")
         .groupBy(*marks.columns)
         .agg(F.count_if(above).alias("loaded"), F.count_if(~above).alias("skipped"))
         .withColumn("run_date", F.explode(F.sequence("due", "idle_until")))
