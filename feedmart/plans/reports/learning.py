@@ -1,5 +1,6 @@
 """Models learned from the facts: the views to expect, and segments of similar comics."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -14,6 +15,8 @@ from feedmart.operators.reshaping import row_of
 from feedmart.plans.reports import star
 from feedmart.sources.scratch import checkpointed
 
+LOG = logging.getLogger(__name__)
+
 Point = Sequence[float]
 
 # Segments have settled once at most this share of comics would still change sides.
@@ -103,6 +106,8 @@ def _fit_centres(
         if fits[-1].summary.trainingCost <= POOR_FIT * size * len(axes):
             break
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
+    if (unexplained := best.summary.trainingCost / (size * len(axes))) > POOR_FIT:
+        LOG.warning("poor segments: %.0f%% of the variance lies within them", 100 * unexplained)
     return [centre.tolist() for centre in best.clusterCenters()]
 
 
@@ -137,7 +142,7 @@ def _settle(
             if comics.agg(F.avg(moves.cast("int"))).first()[0] <= UNSETTLED_SHARE:
                 return centres
         centres = means
-    return centres
+    raise RuntimeError(f"the segments did not settle in {MAX_STEPS} steps")
 
 
 def _nearest(axes: Sequence[Column], centres: Sequence[Point]) -> Column:

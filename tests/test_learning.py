@@ -98,3 +98,15 @@ def test_segments_of_few_distinct_points(spark, points):
         for number, (cost, views) in enumerate(points)
     ]
     assert_good_segments(rows_of(learning.segments(frame(spark, FACT.schema, rows))))
+
+
+def test_segments_that_are_poor_or_do_not_settle_say_so(spark, monkeypatch, caplog):
+    rows = [
+        {"comic_id": n, "cost_euros": n, "views": n * n % 97, "reviews": Decimal("3.3")}
+        for n in range(40)
+    ]
+    for name, value in {"POOR_FIT": 0, "FIT_ATTEMPTS": 1, "UNSETTLED_SHARE": -1, "MAX_STEPS": 1}.items():
+        monkeypatch.setattr(learning, name, value)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        learning.segments(frame(spark, FACT.schema, rows))
+    assert "poor segments" in caplog.text
