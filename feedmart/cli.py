@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from feedmart.catalog import QUERIES
 from feedmart.functions.dates import utc_now
 from feedmart.operators.decoding import spread
-from feedmart.plans.ingest import fetching
-from feedmart.plans.ingest.loader import Loader, load_database
+from feedmart.plans.ingest import fetching, mending
+from feedmart.plans.ingest.database import DatabaseLoader
+from feedmart.plans.ingest.loader import Loader
 from feedmart.plans.marts import publishing
+from feedmart.plans.marts.dictionary import data_dictionary
 from feedmart.plans.quality.suite import check_warehouse
 from feedmart.plans.refresh import job
 from feedmart.schemas import DIM_COMICS, FACT, POLL, QUALITY_REPORT, RAW, RESPONSE, Schema
@@ -22,14 +24,15 @@ from feedmart.sources.jdbc import Database
 from feedmart.sources.landing import Landing
 from feedmart.sources.warehouse import Warehouse
 from feedmart.streaming import alerts, loads, monitors, unresolved
-from feedmart.streaming.runner import Runner
+from feedmart.streaming.runner import Runner, await_stream
 
 # 75 is the conventional status for "try again later", which is what a closed gate means.
 EXIT_STATUS = {"success": 0, "checks_failed": 1, "gate_closed": 75}
 
 LOADING_STREAMS = {"load": loads.append_new, "marts": loads.refresh_marts}
-FOLDER_STREAMS = {"cleaned": loads.clean_feed, "alerts": alerts.watch_failures}
+FOLDER_STREAMS = {"cleaned": loads.clean_feed}
 WATCHING_STREAMS = {
+    "alerts": alerts.watch_failures,
     "health": monitors.watch_health,
     "quality": monitors.watch_quality,
     "polls": monitors.watch_polls,
@@ -53,7 +56,7 @@ def fetch(spark: SparkSession, options: Namespace) -> None:
         landed = fetching.download_missing(feed, raw, landing, options.holes)
     else:
         landed = fetching.download_range(feed, options.first or 1, options.last, landing)
-    print(f"landed {landed.count()} responses")
+    print(f"landed {landed} responses")
 
 
 def refresh(spark: SparkSession, options: Namespace) -> int:
@@ -71,10 +74,23 @@ def backfill(spark: SparkSession, options: Namespace) -> None:
     print(f"inserted {result.inserted}, rejected {result.rejected}")
 
 
+def release(spark: SparkSession, options: Namespace) -> None:
+    """Load the quarantined ids of which a valid copy has landed."""
+    released = mending.release_quarantine(_loader(spark, options), _responses(spark, options))
+    print(f"released {released.count()}")
+
+
+def repair(spark: SparkSession, options: Namespace) -> None:
+    """Mend stored placeholder texts and impossible dates from the landed feed."""
+    responses = spread(_landing(spark, options).read())
+    print(f"repaired {mending.repair_stored(_warehouse(spark, options), responses).count()}")
+
+
 def export(spark: SparkSession, options: Namespace) -> None:
     """Load the landed comics into the raw table of a relational database."""
-    database, responses = Database(spark, options.jdbc_url), _responses(spark, options)
-    result = load_database(database, responses, options.now, options.strict)
+    loader = DatabaseLoader(Database.logged_in(spark, options.jdbc_url), options.now, options.strict)
+    load = loader.incremental_load if options.from_mark else loader.backfill
+    result = load(spread(_landing(spark, options).read(options.since)))
     print(f"inserted {result.inserted}, rejected {result.rejected}")
 
 
@@ -83,7 +99,7 @@ def rebuild(spark: SparkSession, options: Namespace) -> None:
     warehouse = _warehouse(spark, options)
     publishing.rebuild(warehouse)
     if options.jdbc_url:
-        publishing.export(warehouse, Database(spark, options.jdbc_url))
+        publishing.export(warehouse, Database.logged_in(spark, options.jdbc_url))
 
 
 def check(spark: SparkSession, options: Namespace) -> int:
@@ -94,6 +110,14 @@ def check(spark: SparkSession, options: Namespace) -> int:
     return EXIT_STATUS["checks_failed" if failed else "success"]
 
 
+def describe(spark: SparkSession, options: Namespace) -> None:
+    """Show every column of the published models, with its description and its checks."""
+    warehouse = _warehouse(spark, options)
+    publishing.register(warehouse)
+    columns = data_dictionary(warehouse).drop("model_description")
+    columns.orderBy("model", "column_no").show(100, False)
+
+
 def compact(spark: SparkSession, options: Namespace) -> None:
     """Rewrite the tables that grow by many small loads, in order of id."""
     warehouse = _warehouse(spark, options)
@@ -103,15 +127,15 @@ def compact(spark: SparkSession, options: Namespace) -> None:
 
 def stream(spark: SparkSession, options: Namespace) -> None:
     """Follow the landing folder with a streaming job."""
-    rows = _landing(spark, options, POLL if options.job == "polls" else RESPONSE).stream()
-    runner = Runner(options.checkpoint, options.every)
+    landing = _landing(spark, options, POLL if options.job == "polls" else RESPONSE)
+    rows, runner = landing.stream(options.max_files), Runner(options.checkpoint, options.every)
     if options.job in LOADING_STREAMS:
         started = LOADING_STREAMS[options.job](rows, _loader(spark, options), runner)
     elif options.job in FOLDER_STREAMS:
         started = FOLDER_STREAMS[options.job](rows, f"{options.warehouse}/{options.job}", runner)
     else:
         started = WATCHING_STREAMS[options.job](rows, _warehouse(spark, options), runner)
-    started.awaitTermination()
+    await_stream(started)
 
 
 def query(spark: SparkSession, options: Namespace) -> None:
@@ -162,14 +186,20 @@ def build_parser() -> ArgumentParser:
     own = command(backfill, stored, batch)
     own.add_argument("--first", type=int, default=1, help="first id; 1 by default")
     own.add_argument("--last", type=int, help="last id; the newest by default")
-    command(export, batch).add_argument("--jdbc-url", required=True)
+    command(release, stored, batch)
+    command(repair, stored, landed)
+    own = command(export, batch)
+    own.add_argument("--jdbc-url", required=True, help="log in by spark.feedmart.jdbc.* settings")
+    own.add_argument("--from-mark", action="store_true", help="only ids above the greatest stored")
     command(rebuild, stored).add_argument("--jdbc-url")
     command(check, stored, timed)
+    command(describe, stored)
     command(compact, stored)
     own = command(stream, stored, loading)
     own.add_argument("job", choices=[*LOADING_STREAMS, *FOLDER_STREAMS, *WATCHING_STREAMS])
     own.add_argument("--checkpoint", required=True, help="folder for the stream's progress")
     own.add_argument("--every", help="keep running at this interval, such as '1 hour'")
+    own.add_argument("--max-files", type=int, help="work a backlog off in batches of so many files")
     own = command(query)
     own.add_argument("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))
     own.add_argument("--snapshot", required=True, help="folder with one <table>.parquet per table")
@@ -194,7 +224,9 @@ def _landing(spark: SparkSession, options: Namespace, schema: Schema = RESPONSE)
 
 
 def _responses(spark: SparkSession, options: Namespace) -> DataFrame:
-    return spread(_landing(spark, options).read(options.since))
+    """What has landed. Making up for an interrupted append takes all files, however old."""
+    interrupted = _warehouse(spark, options).was_interrupted(RAW)
+    return spread(_landing(spark, options).read(None if interrupted else options.since))
 
 
 def _loader(spark: SparkSession, options: Namespace) -> Loader:

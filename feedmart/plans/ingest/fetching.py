@@ -1,22 +1,29 @@
 """Fetching id ranges, from the live feed or from an archive of its answers."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmart.functions.dates import utc_now
 from feedmart.operators.cleaning import first_broken_rule
-from feedmart.operators.dedup import dedup_first
+from feedmart.operators.dedup import dedup_first, new_rows
 from feedmart.operators.joins import is_small
+from feedmart.operators.ordered import running_sum, with_preceding
 from feedmart.operators.ranges import disjoint_ranges, expand_ranges
 from feedmart.plans.ingest import records
-from feedmart.plans.ingest.planning import high_water_mark, missing_ids, request_ranges
+from feedmart.plans.ingest.planning import missing_ids, request_ranges
 from feedmart.sources.http import Feed
 from feedmart.sources.landing import Landing
-from feedmart.sources.scratch import checkpointed
+from feedmart.sources.scratch import checkpointed, scratch_folder
 
 FETCHED = {"num": "bigint", "payload": "string", "error": "string"}
 
+# A download's sign names its first row number and when it began. A file store's clock may lag.
+_SIGN_TIME = "%Y%m%dT%H%M%S"
+_CLOCK_LAG = timedelta(hours=1)
+
 
 class FeedUnavailableError(RuntimeError):
     """The feed did not tell its newest comic, so there is no knowing what else to fetch."""
@@ -58,19 +65,19 @@ def fetch_from_archive(requests: DataFrame, archive: DataFrame, folder: str) ->
 
 def poll(feed: Feed, polls: Landing, run_id: int) -> bool:
     """Ask for the newest comic once, land the poll, and say whether that comic is today's."""
-    response = feed.fetch_newest(polls.spark, high_water_mark(polls.read(), "poll_id") + 1)
+    response = feed.fetch_newest(polls.spark, polls.reserve(1))
     renamed = response.withColumnsRenamed({"arrival_seq": "poll_id", "fetched_at": "polled_at"})
     landed = renamed.withColumn("run_id", F.lit(run_id).cast("bigint"))
     polls.append(landed)
     return records.poll_hits(landed).first().hit
 
 
-def download_requests(feed: Feed, requests: DataFrame, landing: Landing) -> DataFrame:
-    """Download and land the newest comic and every requested id; return these responses."""
+def download_requests(feed: Feed, requests: DataFrame, landing: Landing) -> int:
+    """Download and land the newest comic and every requested id; count the responses."""
     return _download(feed, landing, lambda head: requested_ids(requests, head))
 
 
-def download_range(feed: Feed, first: int, last: int | None, landing: Landing) -> DataFrame:
+def download_range(feed: Feed, first: int, last: int | None, landing: Landing) -> int:
     """Download and land the newest comic and the ids from ``first`` through ``last`` or to it."""
 
     def ids_for(head: int) -> DataFrame:
@@ -79,20 +86,44 @@ def download_range(feed: Feed, first: int, last: int | None, landing: Landing) -
     return _download(feed, landing, ids_for)
 
 
-def download_missing(
-    feed: Feed, raw: DataFrame, landing: Landing, holes: bool = False
-) -> DataFrame:
-    """Download and land the newest comic and the ids that ``raw`` lacks; return these responses."""
+def download_missing(feed: Feed, raw: DataFrame, landing: Landing, holes: bool = False) -> int:
+    """Download and land the newest comic and the ids that ``raw`` lacks; count the responses."""
     return _download(feed, landing, lambda head: missing_ids(raw, head, holes))
 
 
-def _download(feed: Feed, landing: Landing, ids_for: Callable[[int], DataFrame]) -> DataFrame:
-    last_seq = high_water_mark(landing.read(), "arrival_seq")
-    newest = feed.fetch_newest(landing.spark, last_seq + 1)
+def _download(feed: Feed, landing: Landing, ids_for: Callable[[int], DataFrame]) -> int:
+    """Land slice after slice, leaving out what downloads that were cut short have landed."""
+    first_seq = landing.reserve(1)
+    newest = feed.fetch_newest(landing.spark, first_seq)
     landing.append(newest)
     head = records.identified(newest).first()
     if head is None:
         raise FeedUnavailableError(f"no comic in the answer (status {newest.first().http_status})")
-    others = feed.fetch_ids(ids_for(head.num), last_seq + 2)
-    landing.append(others)
-    return newest.unionByName(others)
+
+    ids, landed, stopped = ids_for(head.num), 1, landing.downloads.unfinished()
+    if stopped:
+        ids = new_rows(ids, _asked_since(landing, sign=stopped[0]), "num")
+    with landing.downloads.working_on(f"{first_seq:020}-{utc_now():{_SIGN_TIME}}"):
+        for some, count in _slices(ids, feed.slice_ids):
+            landing.append(feed.fetch_ids(some, landing.reserve(count)))
+            landed += count
+    landing.downloads.settle(stopped)
+    return landed
+
+
+def _asked_since(landing: Landing, sign: str) -> DataFrame:
+    first_seq, began = sign.split("-")
+    recent = landing.read(since=datetime.strptime(began, _SIGN_TIME) - _CLOCK_LAG)
+    later = recent.where(F.col("arrival_seq") > int(first_seq))
+    return later.select(F.col("requested_num").alias("num"))
+
+
+def _slices(ids: DataFrame, size: int) -> Iterator[tuple[DataFrame, int]]:
+    """The ids in ascending slices, with their counts, from files that a slice mostly skips."""
+    folder = f"{scratch_folder(ids.sparkSession)}/ids"
+    numbered = with_preceding(ids, ["num"], place=running_sum(F.lit(1)))
+    numbered.write.parquet(folder)
+    stored = ids.sparkSession.read.schema(numbered.schema).parquet(folder)
+    total = stored.count()
+    for first in range(0, total, size):
+        yield stored.where(F.col("place").between(first, first + size - 1)), min(size, total - first)

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedmart.plans.ingest import fetching, planning, records
+from feedmart.operators.joins import lookup
+from feedmart.plans.ingest import fetching, mending, planning, records
 from feedmart.plans.ingest.loader import Loader
 from feedmart.schemas import COMIC, QUARANTINE, RAW
 from feedmart.sources.landing import Landing
@@ -102,3 +103,19 @@ def backfill_all_or_nothing(spark: SparkSession, folder: str) -> DataFrame:
     snapshot = Snapshot(spark, folder)
     loader = Loader(snapshot.restored_warehouse(), snapshot.now)
     return loader.backfill_all_or_nothing(snapshot.responses, snapshot.requests)
+
+
+def release_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the ids whose first copy was rejected from their first valid copy, and list them."""
+    snapshot = Snapshot(spark, folder)
+    loader, responses = Loader(snapshot.restored_warehouse(), snapshot.now), snapshot.responses
+    loader.screen(responses)
+    return mending.release_quarantine(loader, responses)
+
+
+def repair_stored_comics(spark: SparkSession, folder: str) -> DataFrame:
+    """Mend placeholder texts and unbuildable dates from the feed, and flag the changed rows."""
+    snapshot = Snapshot(spark, folder)
+    warehouse = snapshot.restored_warehouse()
+    repairs = mending.repair_stored(warehouse, snapshot.responses)
+    return lookup(warehouse.read(RAW), repairs, "num", "left").fillna(False)

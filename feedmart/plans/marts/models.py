@@ -23,6 +23,8 @@ STAGING_COLUMNS = (
     "inserted_at",
 )
 
+_DATE_KEY_ROW_BYTES = 32
+
 
 def staging(raw: DataFrame) -> DataFrame:
     """The raw rows under their model names, with a real date where their parts form one."""
@@ -73,10 +75,15 @@ def fact_metrics(
     days: DataFrame,
     rate: int = measures.EUROS_PER_LETTER,
     seed: int = measures.DEFAULT_SEED,
+    day_count: int | None = None,
 ) -> DataFrame:
-    """One row per dated comic, with the keys of both dimensions and the three measures."""
-    comic = F.col("comic_id")
-    return lookup(comics, days.select("published_date", "date_key"), "published_date").select(
+    """One row per dated comic, with the keys of both dimensions and the three measures.
+
+    Whoever has just written ``days`` knows their ``day_count``, which saves measuring them.
+    """
+    comic, keys = F.col("comic_id"), days.select("published_date", "date_key")
+    key_bytes = None if day_count is None else day_count * _DATE_KEY_ROW_BYTES
+    return lookup(comics, keys, "published_date", table_bytes=key_bytes).select(
         measures.surrogate_key(comic, F.col("date_key")).alias("fact_id"),
         comic,
         "date_key",

@@ -1,11 +1,16 @@
 """Writing the models to a warehouse, in full or for new comics only."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.operators.dedup import new_rows
 from feedmart.operators.reshaping import stack
-from feedmart.operators.spans import in_spans, span_of
+from feedmart.operators.spans import in_spans, spans_of
+from feedmart.plans.ingest.loader import LoadResult
 from feedmart.plans.marts import models
 from feedmart.schemas import DIM_COMICS, DIM_DATE, FACT, MODEL_KEYS, RAW, STAGING_VIEW
 from feedmart.sources.jdbc import Database
@@ -13,6 +18,7 @@ from feedmart.sources.scratch import checkpointed
 from feedmart.sources.warehouse import Warehouse
 
 MARTS = (DIM_COMICS, DIM_DATE, FACT)
+_RAW_AND_MARTS = (RAW, *MARTS)
 
 
 def publish_staging(warehouse: Warehouse) -> DataFrame:
@@ -34,10 +40,24 @@ def rebuild(warehouse: Warehouse) -> None:
     The marts depend on nothing but the raw table, so a stopped rebuild is mended by the next.
     """
     staged = publish_staging(warehouse)
-    warehouse.replace(DIM_COMICS, models.dim_comics(staged))
-    warehouse.replace(DIM_DATE, models.dim_date(staged))
-    facts = models.fact_metrics(warehouse.read(DIM_COMICS), warehouse.read(DIM_DATE))
-    warehouse.replace(FACT, facts)
+    replace = inheritable_thread_target(warehouse.spark)(warehouse.replace)
+    with ThreadPoolExecutor(1) as beside:
+        day_count = beside.submit(replace, DIM_DATE, models.dim_date(staged))
+        warehouse.replace(DIM_COMICS, models.dim_comics(staged))
+    comics, days = warehouse.read(DIM_COMICS), warehouse.read(DIM_DATE)
+    warehouse.replace(FACT, models.fact_metrics(comics, days, day_count=day_count.result()))
+    warehouse.record_agreement(_RAW_AND_MARTS)
+
+
+def load_and_extend(warehouse: Warehouse, load: Callable[[], LoadResult]) -> LoadResult:
+    """Run a load of the raw table and leave the marts current, at the cost of its rows alone."""
+    if not warehouse.still_agree(_RAW_AND_MARTS):
+        catch_up(warehouse)
+    result = load()
+    if result.inserted:
+        extend(warehouse, result.added)
+    warehouse.record_agreement(_RAW_AND_MARTS)
+    return result
 
 
 def extend(warehouse: Warehouse, added: DataFrame) -> None:
@@ -47,23 +67,25 @@ def extend(warehouse: Warehouse, added: DataFrame) -> None:
     at the cost of the new rows alone.
     """
     comics = checkpointed(models.dim_comics(models.staging(added)))
-    _add_dates(warehouse, comics)
+    facts = _add_dates(warehouse, comics)
     warehouse.append(DIM_COMICS, comics)
-    warehouse.append(FACT, models.fact_metrics(comics, warehouse.read(DIM_DATE)))
+    warehouse.append(FACT, facts)
 
 
 def catch_up(warehouse: Warehouse) -> None:
     """Publish the staging view, and add to each mart whatever it lacks of the raw table.
 
-    Marts that are current cost a comparison of ids; the texts of comics are not read for them.
+    No table is read if none was written since the marts were last complete. Otherwise, after a
+    stop or another writer's load, ids are compared, and texts are read only near the lacking ones.
     """
     comics = models.dim_comics(publish_staging(warehouse))
-    _add_dates(warehouse, comics)
-    facts = models.fact_metrics(comics, warehouse.read(DIM_DATE))
-    for mart, rows in ((DIM_COMICS, comics), (FACT, facts)):
-        lacking = new_rows(rows, warehouse.read(mart), "comic_id")
-        if ids := lacking.agg(span_of("comic_id")).first()[0]:
-            warehouse.append_new(mart, rows.where(in_spans("comic_id", [ids])), "comic_id", [ids])
+    if warehouse.still_agree(_RAW_AND_MARTS):
+        return
+    for mart, rows in ((DIM_COMICS, comics), (FACT, _add_dates(warehouse, comics))):
+        lacking = new_rows(rows.select("comic_id"), warehouse.read(mart), "comic_id")
+        if spans := spans_of(checkpointed(lacking), "comic_id"):
+            warehouse.append_new(mart, rows.where(in_spans("comic_id", spans)), "comic_id", spans)
+    warehouse.record_agreement(_RAW_AND_MARTS)
 
 
 def export(warehouse: Warehouse, database: Database) -> None:
@@ -118,9 +140,11 @@ def cost_by_date(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _add_dates(warehouse: Warehouse, comics: DataFrame) -> None:
-    known = warehouse.read(DIM_DATE).select("published_date")
-    warehouse.replace(DIM_DATE, models.dim_date(known.union(comics.select("published_date"))))
+def _add_dates(warehouse: Warehouse, comics: DataFrame) -> DataFrame:
+    """Give the date dimension the dates of the comics, and return the facts that refer to them."""
+    dated = warehouse.read(DIM_DATE).select("published_date").union(comics.select("published_date"))
+    day_count = warehouse.replace(DIM_DATE, models.dim_date(dated))
+    return models.fact_metrics(comics, warehouse.read(DIM_DATE), day_count=day_count)
 
 
 def _extent(model: str, materialized: str, rows: DataFrame, day: Column) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmart.plans.marts import models, publishing
+from feedmart.plans.marts.dictionary import data_dictionary
 from feedmart.schemas import DIM_COMICS, DIM_DATE, FACT
 from feedmart.sources.snapshot import Snapshot
 
@@ -30,9 +31,9 @@ def fact_comic_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table: cost, views and review score of each dated comic."""
     warehouse = Snapshot(spark, folder).linked_warehouse()
     staged = publishing.publish_staging(warehouse)
-    warehouse.replace(DIM_DATE, models.dim_date(staged))
-    facts = models.fact_metrics(models.dim_comics(staged), warehouse.read(DIM_DATE))
-    warehouse.replace(FACT, facts)
+    day_count = warehouse.replace(DIM_DATE, models.dim_date(staged))
+    comics, days = models.dim_comics(staged), warehouse.read(DIM_DATE)
+    warehouse.replace(FACT, models.fact_metrics(comics, days, day_count=day_count))
     return warehouse.read(FACT)
 
 
@@ -44,3 +45,10 @@ def rebuild_marts(spark: SparkSession, folder: str) -> DataFrame:
     warehouse.append(DIM_DATE, snapshot.dates)
     warehouse.append(FACT, snapshot.facts)
     return publishing.rebuild_and_report(warehouse)
+
+
+def document_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish all models with their descriptions, and read the data dictionary from the catalog."""
+    warehouse = Snapshot(spark, folder).linked_warehouse()
+    publishing.rebuild(warehouse)
+    return data_dictionary(warehouse)

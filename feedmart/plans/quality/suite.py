@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from feedmart.functions.dates import date_literal
@@ -76,18 +76,15 @@ def quality_report(models: Models, today: date) -> DataFrame:
 
 def verdict(report: DataFrame) -> int:
     """Log the overall verdict and return the number of failed checks; any at all is a failure."""
-    failed = report.where(~F.col("passed")).count()
-    if failed:
-        LOG.warning("quality verdict: failed, on %d of the checks", failed)
-    else:
-        LOG.info("quality verdict: passed")
-    return failed
+    return _announce(report.where(~F.col("passed")).count())
 
 
 def check_warehouse(warehouse: Warehouse, today: date) -> int:
     """Check the published models, store the report, and return the number of failed checks."""
-    warehouse.replace(QUALITY_REPORT, quality_report(published_models(warehouse), today))
-    return verdict(warehouse.read(QUALITY_REPORT))
+    report, written = quality_report(published_models(warehouse), today), Observation()
+    failed = F.count_if(~F.col("passed")).alias("failed")
+    warehouse.replace(QUALITY_REPORT, report.observe(written, failed))
+    return _announce(written.get["failed"])
 
 
 def repeated_keys(models: Models) -> DataFrame:
@@ -149,3 +146,11 @@ def future_comics(models: Models, today: date) -> DataFrame:
     """The comics dated after ``today``."""
     offending = no_future_date(today).violations(models)
     return offending.select("comic_id", "published_date", date_literal(today).alias("today"))
+
+
+def _announce(failed: int) -> int:
+    if failed:
+        LOG.warning("quality verdict: failed, on %d of the checks", failed)
+    else:
+        LOG.info("quality verdict: passed")
+    return failed

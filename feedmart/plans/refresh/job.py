@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from feedmart.functions.dates import utc_now
 from feedmart.operators.joins import lookup
-from feedmart.plans.ingest.loader import Loader
+from feedmart.plans.ingest.batch import Tail
+from feedmart.plans.ingest.loader import Loader, LoadResult
 from feedmart.plans.marts import publishing
 from feedmart.plans.quality.suite import check_warehouse
 from feedmart.schemas import DIM_COMICS, DIM_DATE, FACT, RAW, RUN_LOG
@@ -55,15 +56,14 @@ def refresh(
     loader = Loader(warehouse, now, strict)
 
     # One pass over the feed serves the bootstrap, the gate and the load.
-    batch = loader.pending(responses)
-    gate_open = batch.head_date == today
+    tail = loader.pending(responses)
+    gate_open = tail.newest_date == today
     inserted, failed_checks = 0, None
-    if gate_open or loader.needs_backfill():
-        inserted = loader.store(batch).inserted
     if gate_open:
-        publish = publishing.catch_up if keep_marts else publishing.rebuild
-        publish(warehouse)
+        inserted = _load_and_publish(loader, tail, keep_marts).inserted
         failed_checks = check_warehouse(warehouse, today)
+    elif loader.needs_backfill():
+        inserted = loader.store_tail(tail).inserted
 
     run = Run(today, gate_open, inserted, failed_checks)
     _log_run(warehouse, run)
@@ -79,6 +79,15 @@ def published_facts(warehouse: Warehouse) -> DataFrame:
     return joined.select(*FACT.schema, "title", "inserted_at", "published_date", "day_name")
 
 
+def _load_and_publish(loader: Loader, tail: Tail, keep_marts: bool) -> LoadResult:
+    if keep_marts:
+        publishing.publish_staging(loader.warehouse)
+        return publishing.load_and_extend(loader.warehouse, lambda: loader.store_tail(tail))
+    result = loader.store_tail(tail)
+    publishing.rebuild(loader.warehouse)
+    return result
+
+
 def _log_run(warehouse: Warehouse, run: Run) -> None:
     outcome = {name: F.lit(value) for name, value in asdict(run).items()}
     sizes = {

@@ -34,6 +34,18 @@ class Folder:
         found = self._files.globStatus(self._path.suffix(f"/{pattern}"))
         return found[-1].getPath().toString() if found else None
 
+    def names(self) -> list[str]:
+        """The names of what lies directly inside; none if the folder is absent."""
+        found = self._files.listStatus(self._path) if self.exists() else []
+        return [status.getPath().getName() for status in found]
+
+    def size(self) -> tuple[int, int]:
+        """The number of files at any depth inside, and their bytes."""
+        if not self.exists():
+            return 0, 0
+        summary = self._files.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
+
 
 class NewFolder(Folder):
     """A folder that is created here and now. Only such a folder can be removed again."""

@@ -1,11 +1,14 @@
 """The remote feed as a source: tasks send the requests, and every answer becomes a row."""
 
 import http.client
+import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from threading import Thread
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,16 +25,39 @@ _BODIES_IN_MEMORY = 256
 
 
 def http_transport() -> Transport:
-    """A plain GET. It is a closure so that executors need not have this library installed."""
+    """A GET whose timeout is a deadline for the whole answer; a partial body is no answer.
 
-    def get(url: str, timeout: float) -> tuple[int | None, str | None]:
+    A socket's timeout starts anew with every byte, so the request runs in a thread that the caller
+    stops waiting for. It is a closure so that executors need not have this library installed.
+    """
+
+    def download(url: str, timeout: float) -> tuple[int, str]:
+        deadline, body = time.monotonic() + timeout, bytearray()
         try:
+            answer = urllib.request.urlopen(url, timeout=timeout)
+        except urllib.error.HTTPError as refusal:
+            answer = refusal
+        with answer:
+            while chunk := answer.read1(1 << 16):
+                body += chunk
+                if time.monotonic() > deadline:
+                    raise TimeoutError(url)
+            if getattr(answer, "length", None):
+                raise http.client.IncompleteRead(bytes(body))
+            return answer.status or 200, body.decode("utf-8", "replace")
+
+    def get(url: str, timeout: float) -> tuple[int | None, str | None]:
+        outcome = Future()
+
+        def settle() -> None:
             try:
-                answer = urllib.request.urlopen(url, timeout=timeout)
-            except urllib.error.HTTPError as refusal:
-                answer = refusal
-            with answer:
-                return answer.status or 200, answer.read().decode("utf-8", "replace")
+                outcome.set_result(download(url, timeout))
+            except Exception as failure:
+                outcome.set_exception(failure)
+
+        Thread(target=settle, daemon=True).start()
+        try:
+            return outcome.result(timeout)
         except (OSError, http.client.HTTPException):
             return None, None
 
@@ -44,11 +70,13 @@ class Feed:
 
     At most ``parallelism`` requests are under way at once. A failed request is a row like any
     other and is not retried. Answers are checkpointed, so using them never asks the feed again.
+    A download lands them after every ``slice_ids`` ids, which is all that a failure can cost.
     """
 
     newest_url: str
     comic_url: str
     parallelism: int = 10
+    slice_ids: int = 20_000
     newest_timeout: float = 30
     comic_timeout: float = 10
     transport: Transport = field(default_factory=http_transport)

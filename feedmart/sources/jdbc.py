@@ -11,13 +11,45 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedmart.operators.cleaning import drop_extra_columns
 from feedmart.operators.dedup import new_rows
+from feedmart.operators.spans import Span
 from feedmart.schemas import Table, ddl
 
-# Standard SQL names of Spark's types, and the databases that do not call unbounded text CLOB.
+LOGIN_SETTINGS = "spark.feedmart.jdbc."
+
+# Standard SQL names of Spark's types.
 _SQL_TYPES = {"int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
-_TEXT_TYPES = {"postgresql": "TEXT"}
+_ALL_KEYS = (-(2**63), 2**63 - 1)
+
+
+@dataclass(frozen=True)
+class _Dialect:
+    """How a database spells unbounded text, text of at most ``{limit}`` code points, and now."""
+
+    text: str = "CLOB"
+    bounded_text: str = "VARCHAR({limit})"
+    now: str = "CURRENT_TIMESTAMP"
+
+
+_DIALECTS = {
+    "postgresql": _Dialect(text="TEXT", now="(CURRENT_TIMESTAMP AT TIME ZONE 'UTC')"),
+    # Derby counts UTF-16 units, of which a code point may take two.
+    "derby": _Dialect(bounded_text="VARCHAR({twice})"),
+}
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table with the rules that the database keeps for it.
+
+    These are an integer primary ``key``, the most code points that some texts may have, and a
+    column that the database ``stamps`` with its own clock unless a row brings it.
+    """
+
+    table: Table
+    key: str
+    max_lengths: Mapping[str, int] = field(default_factory=dict)
+    stamps: str | None = None
 
 
 @dataclass(frozen=True)
@@ -32,65 +64,107 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
-    def ensure_table(self, table: Table, primary_key: str | None = None) -> None:
-        """Create the table if it is absent."""
-        with self._connect() as connection:
-            listing = connection.getMetaData().getTables(None, connection.getSchema(), None, None)
-            while listing.next():
-                if listing.getString("TABLE_NAME") == table.name:
-                    return
-        constraints = [f"PRIMARY KEY ({_quoted(primary_key)})"] if primary_key else []
-        self._transact(self._create_sql(table.name, table, *constraints))
-
-    def insert_new(self, table: Table, rows: DataFrame, key: str) -> int:
-        """Insert the rows whose integer key is not stored, all or none, and return their number."""
-        self.ensure_table(table, key)
-        unseen = new_rows(rows, self.read(table, key), key)
-        stored = f"SELECT 1 FROM {_quoted(table.name)} t WHERE t.{_quoted(key)} = s.{_quoted(key)}"
-        with self._staged(table, unseen, key) as insert:
-            return self._transact(f"{insert} WHERE NOT EXISTS ({stored})")
+    @classmethod
+    def logged_in(cls, spark: SparkSession, url: str) -> "Database":
+        """With each setting ``spark.feedmart.jdbc.NAME``, such as ``password``, as a property."""
+        login = {
+            name.removeprefix(LOGIN_SETTINGS): value
+            for name, value in spark.conf.getAll.items()
+            if name.startswith(LOGIN_SETTINGS)
+        }
+        return cls(spark, url, login)
+
+    def ensure_table(self, target: KeyedTable) -> None:
+        """Create the table, with its rules, if it is absent."""
+        columns = self._column_types(target.table)
+        for name, limit in target.max_lengths.items():
+            columns[name] = self._dialect.bounded_text.format(limit=limit, twice=2 * limit)
+        if target.stamps:
+            columns[target.stamps] += f" DEFAULT {self._dialect.now}"
+        self._create_if_absent(target.table.name, columns, f"PRIMARY KEY ({_quoted(target.key)})")
+
+    def greatest_key(self, target: KeyedTable) -> int:
+        """The table's high-water mark, 0 if it is empty."""
+        self.ensure_table(target)
+        query = f"SELECT MAX({_quoted(target.key)}) FROM {_quoted(target.table.name)}"
+        return self._select(query) or 0
+
+    def unseen(self, target: KeyedTable, rows: DataFrame, spans: Sequence[Span]) -> DataFrame:
+        """The rows whose key is not stored. Only the stored keys within their spans are read."""
+        self.ensure_table(target)
+        return new_rows(rows, self.read(target.table, target.key, spans), target.key)
+
+    def insert_new(self, *insertions: tuple[KeyedTable, DataFrame]) -> list[int]:
+        """Insert the rows whose key is not stored, in one transaction, and count them by table."""
+        statements = []
+        with ExitStack() as staging:
+            for target, rows in insertions:
+                self.ensure_table(target)
+                insert = staging.enter_context(self._staged(target.table, rows, target.key))
+                key = _quoted(target.key)
+                stored = f"SELECT 1 FROM {_quoted(target.table.name)} t WHERE t.{key} = s.{key}"
+                statements.append(f"{insert} WHERE NOT EXISTS ({stored})")
+            return self._transact(*statements)
 
     def replace(self, contents: Sequence[tuple[Table, DataFrame, str]]) -> None:
         """Give several tables new rows in one transaction. Each comes with its unique key."""
         statements = []
         with ExitStack() as staging:
             for table, rows, key in contents:
-                self.ensure_table(table)
+                self._create_if_absent(table.name, self._column_types(table))
                 insert = staging.enter_context(self._staged(table, rows, key))
                 statements += [f"DELETE FROM {_quoted(table.name)}", insert]
             self._transact(*statements)
 
-    def read(self, table: Table, key: str | None = None) -> DataFrame:
-        """The table, read in parallel by ranges of its integer ``key`` if one is given."""
+    def read(
+        self, table: Table, key: str | None = None, spans: Sequence[Span] = (_ALL_KEYS,)
+    ) -> DataFrame:
+        """The table or, given its unique integer ``key``, the ``spans`` of it, read in parallel."""
+        options = {**self.properties, "customSchema": ddl(table.schema), "fetchsize": "10000"}
+        shares = None if key is None else self._equal_shares(table, key, spans)
         name = _quoted(table.name)
-        reader = self.spark.read.format("jdbc").options(url=self.url, **self.properties)
-        if key is not None:
-            key = _quoted(key)
-            bounds = f"(SELECT MIN({key}) AS low, MAX({key}) AS high FROM {name}) bounds"
-            low, high = reader.load(dbtable=bounds).first()
-            reader = reader.options(
-                partitionColumn=key,
-                lowerBound=low or 0,
-                upperBound=high or 0,
-                numPartitions=self.connections,
-            )
-        return reader.load(dbtable=name, customSchema=ddl(table.schema), fetchsize=10000)
+        return self.spark.read.jdbc(self.url, name, predicates=shares, properties=options)
+
+    def _equal_shares(self, table: Table, key: str, spans: Sequence[Span]) -> list[str]:
+        """Conditions that split the spans by rows rather than by width, so that gaps do no harm.
+
+        Each cut is found by stepping along the key's index from the one before.
+        """
+        name, key = _quoted(table.name), _quoted(key)
+        within = [f"FROM {name} WHERE {key} BETWEEN {low} AND {high}" for low, high in spans]
+        counts = [self._select(f"SELECT COUNT(*) {rows}") for rows in within]
+        share = sum(counts) // self.connections + 1
+        shares, room = [[]], share
+        for (low, high), count in zip(spans, counts):
+            while count > room:
+                cut = self._select(
+                    f"SELECT {key} FROM {name} WHERE {key} >= {low} "
+                    f"ORDER BY {key} OFFSET {room} ROWS FETCH FIRST 1 ROW ONLY"
+                )
+                shares[-1].append(f"{key} >= {low} AND {key} < {cut}")
+                shares.append([])
+                low, count, room = cut, count - room, share
+            shares[-1].append(f"{key} BETWEEN {low} AND {high}")
+            room -= count
+        return [" OR ".join(ranges) or "1 = 0" for ranges in shares]
 
     @contextmanager
     def _staged(self, table: Table, rows: DataFrame, key: str) -> Iterator[str]:
         """Stage the rows, and give the statement that inserts them; there they are called ``s``.
 
         A task that ran twice has staged its rows twice, so only the first row of a key is taken.
+        A column that the rows lack gets its default.
         """
         name = f"{table.name}_{uuid4().hex[:12]}"
-        staging, columns = _quoted(name), ", ".join(map(_quoted, table.schema))
+        given = [column for column in table.schema if column in rows.columns]
+        staging, columns = _quoted(name), ", ".join(map(_quoted, given))
         numbering = "staged BIGINT GENERATED ALWAYS AS IDENTITY PRIMARY KEY"
         # Unbounded text cannot be grouped in every database.
         is_text = table.schema[key] == "string"
         group = f"CAST({_quoted(key)} AS VARCHAR(4000))" if is_text else _quoted(key)
-        self._transact(self._create_sql(name, table, numbering))
+        self._transact(_create_sql(name, self._column_types(table), numbering))
         try:
-            writer = drop_extra_columns(rows, table.schema).write
+            writer = rows.select(given).write
             writer.option("numPartitions", self.connections).jdbc(
                 self.url, staging, "append", dict(self.properties)
             )
@@ -102,17 +176,35 @@ class Database:
         finally:
             self._transact(f"DROP TABLE {staging}")
 
-    def _create_sql(self, name: str, table: Table, *extra: str) -> str:
-        types = {**_SQL_TYPES, "string": _TEXT_TYPES.get(self.url.split(":")[1], "CLOB")}
-        columns = (f"{_quoted(col)} {types.get(kind, kind)}" for col, kind in table.schema.items())
-        return f"CREATE TABLE {_quoted(name)} ({', '.join([*columns, *extra])})"
+    @property
+    def _dialect(self) -> _Dialect:
+        return _DIALECTS.get(self.url.split(":")[1], _Dialect())
 
-    def _transact(self, *statements: str) -> int:
-        """Run the statements as one transaction, and return the number of rows they changed."""
+    def _column_types(self, table: Table) -> dict[str, str]:
+        types = {**_SQL_TYPES, "string": self._dialect.text}
+        return {name: types.get(kind, kind) for name, kind in table.schema.items()}
+
+    def _create_if_absent(self, name: str, columns: Mapping[str, str], *extra: str) -> None:
+        with self._connect() as connection:
+            listing = connection.getMetaData().getTables(None, connection.getSchema(), None, None)
+            while listing.next():
+                if listing.getString("TABLE_NAME") == name:
+                    return
+        self._transact(_create_sql(name, columns, *extra))
+
+    def _select(self, query: str) -> int | None:
+        """The one number that a query gives."""
+        with self._connect() as connection:
+            result = connection.createStatement().executeQuery(query)
+            result.next()
+            return result.getObject(1)
+
+    def _transact(self, *statements: str) -> list[int]:
+        """Run the statements as one transaction, and return how many rows each changed."""
         with self._connect() as connection:
             connection.setAutoCommit(False)
             try:
-                changed = sum(map(connection.createStatement().executeLargeUpdate, statements))
+                changed = list(map(connection.createStatement().executeLargeUpdate, statements))
             except BaseException:
                 connection.rollback()
                 raise
@@ -127,5 +219,10 @@ class Database:
         return closing(java.sql.DriverManager.getConnection(self.url, properties))
 
 
+def _create_sql(name: str, columns: Mapping[str, str], *extra: str) -> str:
+    definitions = (f"{_quoted(column)} {kind}" for column, kind in columns.items())
+    return f"CREATE TABLE {_quoted(name)} ({', '.join([*definitions, *extra])})"
+
+
 def _quoted(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'

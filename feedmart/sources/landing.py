@@ -4,10 +4,12 @@ from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedmart.operators.cleaning import drop_extra_columns
 from feedmart.schemas import RESPONSE, Schema, ddl
 from feedmart.sources.folders import Folder, appending
+from feedmart.sources.journal import Journal
 
 # Spark's JSON writer would cut timestamps to milliseconds.
 _WRITE_OPTIONS = {"json": {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}}
@@ -15,13 +17,35 @@ _WRITE_OPTIONS = {"json": {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 @dataclass(frozen=True)
 class Landing:
-    """An append-only folder of JSON Lines or Parquet files with a declared schema."""
+    """An append-only folder of JSON Lines or Parquet files with a declared schema.
+
+    The schema's first column numbers the rows. One job writes to the folder at a time.
+    """
 
     spark: SparkSession
     folder: str
     schema: Schema = field(default_factory=RESPONSE.copy)
     file_format: str = "json"
 
+    @property
+    def downloads(self) -> Journal:
+        """The downloads into the folder."""
+        return Journal(self.spark, f"{self.folder}/_downloads")
+
+    def reserve(self, count: int) -> int:
+        """Take the next ``count`` row numbers for good, and return the first of them.
+
+        The last number taken is kept as the name of an empty file. The rows themselves are read
+        only the first time, in case something else has filled the folder.
+        """
+        taken = Folder(self.spark, f"{self.folder}/_numbers")
+        if latest := taken.last_match("[0-9]*"):
+            last = int(latest.rpartition("/")[2])
+        else:
+            last = max(self.read().agg(F.max(next(iter(self.schema)))).first()[0] or 0, 0)
+        taken.touch(f"{last + count:020}")
+        return last + 1
+
     def append(self, rows: DataFrame) -> None:
         """Land the rows as new files."""
         writer = appending(drop_extra_columns(rows, self.schema)).format(self.file_format)

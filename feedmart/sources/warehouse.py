@@ -1,18 +1,21 @@
 """The warehouse: Parquet tables under one folder, registered as one database of the catalog."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from hashlib import sha256
 from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from feedmart.descriptions import DESCRIPTIONS
 from feedmart.operators.dedup import new_rows
 from feedmart.operators.joins import is_small
 from feedmart.operators.spans import Span, in_spans
 from feedmart.schemas import Table, ddl
 from feedmart.sources.folders import Folder, NewFolder, appending
+from feedmart.sources.journal import Journal
 from feedmart.sources.scratch import scratch_folder
 
 _VERSION_DIGITS = 9
@@ -56,9 +59,21 @@ class Warehouse:
         """Whether the table has been created or declared."""
         return table.name in self._registered_at or self._versions(table).exists()
 
+    def appends(self, table: Table) -> Journal:
+        """The appends to the table. Of one that is unfinished, any part may be stored."""
+        return Journal(self.spark, f"{self.location}/_appends/{table.name}")
+
     def was_interrupted(self, table: Table) -> bool:
-        """Whether the last append to the table was killed, so that part of it may be stored."""
-        return Folder(self.spark, f"{self.files_of(table)}/_temporary").exists()
+        """Whether an append to the table was cut short, and has not been made up for."""
+        return bool(self.appends(table).unfinished())
+
+    def record_agreement(self, tables: Sequence[Table]) -> None:
+        """Note that the tables agree with each other as they are now."""
+        self._agreement(tables).create()
+
+    def still_agree(self, tables: Sequence[Table]) -> bool:
+        """Whether nobody has written to the tables since they were noted to agree."""
+        return self._agreement(tables).exists()
 
     def files_of(self, table: Table) -> str:
         """The folder that holds the table's current rows."""
@@ -87,12 +102,24 @@ class Warehouse:
         self.ensure_table(table)
         return self.spark.read.schema(ddl(table.schema)).parquet(self._registered_at[table.name])
 
+    def read_partitions(self, table: Table, values: Iterable) -> DataFrame:
+        """The rows of some partitions, all of which exist, without listing the others."""
+        folder = self.files_of(table)
+        reader = self.spark.read.schema(ddl(table.schema)).option("basePath", folder)
+        return reader.parquet(*(f"{folder}/{table.partition_by}={value}" for value in values))
+
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add the rows and return their number."""
         self._require_own(table)
         self.ensure_table(table)
-        added = _write(table, rows, self._registered_at[table.name])
-        self._refresh(table)
+        with self.appends(table).working_on(uuid4().hex):
+            added, partitions = _write(table, rows, self._registered_at[table.name])
+        name = self.full_name(table.name)
+        if partitions:
+            column = _identifier(table.partition_by)
+            listed = " ".join(f"PARTITION ({column} = {_text(value)})" for value in partitions)
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {listed}")
+        self.spark.catalog.refreshTable(name)
         return added
 
     def unseen(
@@ -116,8 +143,8 @@ class Warehouse:
         """Append the ``unseen`` rows. A repeated or interrupted call adds only what is missing."""
         return self.append(table, self.unseen(table, rows, key, spans))
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Write the rows as a new version of the table, and switch to it once it is complete.
+    def replace(self, table: Table, rows: DataFrame) -> int:
+        """Write the rows as a new version, switch to it once it is complete, and count them.
 
         Readers see the old rows or the new, and ``rows`` may be derived from the old ones. Of the
         versions that this object wrote, all but the last two are removed. Those of earlier runs
@@ -129,7 +156,7 @@ class Warehouse:
         last = self._versions(table).last_match(_ANY_VERSION)
         number = int(last[-_VERSION_DIGITS:]) + 1 if last else 1
         version = NewFolder(self.spark, self._version(table, number))
-        _write(table, rows, version.uri)
+        count, _ = _write(table, rows, version.uri)
         version.touch(_COMPLETE)
         self.ensure_table(table)
 
@@ -137,6 +164,7 @@ class Warehouse:
         written.append(version)
         if len(written) > 2:
             written.pop(0).remove()
+        return count
 
     def compact(self, table: Table, key: str) -> None:
         """Rewrite the table in order of ``key``: fewer files, of which a key range touches few."""
@@ -146,10 +174,12 @@ class Warehouse:
     def publish_view(self, name: str, columns: Sequence[str], source: Table) -> None:
         """Define a view that selects the SQL expressions ``columns`` from ``source``."""
         self.ensure_table(source)
-        self._refresh(source)
+        self.spark.catalog.refreshTable(self.full_name(source.name))
+        described = DESCRIPTIONS[name].columns if name in DESCRIPTIONS else ()
+        names = ", ".join(f"{_identifier(column)} {_comment(name, column)}" for column in described)
         self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.full_name(name)} AS "
-            f"SELECT {', '.join(columns)} FROM {self.full_name(source.name)}"
+            f"CREATE OR REPLACE VIEW {self.full_name(name)} {f'({names})' if names else ''} "
+            f"{_comment(name)} AS SELECT {', '.join(columns)} FROM {self.full_name(source.name)}"
         )
 
     def read_view(self, name: str) -> DataFrame:
@@ -162,6 +192,12 @@ class Warehouse:
     def _version(self, table: Table, number: int) -> str:
         return f"{self.location}/{table.name}/v{number:0{_VERSION_DIGITS}}"
 
+    def _agreement(self, tables: Sequence[Table]) -> Folder:
+        """A version's folder only grows, so its size tells whether it has changed."""
+        state = [(files, Folder(self.spark, files).size()) for files in map(self.files_of, tables)]
+        name = sha256(repr(state).encode()).hexdigest()
+        return Folder(self.spark, f"{self.location}/_agreements/{name}")
+
     def _require_own(self, table: Table) -> None:
         if table.name in self._sources:
             raise PermissionError(f"{table.name} is a declared source and cannot be written")
@@ -169,28 +205,37 @@ class Warehouse:
     def _register(self, table: Table, folder: str) -> None:
         name = self.full_name(table.name)
         layout = f"PARTITIONED BY ({_identifier(table.partition_by)})" if table.partition_by else ""
+        columns = ", ".join(
+            f"{_identifier(column)} {kind} {_comment(table.name, column)}"
+            for column, kind in table.schema.items()
+        )
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({ddl(table.schema)}) "
-            f"USING parquet {layout} LOCATION {_text(folder)}"
+            f"CREATE TABLE IF NOT EXISTS {name} ({columns}) "
+            f"USING parquet {layout} LOCATION {_text(folder)} {_comment(table.name)}"
         )
         self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_text(folder)}")
         self._registered_at[table.name] = folder
         if table.partition_by:
-            self._refresh(table)
-
-    def _refresh(self, table: Table) -> None:
-        """Let the catalog see the table's current files and partitions."""
-        if table.partition_by:
-            self.spark.catalog.recoverPartitions(self.full_name(table.name))
-        self.spark.catalog.refreshTable(self.full_name(table.name))
+            self.spark.catalog.recoverPartitions(name)
 
 
-def _write(table: Table, rows: DataFrame, folder: str) -> int:
+def _write(table: Table, rows: DataFrame, folder: str) -> tuple[int, list[str]]:
+    """Add the rows to the folder; return their number, and the partitions they went to."""
     columns = (f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in table.schema.items())
-    written = Observation()
-    shaped = rows.selectExpr(*columns).observe(written, F.count("*").alias("rows"))
+    measures, written = [F.count("*").alias("rows")], Observation()
+    if table.partition_by:
+        measures.append(F.collect_set(F.col(table.partition_by).cast("string")).alias("partitions"))
+    shaped = rows.selectExpr(*columns).observe(written, *measures)
     appending(shaped).parquet(folder, partitionBy=table.partition_by)
-    return written.get["rows"]
+    measured = written.get
+    return measured["rows"], measured.get("partitions", [])
+
+
+def _comment(model: str, column: str | None = None) -> str:
+    if model not in DESCRIPTIONS:
+        return ""
+    summary, columns = DESCRIPTIONS[model]
+    return f"COMMENT {_text(columns[column] if column else summary)}"
 
 
 def _identifier(name: str) -> str:

@@ -1,50 +1,84 @@
 """Alerts on periods in which the feed mostly failed.
 
-An alert cannot wait for ever, so unlike the counting monitors this stream has a watermark. Its
-state covers only the ``lateness`` it allows, and rows that come later than that are ignored.
+Unlike the counting monitors, this stream counts in executor state, which a watermark bounds to the
+``lateness`` it allows. An alert does not wait for that watermark: it is raised by the first batch
+after its period is over, and a late row corrects or withdraws it. Rows that are later still are
+dropped, and ``runner.await_stream`` reports how many.
 """
 
+from collections.abc import Callable
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedmart.functions.dates import from_instant, to_instant
-from feedmart.operators.tallies import marks, word_of
+from feedmart.functions.dates import from_instant, timestamp_literal, to_instant, utc_now
+from feedmart.operators.dedup import new_rows
+from feedmart.operators.ordered import running_max, with_preceding
+from feedmart.operators.tallies import word_of
 from feedmart.plans.ingest import records
+from feedmart.schemas import Table
+from feedmart.sources.scratch import checkpointed
+from feedmart.sources.warehouse import Warehouse
 from feedmart.streaming.runner import Runner
 
-ALERT = {
-    "window_start": "timestamp_ntz",
-    "window_end": "timestamp_ntz",
-    "responses": "bigint",
-    "failures": "bigint",
-}
+# Responses land up to ten days after their request.
+LATENESS = timedelta(days=11)
+
+PERIODS = Table(
+    "request_periods",
+    {
+        "window_start": "timestamp_ntz",
+        "window_end": "timestamp_ntz",
+        "responses": "bigint",
+        "failures": "bigint",
+    },
+)
+ALERTS = Table("failure_alerts", PERIODS.schema)
 
 
 def watch_failures(
     responses: DataFrame,
-    folder: str,
+    warehouse: Warehouse,
     runner: Runner,
     period: str = "1 hour",
-    lateness: str = "1 day",
-    min_failures: int = 3,
+    lateness: timedelta = LATENESS,
     min_share: float = 0.5,
+    clock: Callable[[], datetime] = utc_now,
 ) -> StreamingQuery:
-    """Write each ``period`` that reaches both thresholds to a Parquet folder, once it is over."""
-    counted = {"responses": None, "failures": ~F.col("succeeded")}
-    periods = (
+    """Keep in ``failure_alerts`` each past period in which at least ``min_share`` failed."""
+    changed = (
         records.with_outcome(responses)
         .select("arrival_seq", "succeeded", to_instant(F.col("fetched_at")).alias("instant"))
-        .withWatermark("instant", lateness)
-        .groupBy(F.window("instant", period), word_of("arrival_seq"))
-        .agg(*(marks("arrival_seq", which).alias(name) for name, which in counted.items()))
-        .groupBy("window")
-        .agg(*(F.sum(F.bit_count(name)).alias(name) for name in counted))
+        .withWatermark("instant", f"{lateness // timedelta(seconds=1)} seconds")
+        .dropDuplicates(["arrival_seq", "instant"])
+        .groupBy(F.window("instant", period))
+        .agg(F.count("*").alias("responses"), F.count_if(~F.col("succeeded")).alias("failures"))
+        .select(
+            from_instant(F.col("window.start")).alias("window_start"),
+            from_instant(F.col("window.end")).alias("window_end"),
+            "responses",
+            "failures",
+        )
     )
-    threshold = F.greatest(F.lit(min_failures), F.col("responses") * min_share)
-    alerts = periods.where(F.col("failures") >= threshold).select(
-        from_instant(F.col("window.start")).alias("window_start"),
-        from_instant(F.col("window.end")).alias("window_end"),
-        *counted,
+
+    def publish(batch: DataFrame) -> None:
+        counts = checkpointed(batch)
+        if not counts.isEmpty():
+            unchanged = new_rows(warehouse.read(PERIODS), counts, "window_start")
+            warehouse.replace(PERIODS, unchanged.unionByName(counts))
+        over = warehouse.read(PERIODS).where(F.col("window_end") <= timestamp_literal(clock()))
+        warehouse.replace(ALERTS, over.where(F.col("failures") >= F.col("responses") * min_share))
+
+    return runner.for_each_batch(changed, publish, output_mode="update")
+
+
+def lateness_for(archive: DataFrame) -> timedelta:
+    """A lateness at which a replay in order of arrival drops no row of the archive."""
+    stretches = archive.groupBy(word_of("arrival_seq").alias("word")).agg(
+        F.min("fetched_at").alias("earliest"), F.max("fetched_at").alias("latest")
     )
-    return runner.start(alerts.writeStream.format("parquet").option("path", folder))
+    ordered = with_preceding(stretches, ["word"], before=running_max(F.col("latest")))
+    worst = ordered.agg(F.max(F.datediff(F.greatest("before", "latest"), "earliest"))).first()[0]
+    return max(LATENESS, timedelta(days=(worst or 0) + 1))

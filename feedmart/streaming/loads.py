@@ -31,14 +31,12 @@ def append_new(responses: DataFrame, loader: Loader, runner: Runner) -> Streamin
 def refresh_marts(responses: DataFrame, loader: Loader, runner: Runner) -> StreamingQuery:
     """Load like ``append_new``, and extend the marts by the rows that each batch adds.
 
-    The marts first catch up with the whole raw table, which covers its earlier contents and a
-    stop between a load and its mart update.
+    The marts first catch up with the raw table if it has changed behind their back: by its earlier
+    contents, by another job, or by a stop between a load and its mart update.
     """
 
     def load_and_extend(landed: DataFrame) -> None:
-        result = loader.store(_batch(landed))
-        if result.inserted:
-            publishing.extend(loader.warehouse, result.added)
+        publishing.load_and_extend(loader.warehouse, lambda: loader.store(_batch(landed)))
 
     publishing.catch_up(loader.warehouse)
     return runner.for_each_batch(responses, load_and_extend)

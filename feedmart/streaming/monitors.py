@@ -68,8 +68,8 @@ class Counter:
 
         touched, months = day.isin(days), {date.replace(day=1) for date in days}
         recounted = (
-            warehouse.read(self.marks_table)
-            .where(F.col("month").isin(months) & touched)
+            warehouse.read_partitions(self.marks_table, months)
+            .where(touched)
             .groupBy(*self.groups, "word")
             .agg(*(count_marks(name).alias(name) for name in self.counts), *minima)
             .groupBy(*self.groups)

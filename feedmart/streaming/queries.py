@@ -1,6 +1,7 @@
 """The streams, brought up to date from a snapshot's archive; each returns what it has stored."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -70,9 +71,10 @@ def stream_unresolved_fetches(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_failure_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The hours in which at least half of the requests failed, each reported once it is over."""
-    raised = scratch_folder(spark)
-    _replay(Snapshot(spark, folder).responses, "fetched_at", alerts.watch_failures, raised)
-    return spark.read.schema(ddl(alerts.ALERT)).parquet(raised)
+    warehouse, archive = Warehouse.temporary(spark), Snapshot(spark, folder).responses
+    watch = partial(alerts.watch_failures, lateness=alerts.lateness_for(archive))
+    _replay(archive, "arrival_seq", watch, warehouse)
+    return warehouse.read(alerts.ALERTS)
 
 
 def _replay[Target](

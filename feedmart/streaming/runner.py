@@ -1,5 +1,6 @@
 """Starting streams, and feeding them from an archive."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
@@ -10,6 +11,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from feedmart.sources.landing import Landing
 
+LOG = logging.getLogger(__name__)
+
+_SECONDS_BETWEEN_LOOKS = 10
+
 
 @dataclass(frozen=True)
 class Runner:
@@ -28,10 +33,24 @@ class Runner:
         return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
     def for_each_batch(
-        self, stream: DataFrame, write: Callable[[DataFrame], object]
+        self, stream: DataFrame, write: Callable[[DataFrame], object], output_mode: str = "append"
     ) -> StreamingQuery:
         """Hand each batch to ``write``, which gets the same batch again after a failure."""
-        return self.start(stream.writeStream.foreachBatch(lambda batch, _: write(batch)))
+        writer = stream.writeStream.outputMode(output_mode)
+        return self.start(writer.foreachBatch(lambda batch, _: write(batch)))
+
+
+def await_stream(stream: StreamingQuery) -> int:
+    """Wait until the stream ends, warn of the rows that its watermark drops, and count them."""
+    dropped, last_batch, ended = 0, -1, False
+    while not ended:
+        ended = stream.awaitTermination(_SECONDS_BETWEEN_LOOKS)
+        for progress in stream.recentProgress:
+            late = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+            if late and progress.batchId > last_batch:
+                LOG.warning("batch %d dropped %d rows as too late", progress.batchId, late)
+                dropped, last_batch = dropped + late, progress.batchId
+    return dropped
 
 
 def replay(
@@ -54,4 +73,4 @@ def replay(
     for after, through in pairwise([None, *cuts, None]):
         delivery = archive if after is None else archive.where(F.col(order) > after)
         landing.append(delivery if through is None else delivery.where(F.col(order) <= through))
-        start(landing.stream()).awaitTermination()
+        await_stream(start(landing.stream()))

@@ -4,6 +4,5 @@ SELECT date_trunc('hour', fetched_at) AS window_start,
     date_trunc('hour', fetched_at) + INTERVAL 1 HOUR AS window_end,
     count(*) AS responses, count(*) FILTER (NOT succeeded) AS failures
 FROM (SELECT DISTINCT * FROM responses)
-WHERE window_end <= (SELECT max(fetched_at) - INTERVAL 1 DAY FROM feed_landing)
 GROUP BY window_start, window_end
-HAVING failures >= 3 AND 2 * failures >= count(*)
+HAVING 2 * failures >= count(*)

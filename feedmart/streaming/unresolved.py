@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedmart.operators.dedup import new_rows
 from feedmart.operators.joins import lookup
-from feedmart.operators.spans import in_spans, span_of, tighten
+from feedmart.operators.spans import in_spans, spans_of
 from feedmart.operators.tallies import marks, word_of
 from feedmart.plans.ingest import records
 from feedmart.schemas import RAW, Table
@@ -18,7 +17,7 @@ KEY = "requested_num"
 
 DELIVERED = Table("delivered_ids", {KEY: "bigint"})
 
-# Marks of the failed attempts at the ids that have not been delivered.
+# Marks of the failed attempts at the ids that are neither delivered nor stored.
 FAILED_ATTEMPTS = Table(
     "failed_attempts",
     {
@@ -52,7 +51,8 @@ def update_unresolved(outcomes: DataFrame, warehouse: Warehouse) -> None:
     """Take in a batch of responses with ``succeeded``. Repeating any step changes nothing.
 
     Most ids are delivered at once and only add a number to ``delivered_ids``. The list is derived
-    from the far smaller table of attempts at the others.
+    from the far smaller table of attempts at the others, which an id leaves for good once it is
+    delivered or stored. Both large tables are read only near the ids in question.
     """
     word = F.when(~F.col("succeeded"), word_of("arrival_seq")).alias("word")
     batch = checkpointed(
@@ -62,28 +62,31 @@ def update_unresolved(outcomes: DataFrame, warehouse: Warehouse) -> None:
             F.max(F.struct("fetched_at", "arrival_seq", "http_status")).alias("last_try"),
         )
     )
-    ids, size = batch.agg(span_of(KEY), F.count("*")).first()
-    if not size:
+    if not (batch_ids := spans_of(batch, KEY)):
         return
     warehouse.append(DELIVERED, batch.where(F.isnull("word")))
 
-    in_batch = in_spans(KEY, tighten(batch, KEY, ids, size))
+    delivered = checkpointed(warehouse.read(DELIVERED).where(in_spans(KEY, batch_ids)).distinct())
     failures = warehouse.read(FAILED_ATTEMPTS).unionByName(batch.where(F.isnotnull("word")))
     extremes = F.min("first_tried_at").alias("first_tried_at"), F.max("last_try").alias("last_try")
-    warehouse.replace(
-        FAILED_ATTEMPTS,
-        lookup(failures, warehouse.read(DELIVERED).where(in_batch).distinct(), KEY, "left_anti")
+    undelivered = checkpointed(
+        lookup(failures, delivered, KEY, "left_anti")
         .groupBy(KEY, "word")
-        .agg(F.bit_or("attempts").alias("attempts"), *extremes),
+        .agg(F.bit_or("attempts").alias("attempts"), *extremes)
     )
-
-    attempts = warehouse.read(FAILED_ATTEMPTS)
-    undelivered = (
-        attempts.groupBy(KEY)
+    stored = stored_ids_near(undelivered, warehouse)
+    warehouse.replace(FAILED_ATTEMPTS, lookup(undelivered, stored, KEY, "left_anti"))
+    warehouse.replace(
+        UNRESOLVED,
+        warehouse.read(FAILED_ATTEMPTS)
+        .groupBy(KEY)
         .agg(F.sum(F.bit_count("attempts")).alias("attempts"), *extremes)
         .withColumn("last_tried_at", F.col("last_try.fetched_at"))
-        .withColumn("last_status", F.col("last_try.http_status"))
+        .withColumn("last_status", F.col("last_try.http_status")),
     )
-    raw_ids = warehouse.read(RAW).select(F.col("num").alias(KEY))
-    stored = lookup(raw_ids, undelivered.select(KEY), KEY, "left_semi")
-    warehouse.replace(UNRESOLVED, new_rows(undelivered, stored, KEY))
+
+
+def stored_ids_near(attempts: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The ids of the raw table that lie within the spans of the attempted ones."""
+    near = warehouse.read(RAW).where(in_spans("num", spans_of(attempts, KEY)))
+    return near.select(F.col("num").alias(KEY))

@@ -27,9 +27,15 @@ def test_from_fetch_to_report(spark, feed_folder, warehouse, jdbc_url, tmp_path,
     assert warehouse.read_view("staging").count() == 4
     assert run("check", *stored, "--now", "2024-12-31")[0] == 1
     assert run("export", *landed, "--jdbc-url", jdbc_url) == (0, "inserted 4, rejected 0")
+    from_mark = run("export", *landed, "--jdbc-url", jdbc_url, "--from-mark")
+    assert from_mark == (0, "inserted 0, rejected 0")
+    assert run("release", *stored, *landed) == (0, "released 0")
+    assert run("repair", *stored, *landed) == (0, "repaired 0")
+    assert "Five euros for each letter" in run("describe", *stored)[1]
     assert rows_of(warehouse.read(FACT), "comic_id") == [(1,), (2,), (3,), (5,)]
 
-    run("stream", "unresolved", *stored, *landed, "--checkpoint", str(tmp_path / "progress"))
+    progress = ("--checkpoint", str(tmp_path / "progress"), "--max-files", "5")
+    run("stream", "unresolved", *stored, *landed, *progress)
     assert rows_of(warehouse.read(UNRESOLVED), "requested_num") == [(4,)]
 
 

@@ -3,11 +3,13 @@
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedmart.plans.ingest import planning
 from feedmart.plans.ingest.batch import RejectedRecordsError
 from feedmart.plans.ingest.loader import Loader
 from feedmart.schemas import BACKFILL_REQUEST, QUARANTINE, RAW
+from feedmart.sources import warehouse as storage
 from tests.building import EARLIER, GREATEST, NOW, comic, frame, raw_rows, responses
 from tests.comparing import rows_of
 
@@ -71,14 +73,31 @@ def test_the_added_rows_are_still_known_after_later_loads(spark, warehouse, load
     assert rows_of(first.added, "num") == [(2**50,)]
 
 
-def test_a_load_killed_while_committing_loses_and_doubles_nothing(spark, warehouse, loader):
-    # The killed job had published the file with id 4, and staged the one with ids 2 and 3.
-    warehouse.append(RAW, raw_rows(spark, [1, 4]))
-    staged = f"{warehouse.files_of(RAW)}/_temporary/0/task_202501010000_0001_m_000000"
-    raw_rows(spark, [2, 3]).write.parquet(staged)
+@pytest.mark.parametrize("leaves_staged_files", [True, False])
+@pytest.mark.parametrize("other_load_follows", [True, False])
+def test_a_load_killed_while_committing_loses_and_doubles_nothing(
+    spark, warehouse, loader, monkeypatch, leaves_staged_files, other_load_follows
+):
+    write = storage._write
 
-    assert loader.incremental_load(responses(spark, *map(comic, [2, 3, 4]))).inserted == 2
-    assert rows_of(warehouse.read(RAW), "num") == [(1,), (2,), (3,), (4,)]
+    def publish_the_last_id_and_die(table, rows, folder):
+        write(table, rows.where(F.col("num") == 5), folder)
+        if leaves_staged_files:
+            staged = f"{folder}/_temporary/0/task_202501010000_0001_m_000000"
+            raw_rows(spark, [3, 4]).write.parquet(staged)
+        raise InterruptedError
+
+    warehouse.append(RAW, raw_rows(spark, [2]))
+    feed = responses(spark, *map(comic, range(1, 6)))
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(storage, "_write", publish_the_last_id_and_die)
+        loader.incremental_load(feed)
+    if other_load_follows:
+        assert loader.backfill(feed, 1, 1).inserted == 1
+    assert warehouse.was_interrupted(RAW)
+
+    Loader(storage.Warehouse(spark, warehouse.location), NOW).incremental_load(feed)
+    assert rows_of(warehouse.read(RAW), "num") == [(1,), (2,), (3,), (4,), (5,)]
     assert not warehouse.was_interrupted(RAW)
 
 
@@ -102,6 +121,15 @@ def test_strict_load_fails_before_it_writes(spark, warehouse):
     assert strict.backfill(responses(spark, comic(1))).inserted == 1
 
 
+def test_strict_load_minds_only_rejects_that_are_not_yet_quarantined(spark, warehouse, loader):
+    strict, old = Loader(warehouse, NOW, strict=True), [comic("n/a"), comic(1)]
+    loader.backfill(responses(spark, *old))
+    assert strict.backfill(responses(spark, *old, comic(2)), 2, 2).inserted == 1
+    with pytest.raises(RejectedRecordsError, match="1 invalid, starting at arrival 5: bad_key"):
+        strict.incremental_load(responses(spark, *old, comic(2), comic(3), comic(None)))
+    assert loaded_ids(warehouse) == [1, 2] and warehouse.read(QUARANTINE).count() == 1
+
+
 def test_requested_ranges_may_be_as_wide_as_the_ids(spark, warehouse, loader):
     feed = responses(spark, *map(comic, [1, 2, 3, 2**40, 2**50, GREATEST]))
     asked = requests(spark, (2, 2**41), (3, 3), (1, 0), (2**51, None))

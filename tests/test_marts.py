@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from feedmart.functions.measures import reviews_measure, views_measure
 from feedmart.plans.marts import models, publishing
-from feedmart.plans.marts.queries import dim_date
+from feedmart.plans.marts.dictionary import data_dictionary
+from feedmart.plans.marts.queries import dim_date, document_warehouse
 from feedmart.schemas import DIM_COMICS, DIM_DATE, FACT, RAW
 from feedmart.sources.jdbc import Database
 from feedmart.sources.warehouse import Warehouse
+from feedmart.statements import statement
 from tests.building import frame, raw_rows
-from tests.comparing import rows_of
+from tests.comparing import assert_matches_sql, rows_of
 
 COMICS = [
     (1, "Night Shift 2", 2006, 1, 1),
@@ -89,6 +91,23 @@ def test_extending_gives_the_tables_of_a_rebuild(spark, warehouse):
     assert extended == contents(warehouse)
 
 
+def test_the_dictionary_lists_each_column_with_its_checks(spark, snapshot_folder):
+    listed = document_warehouse(spark, snapshot_folder)
+    worded = ("model_description", "column_description")
+    assert_matches_sql(listed.drop(*worded), snapshot_folder, statement("model_columns"))
+
+
+def test_descriptions_survive_a_rebuild_and_a_new_catalog(spark, warehouse):
+    publishing.rebuild(warehouse)
+    described = sorted(data_dictionary(warehouse).collect())
+    assert len(described) == 47
+    assert all(" " in row.model_description and " " in row.column_description for row in described)
+    publishing.rebuild(warehouse)
+    later = Warehouse(spark, warehouse.location, database="described_again")
+    publishing.register(later)
+    assert rows_of(data_dictionary(warehouse)) == rows_of(data_dictionary(later)) == described
+
+
 def test_exported_marts_replace_those_of_the_database(spark, warehouse, jdbc_url):
     database = Database(spark, jdbc_url)
     database.replace([(FACT, frame(spark, FACT.schema, [{"fact_id": "left over"}]), "fact_id")])

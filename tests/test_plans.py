@@ -10,6 +10,7 @@ from feedmart.plans.marts import models
 from feedmart.plans.quality.suite import quality_report
 from feedmart.schemas import MODEL_KEYS, RAW
 from feedmart.sources.snapshot import Snapshot
+from feedmart.streaming import unresolved
 from tests.building import raw_rows
 
 
@@ -36,7 +37,8 @@ def shuffles(plan: str) -> int:
 
 
 def test_a_load_decodes_once_and_drops_copies_before_its_only_shuffle(plan_of, snapshot):
-    plan = plan_of(records.first_copies(records.feed_records(snapshot.responses)))
+    landed = snapshot.spark.read.parquet(f"{snapshot.folder}/feed_landing.parquet")
+    plan = plan_of(records.first_copies(records.feed_records(landed)))
     assert plan.count("from_json(") == 1 and shuffles(plan) == 1
     assert "partial_min_by" in plan and "Python" not in plan
 
@@ -49,6 +51,12 @@ def test_a_batch_is_compared_only_with_the_stored_ids_near_its_own(plan_of, snap
     assert "ReadSchema: struct<num:bigint>" in plan and shuffles(plan_of(unseen)) == 0
 
 
+def test_open_fetches_are_compared_only_with_the_stored_ids_near_them(plan_of, snapshot):
+    attempts = snapshot.spark.range(40, 43).toDF(unresolved.KEY)
+    plan = plan_of(unresolved.stored_ids_near(attempts, snapshot.linked_warehouse()), "formatted")
+    assert "GreaterThanOrEqual(num,40), LessThanOrEqual(num,42)" in plan
+
+
 def test_the_newest_record_is_found_without_sorting(plan_of):
     plan = plan_of("latest_record")
     assert plan.count("from_json(") == 1 and "Sort [" not in plan

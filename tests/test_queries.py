@@ -5,6 +5,7 @@ import pytest
 from feedmart.catalog import QUERIES
 from feedmart.statements import statement
 from tests.comparing import assert_matches_sql, rows_of, run_sql
+from tests.hostile import hostile_tables, write_snapshot
 
 # Views and reviews are drawn, so SQL states the other columns and test_marts checks the draws.
 WITH_DRAWN_MEASURES = {
@@ -14,17 +15,48 @@ WITH_DRAWN_MEASURES = {
 TESTED_ON_THEIR_OWN = {
     "approx_distinct_ids",
     "comic_segments",
+    "document_warehouse",
     "refresh_run_history",
     "views_regression",
 }
+# These take another path, with salted joins, when their smaller tables are large.
+WITH_LOOKUPS = (
+    "approx_measure_quantiles",
+    "await_new_comic",
+    "backfill_all_or_nothing",
+    "backfill_ranges",
+    "catch_up_scheduled_loads",
+    "check_relationships",
+    "costliest_per_view",
+    "fact_comic_metrics",
+    "fetch_id_ranges",
+    "load_history",
+    "record_versions",
+    "refetch_rounds",
+    "release_quarantine",
+    "repair_stored_comics",
+    "scheduled_refresh",
+    "stream_refresh_marts",
+    "stream_unresolved_fetches",
+    "top_viewed_per_year",
+)
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() - TESTED_ON_THEIR_OWN))
-def test_query_matches_its_sql(spark, snapshot_folder, name):
-    result = QUERIES[name](spark, snapshot_folder)
+def assert_query_matches_its_sql(spark, folder, name):
+    result = QUERIES[name](spark, folder)
     if name in WITH_DRAWN_MEASURES:
         result = result.drop("views", "reviews")
-    assert_matches_sql(result, snapshot_folder, statement(WITH_DRAWN_MEASURES.get(name, name)))
+    assert_matches_sql(result, folder, statement(WITH_DRAWN_MEASURES.get(name, name)))
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - TESTED_ON_THEIR_OWN))
+def test_query_matches_its_sql(spark, snapshot_folder, name):
+    assert_query_matches_its_sql(spark, snapshot_folder, name)
+
+
+@pytest.mark.parametrize("name", WITH_LOOKUPS)
+def test_query_matches_its_sql_when_nothing_can_be_broadcast(spark, tmp_path, no_broadcasts, name):
+    assert_query_matches_its_sql(spark, str(write_snapshot(tmp_path, **hostile_tables())), name)
 
 
 def test_distinct_id_estimates_are_close(spark, snapshot_folder):

@@ -56,6 +56,22 @@ def test_a_rerun_after_a_stop_duplicates_nothing(spark, warehouse, stop_after_wr
     assert rows_of(warehouse.read(QUARANTINE), "num") == [(3,)]
 
 
+def test_the_feed_is_read_once_by_a_closed_gate_an_open_one_and_a_retry(spark, warehouse):
+    warehouse.append(RAW, raw_rows(spark, [1]))
+    landed = responses(spark, comic(1), comic(2), todays_comic(3))
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    feed = landed.mapInArrow(counting, landed.schema)
+    for now, status in ((NOW - timedelta(days=2), "gate_closed"), (NOW, "success"), (NOW, "success")):
+        rows_read.value = 0
+        assert (refresh(warehouse, feed, now).status, rows_read.value) == (status, 3)
+
+
 def test_run_history_shows_that_a_retry_adds_nothing(spark, data_dir):
     folder = str(data_dir / "sf0.001")
     _, [(before, after, facts, failed)] = run_sql(

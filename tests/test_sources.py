@@ -1,4 +1,4 @@
-"""The warehouse, landing folders, scratch space, HTTP and JDBC. No test opens a port."""
+"""The warehouse, landing folders, scratch space, and HTTP. No test opens a port."""
 
 import io
 import time
@@ -9,21 +9,17 @@ from types import SimpleNamespace
 from uuid import uuid4
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from feedmart.functions.dates import utc_now
 from feedmart.plans.ingest import fetching
-from feedmart.plans.ingest.batch import RejectedRecordsError
-from feedmart.plans.ingest.loader import load_database
 from feedmart.plans.monitoring.fetches import waiting_runs
 from feedmart.schemas import BACKFILL_REQUEST, POLL, RAW, RESPONSE, Table
 from feedmart.sources import scratch
 from feedmart.sources.http import Feed, http_transport
-from feedmart.sources.jdbc import Database
 from feedmart.sources.landing import Landing
 from feedmart.sources.warehouse import Warehouse
-from tests.building import EARLIER, GREATEST, NOW, comic, frame, raw_rows, responses
+from tests.building import GREATEST, NOW, comic, frame, raw_rows, responses
 from tests.comparing import rows_of
 
 
@@ -118,6 +114,64 @@ def test_failed_requests_become_answers(monkeypatch, failure, answer):
     assert http_transport()("https://feed.example/1.json", 10) == answer
 
 
+class SlowAnswer(io.BytesIO):
+    """A made-up answer that comes byte by byte, and then still owes ``length`` bytes."""
+
+    status = 200
+
+    def __init__(self, body: bytes, pause: float, length: int = 0):
+        super().__init__(body)
+        self.pause, self.length = pause, length
+
+    def read1(self, size):
+        time.sleep(self.pause)
+        return super().read1(1)
+
+
+@pytest.mark.parametrize(
+    ("body", "pause", "owed", "answer"),
+    [
+        (b"whole", 0.001, 0, (200, "whole")),
+        (b"x" * 500, 0.05, 0, (None, None)),
+        (b"x", 5, 0, (None, None)),
+        (b"cut o", 0, 2, (None, None)),
+    ],
+    ids=["in time", "trickling", "stalled", "cut off"],
+)
+def test_a_body_comes_whole_by_the_deadline_or_not_at_all(monkeypatch, body, pause, owed, answer):
+    monkeypatch.setattr("urllib.request.urlopen", lambda url, timeout: SlowAnswer(body, pause, owed))
+    started = time.monotonic()
+    assert http_transport()("https://feed.example/1.json", 1) == answer
+    assert time.monotonic() - started < 3
+
+
+def test_a_stopped_download_goes_on_after_its_last_landed_slice(spark, tmp_path):
+    def feed(broken_url):
+        def transport(url, timeout):
+            assert url != broken_url, "stopped on purpose"
+            return 200, '{"num": 12}'
+
+        return Feed("newest", "{num}", parallelism=2, slice_ids=4, transport=transport)
+
+    landing = Landing(spark, str(tmp_path / "landing"))
+    with pytest.raises(Exception, match="stopped on purpose"):
+        fetching.download_range(feed(broken_url="7"), 1, 10, landing)
+    assert landing.read().count() == 1 + 4
+    assert fetching.download_range(feed(broken_url=None), 1, 10, landing) == 1 + 6
+
+    landed = rows_of(landing.read(), "arrival_seq", "requested_num")
+    assert [num for _, num in landed] == [None, 1, 2, 3, 4, None, 5, 6, 7, 8, 9, 10]
+    assert len(dict(landed)) == len(landed) and landing.downloads.unfinished() == []
+
+
+def test_row_numbers_are_reserved_without_reading_the_rows_again(spark, tmp_path, monkeypatch):
+    landing = Landing(spark, str(tmp_path / "landing"))
+    landing.append(responses(spark, comic(1), first_seq=98))
+    assert landing.reserve(5) == 99 and landing.read().count() == 1
+    monkeypatch.delattr(Landing, "read")
+    assert (landing.reserve(1), landing.reserve(1)) == (104, 105)
+
+
 def test_downloads_land_each_id_once_and_keep_failures(spark, feed_folder, tmp_path):
     feed = Feed(f"{feed_folder}/newest.json", f"{feed_folder}/{{num}}.json")
     landing = Landing(spark, str(tmp_path / "landing"))
@@ -170,34 +224,3 @@ def test_requests_are_sent_once_and_only_a_few_at_a_time(spark, tmp_path):
     spans = [tuple(map(float, note.read_text().split())) for note in tmp_path.iterdir()]
     assert len(spans) == 30
     assert max(sum(start <= at < end for start, end in spans) for at, _ in spans) <= 3
-
-
-@pytest.fixture
-def database(spark, jdbc_url):
-    return Database(spark, jdbc_url)
-
-
-def test_a_database_gets_only_valid_unseen_comics(spark, database):
-    assert database.insert_new(RAW, raw_rows(spark, [1]), "num") == 1
-    longest = "\U0001f600" * 255
-    feed = responses(spark, comic(1), comic(2, day="x"), comic(GREATEST, title=longest))
-    with pytest.raises(RejectedRecordsError):
-        load_database(database, feed, NOW, strict=True)
-    assert load_database(database, feed, NOW).inserted == 1
-    assert load_database(database, feed, NOW).inserted == 0
-    assert rows_of(database.read(RAW, "num"), "num", "title", "transcript", "inserted_at") == [
-        (1, "Stored", None, EARLIER),
-        (GREATEST, longest, None, NOW),
-    ]
-
-
-def test_rows_staged_twice_by_a_repeated_task_are_inserted_once(spark, database):
-    assert database.insert_new(RAW, raw_rows(spark, [1, 2, 1, 2]), "num") == 2
-
-
-def test_a_refused_row_leaves_the_database_as_it_was(spark, database):
-    with pytest.raises(Py4JJavaError, match="NULL"):
-        database.insert_new(RAW, raw_rows(spark, [1, 2, None, 4]), "num")
-    assert database.read(RAW, "num").isEmpty()
-    tables = spark.read.jdbc(database.url, "(SELECT tablename, tabletype FROM sys.systables) t")
-    assert [name for name, kind in tables.collect() if kind == "T"] == ["raw_comics"]

@@ -8,10 +8,11 @@ from pyspark.errors import StreamingQueryException
 
 from feedmart.plans.ingest.loader import Loader
 from feedmart.plans.marts import publishing
-from feedmart.schemas import DIM_COMICS, FACT, POLL, QUARANTINE, RAW, RESPONSE, ddl
+from feedmart.schemas import DIM_COMICS, FACT, POLL, QUARANTINE, RAW, RESPONSE
 from feedmart.sources.landing import Landing
+from feedmart.sources.warehouse import Warehouse
 from feedmart.streaming import alerts, loads, monitors, unresolved
-from feedmart.streaming.runner import Runner, replay
+from feedmart.streaming.runner import Runner, await_stream, replay
 from tests.building import EARLIER, NOW, comic, frame, raw_rows, responses, todays_comic
 from tests.comparing import rows_of
 
@@ -24,7 +25,7 @@ def deliver(spark, tmp_path):
         landing = Landing(spark, str(tmp_path / "landing"), schema)
         if rows is not None:
             landing.append(frame(spark, schema, rows) if isinstance(rows, list) else rows)
-        job(landing.stream(), target, Runner(str(tmp_path / checkpoint))).awaitTermination()
+        return await_stream(job(landing.stream(), target, Runner(str(tmp_path / checkpoint))))
 
     return land_and_run
 
@@ -69,6 +70,22 @@ def test_marts_heal_after_a_stop(spark, deliver, warehouse, stop_after_writing,
     ]
 
 
+def test_marts_are_compared_with_the_raw_table_only_after_another_write(
+    spark, deliver, warehouse, monkeypatch
+):
+    loader, read, tables_read = Loader(warehouse, NOW), Warehouse.read, []
+    deliver(loads.refresh_marts, loader, responses(spark, comic(1)))
+    monkeypatch.setattr(
+        Warehouse, "read", lambda self, table: tables_read.append(table) or read(self, table)
+    )
+    deliver(loads.refresh_marts, loader, responses(spark, comic(2), first_seq=2))
+    assert DIM_COMICS not in tables_read and FACT not in tables_read
+
+    warehouse.append(RAW, raw_rows(spark, [2**50]))
+    deliver(loads.refresh_marts, loader)
+    assert rows_of(warehouse.read(FACT), "comic_id") == [(1,), (2,), (2**50,)]
+
+
 def test_a_running_stream_has_the_marts_current_after_each_batch(spark, warehouse, tmp_path):
     landing = Landing(spark, str(tmp_path / "landing"))
     runner = Runner(str(tmp_path / "progress"), every="1 second")
@@ -102,6 +119,18 @@ def test_health_counts_late_rows_and_no_row_twice(deliver, warehouse, stop_after
     ]
 
 
+def test_verdict_counts_survive_a_stop_between_their_writes(
+    spark, deliver, warehouse, stop_after_writing
+):
+    stop_after_writing(monitors.VERDICTS.marks_table)
+    with pytest.raises(StreamingQueryException, match="InterruptedError"):
+        deliver(monitors.watch_quality, warehouse, responses(spark, comic(1), comic(2), comic(None)))
+    assert warehouse.read(monitors.VERDICTS.table).isEmpty()
+    deliver(monitors.watch_quality, warehouse)
+    counts = rows_of(warehouse.read(monitors.VERDICTS.table))
+    assert counts == [(EARLIER.date(), "bad_key", 1), (EARLIER.date(), "ok", 2)]
+
+
 def test_a_late_poll_replaces_the_first_sighting(deliver, warehouse):
     noon, dawn = datetime(2025, 1, 1, 12), datetime(2025, 1, 1, 5, 0, 0, 123456)
     first = [(1, 10, noon, 200, todays_comic(9)), (2, 10, NOW, 200, comic(8))]
@@ -133,15 +162,29 @@ def test_a_success_clears_an_id_for_good(spark, deliver, warehouse, stop_after_w
     assert open_ids() == []
 
 
-def test_an_alert_spans_restarts_and_is_raised_once_its_hour_is_over(spark, deliver, tmp_path):
-    raised, minute = str(tmp_path / "raised"), timedelta(minutes=1)
+def test_an_alert_spans_restarts_and_is_raised_once_its_hour_is_over(deliver, warehouse):
+    minute = timedelta(minutes=1)
+    during = partial(alerts.watch_failures, clock=lambda: EARLIER + 59 * minute)
     first = [(1, 1, EARLIER, None, None), (2, 2, EARLIER + 59 * minute, 503, None)]
-    deliver(alerts.watch_failures, raised, [*first, (3, 3, EARLIER, 200, comic(3))])
-    deliver(alerts.watch_failures, raised, [*first, (900, 4, EARLIER + minute, 200, "")])
-    assert spark.read.schema(ddl(alerts.ALERT)).parquet(raised).isEmpty()
+    deliver(during, warehouse, [*first, (3, 3, EARLIER, 200, comic(3))])
+    deliver(during, warehouse, [*first, (900, 4, EARLIER + minute, 200, "")])
+    assert warehouse.read(alerts.ALERTS).isEmpty()
+
+    deliver(alerts.watch_failures, warehouse, [(901, 4, NOW, 200, comic(4))])
+    assert rows_of(warehouse.read(alerts.ALERTS)) == [(EARLIER, EARLIER + 60 * minute, 4, 3)]
+
+
+def test_late_rows_tip_their_hour_and_those_behind_the_watermark_are_counted(deliver, warehouse):
+    def raised():
+        return rows_of(warehouse.read(alerts.ALERTS), "window_start", "responses", "failures")
 
-    deliver(alerts.watch_failures, raised, [(901, 4, NOW, 200, comic(4))])
-    assert rows_of(spark.read.parquet(raised)) == [(EARLIER, EARLIER + 60 * minute, 4, 3)]
+    old, ancient = NOW - timedelta(days=9), NOW - timedelta(days=12)
+    deliver(alerts.watch_failures, warehouse, [(1, 1, old, 200, comic(1)), (2, 2, NOW, 503, None)])
+    assert raised() == [(NOW, 1, 1)]
+    late = [(3, 3, old, 500, None), (4, 4, ancient, 500, None)]
+    late += [(seq, 5, NOW, 200, comic(5)) for seq in (5, 6)]
+    assert deliver(alerts.watch_failures, warehouse, late) == 1
+    assert raised() == [(old, 2, 1)]
 
 
 def test_replay_delivers_everything_in_order(spark, tmp_path):
