@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from feedmart.functions.dates import date_literal
 from feedmart.operators.joins import lookup
 from feedmart.operators.ranges import repeat_rows
-from feedmart.operators.reshaping import literal_rows, stack
+from feedmart.operators.reshaping import any_of, literal_rows, row_of, rows_where, stack
 from feedmart.sources.scratch import checkpointed
 
 Models = Mapping[str, DataFrame]
@@ -31,10 +31,6 @@ class Check(ABC):
     def violations(self, models: Models) -> DataFrame:
         """One row per failure; empty if the check passes."""
 
-    def failures(self, models: Models) -> DataFrame:
-        """Rows whose column ``failures`` adds up to the number of violations."""
-        return self.violations(models).select(F.lit(1).alias("failures"))
-
 
 @dataclass(frozen=True)
 class RowCheck(Check):
@@ -70,7 +66,23 @@ class NotFuture(RowCheck):
 
 
 @dataclass(frozen=True)
-class Unique(Check):
+class ValueCheck(Check):
+    """A check that can count its violations from how often each value occurs."""
+
+    @abstractmethod
+    def suspects(self, models: Models) -> DataFrame:
+        """The column of the rows that matter, with ``own`` false for those of another model."""
+
+    def failures_of_value(self, own: Column, others: Column) -> Column:
+        """The violations due to a value that so many suspects hold."""
+        return F.lit(1)
+
+    def _own(self, rows: DataFrame, own: bool = True) -> DataFrame:
+        return rows.select(self.column, F.lit(own).alias("own"))
+
+
+@dataclass(frozen=True)
+class Unique(ValueCheck):
     """No value occurs twice; violations are the repeated values with their ``occurrences``."""
 
     name = "unique"
@@ -78,21 +90,29 @@ class Unique(Check):
     def violations(self, models: Models) -> DataFrame:
         return _occurrences(models[self.model], self.column).where(F.col("occurrences") > 1)
 
+    def suspects(self, models: Models) -> DataFrame:
+        return self._own(models[self.model])
+
+    def failures_of_value(self, own: Column, others: Column) -> Column:
+        return F.when(own > 1, 1)
+
 
 @dataclass(frozen=True)
-class AcceptedValues(Check):
+class AcceptedValues(ValueCheck):
     """Only ``values`` occur; violations are the others with their ``occurrences``."""
 
     name = "accepted_values"
     values: tuple
 
     def violations(self, models: Models) -> DataFrame:
-        others = models[self.model].where(~F.col(self.column).isin(*self.values))
-        return _occurrences(others, self.column)
+        return _occurrences(self.suspects(models), self.column)
+
+    def suspects(self, models: Models) -> DataFrame:
+        return self._own(models[self.model].where(~F.col(self.column).isin(*self.values)))
 
 
 @dataclass(frozen=True)
-class InRange(Check):
+class InRange(ValueCheck):
     """Values lie from ``low`` through ``high``; violations are the distinct values outside."""
 
     name = "in_range"
@@ -100,12 +120,14 @@ class InRange(Check):
     high: float
 
     def violations(self, models: Models) -> DataFrame:
-        outside = ~F.col(self.column).between(self.low, self.high)
-        return models[self.model].where(outside).select(self.column).distinct()
+        return self.suspects(models).select(self.column).distinct()
+
+    def suspects(self, models: Models) -> DataFrame:
+        return self._own(models[self.model].where(~F.col(self.column).between(self.low, self.high)))
 
 
 @dataclass(frozen=True)
-class Relationship(Check):
+class Relationship(ValueCheck):
     """Each value occurs in the same column of ``parent``; violations are the orphaned rows.
 
     Both sides are reduced to their distinct keys before they meet.
@@ -115,15 +137,16 @@ class Relationship(Check):
     parent: str
 
     def violations(self, models: Models) -> DataFrame:
-        orphans = checkpointed(self._orphans(models).select(self.column))
+        keys = models[self.model].select(self.column).dropna().distinct()
+        parents = models[self.parent].select(self.column).distinct()
+        orphans = checkpointed(keys.join(parents, self.column, "left_anti"))
         return lookup(models[self.model], orphans, self.column, "left_semi")
 
-    def failures(self, models: Models) -> DataFrame:
-        return self._orphans(models).select(F.col("occurrences").alias("failures"))
+    def suspects(self, models: Models) -> DataFrame:
+        return self._own(models[self.model]).union(self._own(models[self.parent], own=False))
 
-    def _orphans(self, models: Models) -> DataFrame:
-        parents = models[self.parent].select(self.column).distinct()
-        return _occurrences(models[self.model], self.column).join(parents, self.column, "left_anti")
+    def failures_of_value(self, own: Column, others: Column) -> Column:
+        return F.when(others == 0, own)
 
 
 @dataclass(frozen=True)
@@ -148,7 +171,7 @@ class Reconciles(Check):
         return repeat_rows(mismatches.select(self.key, "actual", "expected", pairs), "pairs")
 
     def failures(self, models: Models) -> DataFrame:
-        """All pairs of a key less those that agree, so that no pair is ever formed."""
+        """Per key, its ``failures``: all pairs less those that agree, so that none is formed."""
         actual, expected = self._amounts(models)
         sides = stack([actual.withColumn("own", F.lit(1)), expected.withColumn("theirs", F.lit(1))])
         agreeing = F.sum(F.col("own") * F.col("theirs"))
@@ -172,20 +195,23 @@ class Reconciles(Check):
 def run_checks(checks: Sequence[Check], models: Models) -> DataFrame:
     """One row per check: ``model``, ``check_name``, ``column_name``, ``failures``, ``passed``.
 
-    All row checks of a model share one scan. Each other check reads only the columns it needs.
+    All row checks of a model share one scan, and all value checks share one shuffle. Each scan
+    reads only the columns it needs.
     """
-    row_checks = defaultdict(list)
-    counts = []
+    row_checks, value_checks, counts = defaultdict(dict), {}, []
     for number, check in enumerate(checks):
         if isinstance(check, RowCheck):
-            row_checks[check.model].append(F.count_if(check.offends()).alias(str(number)))
+            row_checks[check.model][number] = check.offends()
+        elif isinstance(check, ValueCheck):
+            value_checks[number] = check
         else:
-            counts.append(check.failures(models).selectExpr(f"'{number}' AS number", "failures"))
-    for model, fused in row_checks.items():
-        counts.append(models[model].agg(*fused).unpivot([], None, "number", "failures"))
+            counts.append(check.failures(models).select(F.lit(number).alias("number"), "failures"))
+    counts += [_row_failures(models[model], offences) for model, offences in row_checks.items()]
+    if value_checks:
+        counts.append(_value_failures(value_checks, models))
 
     labels = ["model", "check_name", "column_name"]
-    names = [(str(n), check.model, check.name, check.column) for n, check in enumerate(checks)]
+    names = [(n, check.model, check.name, check.column) for n, check in enumerate(checks)]
     listed = literal_rows(counts[0].sparkSession, ["number", *labels], names)
     failures = F.zeroifnull(F.sum("failures"))
     return (
@@ -200,5 +226,32 @@ def run_checks(checks: Sequence[Check], models: Models) -> DataFrame:
     )
 
 
+def _row_failures(rows: DataFrame, offences: Mapping[int, Column]) -> DataFrame:
+    cases = [
+        (offends, row_of(number=F.lit(number), failures=F.lit(1)))
+        for number, offends in offences.items()
+    ]
+    return rows.where(any_of(offences.values())).select(rows_where(cases))
+
+
+def _value_failures(checks: Mapping[int, ValueCheck], models: Models) -> DataFrame:
+    suspects = stack(
+        check.suspects(models).selectExpr(
+            f"{number} AS number", f"CAST(`{check.column}` AS string) AS value", "own"
+        )
+        for number, check in checks.items()
+    )
+    failures = (
+        F.when(F.col("number") == number, check.failures_of_value(F.col("own"), F.col("others")))
+        for number, check in checks.items()
+    )
+    return (
+        suspects.dropna(subset="value")
+        .groupBy("number", "value")
+        .agg(F.count_if("own").alias("own"), F.count_if(~F.col("own")).alias("others"))
+        .select("number", F.coalesce(*failures).alias("failures"))
+    )
+
+
 def _occurrences(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.dropna(subset=columns).groupBy(*columns).agg(F.count("*").alias("occurrences"))

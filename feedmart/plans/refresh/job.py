@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedmart.functions.dates import utc_now
 from feedmart.operators.joins import lookup
+from feedmart.operators.reshaping import stack
 from feedmart.plans.ingest.batch import Tail
 from feedmart.plans.ingest.loader import Loader, LoadResult
 from feedmart.plans.marts import publishing
@@ -90,10 +91,14 @@ def _load_and_publish(loader: Loader, tail: Tail, keep_marts: bool) -> LoadResul
 
 def _log_run(warehouse: Warehouse, run: Run) -> None:
     outcome = {name: F.lit(value) for name, value in asdict(run).items()}
-    sizes = {
-        "raw_rows": warehouse.read(RAW).agg(F.count("*")).scalar(),
-        "fact_rows": warehouse.read(FACT).agg(F.count("*")).scalar(),
-    }
-    numbered = warehouse.read(RUN_LOG).agg((F.zeroifnull(F.max("run_no")) + 1).alias("run_no"))
-    entry = numbered.withColumns({**outcome, **sizes, "status": F.lit(run.status)})
-    warehouse.append(RUN_LOG, entry)
+    rows = [
+        warehouse.read(RUN_LOG).select("run_no"),
+        warehouse.read(RAW).select(F.lit(1).alias("raw")),
+        warehouse.read(FACT).select(F.lit(1).alias("fact")),
+    ]
+    entry = stack(rows).agg(
+        (F.zeroifnull(F.max("run_no")) + 1).alias("run_no"),
+        F.count("raw").alias("raw_rows"),
+        F.count("fact").alias("fact_rows"),
+    )
+    warehouse.append(RUN_LOG, entry.withColumns({**outcome, "status": F.lit(run.status)}))

@@ -67,7 +67,8 @@ def test_the_feed_is_read_once_by_a_closed_gate_an_open_one_and_a_retry(spark, w
             yield batch
 
     feed = landed.mapInArrow(counting, landed.schema)
-    for now, status in ((NOW - timedelta(days=2), "gate_closed"), (NOW, "success"), (NOW, "success")):
+    early = NOW - timedelta(days=2)
+    for now, status in ((early, "gate_closed"), (NOW, "success"), (NOW, "success")):
         rows_read.value = 0
         assert (refresh(warehouse, feed, now).status, rows_read.value) == (status, 3)
 
