@@ -17,7 +17,8 @@ _STRICT = {
 # No text can hold this, because it did not exist when the text was written.
 _SEAL = uuid4().hex
 
-_MAY_HOLD_A_FRACTION = r"\d(?:\.|[eE][+-]?)\d"
+# A digit before a point or an exponent. Anchored, the search never starts over.
+_MAY_HOLD_A_FRACTION = r"\A(?>\D*)(?:(?>\d+)(?![.eE][-+\d])(?>\D*))*+\d"
 # From the last match on: all up to the next fraction or power outside a string, and that number.
 _NEXT_FRACTION = (
     r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d++(?![.eE]))*+)'
@@ -58,14 +59,15 @@ def with_json_object(
         f"items array<{sql_type}>, broken string",
         _STRICT,
     )
-    items = F.col(name)["items"]
-    content = F.get(items, 0)
-    seal = F.when(F.col(name)["broken"].isNull(), F.get(items, 1)[seal_key])
-    opened = F.when(seal == _SEAL, content)
-    if keys:
-        values = (F.regexp_replace(content[key], _WRAPPING, "").alias(key) for key in keys)
-        opened = opened.when(seal == wrapped_seal, F.struct(*values))
-    return rows.withColumn(name, F.explode(F.array(decoded))).withColumn(name, opened)
+
+    def opened(parsed: Column) -> Column:
+        content = F.get(parsed["items"], 0)
+        seal = F.when(parsed["broken"].isNull(), F.get(parsed["items"], 1)[seal_key])
+        plain = F.when(seal == _SEAL, content)
+        values = [F.regexp_replace(content[key], _WRAPPING, "").alias(key) for key in keys or ()]
+        return plain.when(seal == wrapped_seal, F.struct(*values)) if keys else plain
+
+    return rows.withColumn(name, F.explode(F.transform(F.array(decoded), opened)))
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -77,5 +79,5 @@ def spread(scan: DataFrame) -> DataFrame:
     cores = scan.sparkSession.sparkContext.defaultParallelism
     if len(scan.inputFiles()) >= cores:
         return scan
-    busy = scan.select(F.spark_partition_id()).distinct().count()
-    return scan.repartition(cores) if 2 * busy <= cores else scan
+    busy = scan.select(F.spark_partition_id().alias("task")).agg(F.size(F.collect_set("task")))
+    return scan.repartition(cores) if 2 * busy.first()[0] <= cores else scan
