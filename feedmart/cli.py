@@ -88,7 +88,8 @@ def repair(spark: SparkSession, options: Namespace) -> None:
 
 def export(spark: SparkSession, options: Namespace) -> None:
     """Load the landed comics into the raw table of a relational database."""
-    loader = DatabaseLoader(Database.logged_in(spark, options.jdbc_url), options.now, options.strict)
+    database = Database.logged_in(spark, options.jdbc_url)
+    loader = DatabaseLoader(database, options.now, options.strict)
     load = loader.incremental_load if options.from_mark else loader.backfill
     result = load(spread(_landing(spark, options).read(options.since)))
     print(f"inserted {result.inserted}, rejected {result.rejected}")
@@ -119,10 +120,12 @@ def describe(spark: SparkSession, options: Namespace) -> None:
 
 
 def compact(spark: SparkSession, options: Namespace) -> None:
-    """Rewrite the tables that grow by many small loads, in order of id."""
+    """Rewrite the tables that grow by many small loads or streamed batches."""
     warehouse = _warehouse(spark, options)
     for table, key in ((RAW, "num"), (DIM_COMICS, "comic_id"), (FACT, "comic_id")):
         warehouse.compact(table, key)
+    for counter in monitors.COUNTERS:
+        counter.compact(warehouse)
 
 
 def stream(spark: SparkSession, options: Namespace) -> None:

@@ -151,8 +151,6 @@ class Warehouse:
         are left to the owner of the folder.
         """
         self._require_own(table)
-        if table.partition_by:
-            raise ValueError(f"{table.name} is partitioned, and can only be appended to")
         last = self._versions(table).last_match(_ANY_VERSION)
         number = int(last[-_VERSION_DIGITS:]) + 1 if last else 1
         version = NewFolder(self.spark, self._version(table, number))
@@ -205,6 +203,9 @@ class Warehouse:
     def _register(self, table: Table, folder: str) -> None:
         name = self.full_name(table.name)
         layout = f"PARTITIONED BY ({_identifier(table.partition_by)})" if table.partition_by else ""
+        if table.partition_by:
+            # Or partitions would keep their old folders. The table is external: no file is removed.
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         columns = ", ".join(
             f"{_identifier(column)} {kind} {_comment(table.name, column)}"
             for column, kind in table.schema.items()

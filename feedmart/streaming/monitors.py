@@ -78,6 +78,15 @@ class Counter:
         unchanged = warehouse.read(self.table).where(~touched)
         warehouse.replace(self.table, unchanged.unionByName(recounted))
 
+    def compact(self, warehouse: Warehouse) -> None:
+        """Merge the marks that many batches have appended into one row per word."""
+        if warehouse.exists(self.marks_table):
+            merged = warehouse.read(self.marks_table).groupBy("month", *self.groups, "word").agg(
+                *(F.bit_or(name).alias(name) for name in self.counts),
+                *(F.min(name).alias(name) for name in self.minima),
+            )
+            warehouse.replace(self.marks_table, merged.orderBy("month", *self.groups, "word"))
+
 
 HOURLY_HEALTH = Counter(
     "fetch_health_hourly", "arrival_seq", {"hour": "timestamp_ntz"}, ("responses", "failures")
@@ -92,6 +101,7 @@ SIGHTINGS = Counter(
     ("polls", "hits"),
     {"first_hit": "struct<polled_at: timestamp_ntz, poll_id: bigint, run_id: bigint>"},
 )
+COUNTERS = (HOURLY_HEALTH, VERDICTS, SIGHTINGS)
 
 
 def watch_health(responses: DataFrame, warehouse: Warehouse, runner: Runner) -> StreamingQuery:

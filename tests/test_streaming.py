@@ -124,13 +124,23 @@ def test_verdict_counts_survive_a_stop_between_their_writes(
 ):
     stop_after_writing(monitors.VERDICTS.marks_table)
     with pytest.raises(StreamingQueryException, match="InterruptedError"):
-        deliver(monitors.watch_quality, warehouse, responses(spark, comic(1), comic(2), comic(None)))
+        deliver(monitors.watch_quality, warehouse, responses(spark, *map(comic, [1, 2, None])))
     assert warehouse.read(monitors.VERDICTS.table).isEmpty()
     deliver(monitors.watch_quality, warehouse)
     counts = rows_of(warehouse.read(monitors.VERDICTS.table))
     assert counts == [(EARLIER.date(), "bad_key", 1), (EARLIER.date(), "ok", 2)]
 
 
+def test_compacted_marks_still_recognise_a_repeated_row(spark, deliver, warehouse):
+    counter, rows = monitors.HOURLY_HEALTH, [(1, 7, EARLIER, None, None), (2, 7, NOW, None, None)]
+    deliver(monitors.watch_health, warehouse, rows)
+    deliver(monitors.watch_health, warehouse, [*rows, (3, 7, NOW, 200, comic(7))])
+    counter.compact(warehouse)
+    assert spark.table(warehouse.full_name(counter.marks_table.name)).count() == 2
+    deliver(monitors.watch_health, warehouse, rows)
+    assert rows_of(warehouse.read(counter.table)) == [(EARLIER, 1, 1), (NOW, 2, 1)]
+
+
 def test_a_late_poll_replaces_the_first_sighting(deliver, warehouse):
     noon, dawn = datetime(2025, 1, 1, 12), datetime(2025, 1, 1, 5, 0, 0, 123456)
     first = [(1, 10, noon, 200, todays_comic(9)), (2, 10, NOW, 200, comic(8))]
