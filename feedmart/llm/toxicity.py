@@ -98,7 +98,10 @@ def fit_toxicity(
     lexicon = Lexicon(
         _weigh(_independent_uses(hits), log_odds, max_terms), _exceptions(hits, max_terms)
     )
-    measured = examples.select(term_density(F.col("text"), lexicon), "toxic").toArrow()
+    # Faint terms fit the sample mostly by chance, and would pull the threshold down.
+    likely = {term: weight for term, weight in lexicon.weights.items() if weight >= 0.5}
+    density = term_density(F.col("text"), replace(lexicon, weights=likely))
+    measured = examples.select(density, "toxic").toArrow()
     densities, toxic = (column.to_numpy() for column in measured.columns)
     return replace(lexicon, threshold=_best_threshold(densities, toxic) or lexicon.threshold)
 
@@ -155,7 +158,7 @@ def _hits(examples: DataFrame, terms: Mapping[str, float]) -> DataFrame:
 
 def _independent_uses(hits: DataFrame) -> DataFrame:
     """Per term and label, the uses that differ in both their document and their neighbours."""
-    uses = F.least(F.count_distinct("doc_id"), F.count_distinct("before"), F.count_distinct("after"))
+    uses = F.least(*map(F.count_distinct, ("doc_id", "before", "after")))
     return _by_label(hits.groupBy("term", "toxic").agg(uses.alias("uses")), "term")
 
 
