@@ -99,7 +99,7 @@ class Matcher:
         if not len(self._automaton):
             return
         text = _spaced(words)
-        found = [(end + 1 - length, end, term) for end, (term, length) in self._automaton.iter(text)]
+        found = [(end + 1 - size, end, term) for end, (term, size) in self._automaton.iter(text)]
         excused_through = -1
         for start, end, term in sorted(found, key=lambda match: (match[0], -match[1])):
             if term is None:

@@ -106,11 +106,12 @@ def fit_quality(
     ignored. Without examples, every text that has a line scores 0.5.
     """
     sample = labelled_sample(documents, labels, "quality", max_examples)
-    examples = sample.select(
+    excerpts = sample.select(
         F.substring("text", 1, example_chars).alias("text"),
         (F.col("label").cast("int") == 1).cast("int").alias("good"),
         F.xxhash64("doc_id", "label").alias("order"),
-    ).toArrow().sort_by("order")
+    )
+    examples = excerpts.toArrow().sort_by("order")
     lines = Lines.of(examples["text"].combine_chunks())
     pairs = Chains(np.bincount(np.repeat(np.arange(len(examples)) // 2, lines.per_text)))
     good = np.repeat(examples["good"].to_numpy(), lines.per_text)

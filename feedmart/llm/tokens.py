@@ -27,7 +27,7 @@ _LETTER, _STOP, _BLANK = _byte_set(ascii_letters), _byte_set(".,;:!?"), _byte_se
 # Parts the words of one call to the tokenizer. It holds a blank, so no word can contain it.
 _SEPARATOR = "<next word>"
 # Has every kind of place where a tokenizer might look across the edge of a word.
-_PROBE = "It's  a\n\n test... Éa, b.c!? 1.5 x   y ́z\t \tΣΑΣ. \n"
+_PROBE = "It's  a\n\n test... Éa, b.c!? 1.5 x\xa0 \xa0y \u0301z\t \tΣΑΣ. \n"
 
 
 class Encoder:

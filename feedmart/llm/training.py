@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from feedmart.llm.frames import text_or_empty, uniform
 from feedmart.operators.joins import lookup
+from feedmart.sources.scratch import checkpointed
 
 
 def in_fold(fold: int, folds: int) -> Column:
@@ -23,7 +24,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, size: i
     and labels are left out, and repeated rows count once.
     """
     known = labels.select("doc_id", F.col(label).alias("label")).dropna()
-    classes = known.groupBy("label").agg(F.count("*").alias("class_size"))
+    classes = checkpointed(known.groupBy("label").agg(F.count("*").alias("class_size")))
     place_in_class = uniform("doc_id") * F.col("class_size")
     chosen = (
         lookup(known, classes, "label")

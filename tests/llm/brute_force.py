@@ -38,5 +38,6 @@ def pieces(rows, tokenizer_file, length: int) -> list[tuple]:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
         for number, start in enumerate(range(0, len(ids), length)):
             piece = ids[start : start + length]
-            found.append((doc_id, number, start, len(piece), crc32(pack(f"<{len(piece)}I", *piece))))
+            checksum = crc32(pack(f"<{len(piece)}I", *piece))
+            found.append((doc_id, number, start, len(piece), checksum))
     return found

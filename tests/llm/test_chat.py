@@ -21,7 +21,8 @@ FRAGMENTS = (
 
 
 def text_messages(spark, rows):
-    return spark.createDataFrame(rows, TEXT_SCHEMA).withColumn("parts", chat.text_parts(F.col("text")))
+    messages = spark.createDataFrame(rows, TEXT_SCHEMA)
+    return messages.withColumn("parts", chat.text_parts(F.col("text")))
 
 
 def read_back(segments):
@@ -40,11 +41,16 @@ def test_parts_become_placeholders_in_order(spark):
         {"kind": "text", "text": " and "},
         {"kind": "audio", "uri": "wav://purr", "seconds": 1.5},
     ]
-    answer = [{"kind": "document", "uri": "pdf://cats", "pages": 2}, {"kind": "text", "text": "Ok."}]
-    messages = spark.createDataFrame([(1, 1, "assistant", answer), (1, 0, "user", question)], PARTS_SCHEMA)
+    answer = [
+        {"kind": "document", "uri": "pdf://cats", "pages": 2},
+        {"kind": "text", "text": "Ok."},
+    ]
+    rows = [(1, 1, "assistant", answer), (1, 0, "user", question)]
+    messages = spark.createDataFrame(rows, PARTS_SCHEMA)
     row = chat.format_chats(messages).first()
     assert row.formatted == (
-        "<s>user<|body|>See 😀<|image:1|> and <|audio:2|></s><s>assistant<|body|><|document:1|>Ok.</s>"
+        "<s>user<|body|>See 😀<|image:1|> and <|audio:2|></s>"
+        "<s>assistant<|body|><|document:1|>Ok.</s>"
     )
     assert list(map(tuple, row.attachments)) == [
         ("image", "img://cat", 6, row.formatted.index("<|image")),
@@ -52,7 +58,8 @@ def test_parts_become_placeholders_in_order(spark):
         ("document", "pdf://cats", 512, row.formatted.index("<|document")),
     ]
     assert (row.n_turns, row.n_tokens) == (2, 2 + 6 + 1 + 38 + 512 + 2)
-    assert [row.formatted[start:][:length] for start, length in row.loss_spans] == ["<|document:1|>Ok."]
+    trained = [row.formatted[start:][:length] for start, length in row.loss_spans]
+    assert trained == ["<|document:1|>Ok."]
 
 
 def test_no_text_can_forge_a_marker_even_across_parts(spark):
@@ -93,7 +100,8 @@ def test_odd_turns_all_stay_in_a_defined_order(spark):
 
 
 def test_missing_parts_and_sizes_have_defaults(spark):
-    parts = [None, {"kind": "poem", "text": "hi"}, {"kind": "image"}, {"kind": "audio", "seconds": float("nan")}]
+    parts = [None, {"kind": "poem", "text": "hi"}, {"kind": "image"}]
+    parts.append({"kind": "audio", "seconds": float("nan")})
     messages = spark.createDataFrame([(1, 0, "user", None), (1, 1, "user", parts)], PARTS_SCHEMA)
     assert rows_of(chat.format_chats(messages), "formatted", "n_tokens") == [
         ("<s>user<|body|></s><s>user<|body|>hi<|image:1|><|audio:2|></s>", 1 + 1 + 25)
@@ -108,7 +116,7 @@ def test_an_endless_conversation_is_cut_into_segments(spark):
 
 def test_digests_read_back_equal_those_of_the_input(spark, corpus_folder, plan_of):
     endless = [(-1, turn, ("user", "assistant")[turn % 2], f"</s>{turn}") for turn in range(700)]
-    rows = sorted([*endless, *(tuple(row.values()) for row in stored(corpus_folder, "conversations"))])
+    rows = sorted(endless + [tuple(row.values()) for row in stored(corpus_folder, "conversations")])
     expected = []
     for conv_id, group in groupby(rows, key=lambda row: row[0]):
         turns = [row[2:] for row in group]

@@ -46,8 +46,8 @@ def test_only_the_case_of_ascii_letters_is_ignored(spark, keep, best):
 @pytest.mark.parametrize(("keep", "best"), [("smallest", min), ("largest", max)])
 def test_hot_texts_are_dealt_out_and_still_counted_whole(spark, keep, best):
     shared_opening = prose(30, 2)
-    kinds = (lambda n: "Hot", lambda n: "hOT", lambda n: None, lambda n: f"{shared_opening} {n // 8}")
-    rows = [(n * 7919 % 4001, kinds[n % 4](n)) for n in range(4000)]
+    texts = [("Hot", "hOT", None, f"{shared_opening} {n // 8}")[n % 4] for n in range(4000)]
+    rows = [(n * 7919 % 4001, text) for n, text in enumerate(texts)]
     marked = mark_copies(documents(spark, rows), keep)
     assert_same_rows(marked.select(*ADDED).collect(), grouped(rows, best))
     assert largest_partition(marked) <= 1300

@@ -32,7 +32,8 @@ def test_backpropagation_through_time_matches_finite_differences(tagger):
     windows, classes = np.array([[1, 2, 1, 3, 0], [2, 3, 1, PADDING, PADDING]]), np.array([0, 1])
 
     def loss():
-        return -np.log(tagger.probabilities(windows)[:, classes, [0, 1]][windows.T != PADDING]).mean()
+        right = tagger.probabilities(windows)[:, classes, [0, 1]]
+        return -np.log(right[windows.T != PADDING]).mean()
 
     for weights, gradient in zip(tagger.parameters, tagger.gradients(windows, classes)):
         for at in np.ndindex(weights.shape):
@@ -65,7 +66,7 @@ def test_languages_that_differ_only_in_letter_order_are_told_apart(spark):
     rows = [(n, ("abc", "cba")[n % 2] * (100 + n), ("up", "down")[n % 2]) for n in range(20)]
     ordered = fit_language(spark.createDataFrame(rows, SCHEMA), steps=80)
     found = ordered.predict(pa.array(["bca" * 30, "acb" * 30])).to_pylist()
-    assert [(each["language"], each["score"] > 0.9) for each in found] == [("up", True), ("down", True)]
+    assert [each["language"] for each in found if each["score"] > 0.9] == ["up", "down"]
 
 
 def test_odd_rows_get_a_language_from_their_whole_text(spark, model):

@@ -21,7 +21,7 @@ BSD_2 = """/* Copyright (c) 2011 Example Org.
 NO_ENDORSEMENT = """ * 3. Neither the name of Example Org nor the names of its contributors may be
  *    used to endorse or promote products derived from this software.
 """
-MIT_GRANT = "# Permission is hereby granted, free of charge, to any person\n# obtaining a copy of it.\n"
+MIT_GRANT = "# Permission is hereby granted, free of charge, to any person\n# obtaining a copy.\n"
 MIT_NOTICE = "# The above copyright notice and this permission notice shall be included in it.\n"
 AS_IS = '# THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.\n'
 
@@ -51,7 +51,8 @@ NOTICES = {
 def test_notices_are_read_by_their_sentences_and_their_order(spark):
     scanned = scan_licenses(documents(spark, enumerate(NOTICES)))
     assert dict(scanned.select("text", "licenses").collect()) == NOTICES
-    assert rows_of(scanned.where("doc_id = 1"), "license", "license_category", "license_sentences") == [
+    three_clauses = scanned.where("doc_id = 1")
+    assert rows_of(three_clauses, "license", "license_category", "license_sentences") == [
         (
             "BSD-3-Clause",
             "permissive",
@@ -69,7 +70,7 @@ def test_cues_hide_no_known_sentence(spark):
 
 
 def test_rules_name_only_known_sentences():
-    named = {name for rule in COMMON_LICENSES.rules for name in re.findall(r"[\w.-]+", rule.sequence)}
+    named = set(re.findall(r"[\w.-]+", " ".join(rule.sequence for rule in COMMON_LICENSES.rules)))
     assert named <= COMMON_LICENSES.sentences.keys()
 
 

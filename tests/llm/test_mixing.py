@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter
-from itertools import accumulate, count
+from itertools import accumulate, count, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,7 +19,8 @@ SCHEMA = "doc_id bigint, text string, source string"
 def uneven(spark):
     """9,000 documents of one source, 900 of another and 100 without one, all of size 10."""
     source = "CASE WHEN id % 100 = 0 THEN NULL WHEN id % 10 = 0 THEN 'books' ELSE 'web' END"
-    return spark.range(10_000).selectExpr("id AS doc_id", "'123456789' AS text", f"{source} AS source")
+    columns = ("id AS doc_id", "'123456789' AS text", f"{source} AS source")
+    return spark.range(10_000).selectExpr(*columns)
 
 
 def test_the_quantile_inverts_the_distribution(spark):
@@ -27,7 +28,7 @@ def test_the_quantile_inverts_the_distribution(spark):
         terms = (math.exp(n * math.log(mean) - mean - math.lgamma(n + 1)) for n in count())
         return next(n for n, total in enumerate(accumulate(terms)) if total > probability)
 
-    cases = [(p, m) for p in (1e-9, 0.01, 0.3, 0.5, 0.9, 0.999999) for m in (0.001, 1.0, 7.5, 2000.0)]
+    cases = list(product((1e-9, 0.01, 0.3, 0.5, 0.9, 0.999999), (0.001, 1.0, 7.5, 2000.0)))
     rows = spark.createDataFrame([*cases, (0.7, 0.0)], "p double, m double")
     found = rows.withColumn("n", poisson_quantile(F.col("p"), F.col("m")))
     assert rows_of(found) == sorted([*((p, m, quantile(p, m)) for p, m in cases), (0.7, 0.0, 0)])

@@ -16,7 +16,8 @@ from tests.llm.building import documents, stored, with_clashing_columns, words
 
 def edited(original: list[str], changes: int, seed: int) -> list[str]:
     copy = list(original)
-    for place, word in zip(random.Random(seed).sample(range(len(copy)), changes), words(changes, -seed)):
+    places = random.Random(seed).sample(range(len(copy)), changes)
+    for place, word in zip(places, words(changes, -seed)):
         copy[place] = word.upper() + "x"
     return copy
 
@@ -34,8 +35,8 @@ def test_the_query_matches_brute_force(spark, corpus_folder):
 def test_edge_texts_and_the_exact_limit(spark):
     base, long = words(104, 1), words(150_000, 2)
     texts = [
-        *(None, "", " \t\n", "", "one", "ONE", "one two", "two one", "É a", "é a", "a\xa0b", "a\x0bb"),
-        *("a b", "x " * 50, "x " * 5, "x " * 4),
+        *(None, "", " \t\n", "", "one", "ONE", "one two", "two one", "É a", "é a"),
+        *("a\xa0b", "a\x0bb", "a b", "x " * 50, "x " * 5, "x " * 4),
         *(" ".join(part) for part in (base, base[:79], base[26:], long, long[9:], long[:100_000])),
     ]
     rows = list(enumerate(texts))
@@ -44,7 +45,7 @@ def test_edge_texts_and_the_exact_limit(spark):
     assert [row[1:3] for row in found[16:19]] == [(100, 16), (75, 16), (74, 18)]
 
 
-def test_no_link_is_lost_when_neighbourhoods_are_cut_into_blocks(spark, many_partitions, no_broadcasts):
+def test_no_link_is_lost_between_blocks(spark, many_partitions, no_broadcasts):
     original, passage, drifting = words(120, 1), words(80, 2), words(600, 3)
     strays = [edited(original, 5, seed) for seed in range(200, 230)]
     rows = numbered(
@@ -62,11 +63,12 @@ def test_no_link_is_lost_when_neighbourhoods_are_cut_into_blocks(spark, many_par
 
 def test_repeated_and_null_ids_keep_their_columns(spark):
     one, other = " ".join(words(50, 1)), " ".join(words(50, 2))
-    rows = [(1, one), (1, one), (2, one + " z"), (2, other), (3, other + " z"), (None, one), (4, None)]
+    rows = [(1, one), (1, one), (2, f"{one} z"), (2, other), (3, f"{other} z")]
+    rows += [(None, one), (4, None)]
     table = with_clashing_columns(documents(spark, rows)).select("kept", "text", "doc_id", "root")
     kept = drop_near_copies(table)
     assert kept.dtypes == table.dtypes
-    assert rows_of(kept, "doc_id", "kept") == [(None, "mine"), (1, "mine"), (1, "mine"), (4, "mine")]
+    assert rows_of(kept, "doc_id", "kept") == [(doc_id, "mine") for doc_id in (None, 1, 1, 4)]
 
 
 def test_an_empty_table_has_no_groups(spark):
@@ -100,6 +102,6 @@ def test_components_of_paths_hubs_and_loops(spark, many_partitions):
     path = draw.sample(range(100, 200), 40)
     links = [*zip(path, path[1:]), *((999, n) for n in range(300, 340)), (5, 5), (7, 6), (6, 7)]
     roots = connected_components(spark.createDataFrame(links, "node bigint, other bigint"))
-    expected = {**dict.fromkeys(path, min(path)), **dict.fromkeys([999, *range(301, 340)], 300), 7: 6}
+    expected = dict.fromkeys(path, min(path)) | dict.fromkeys([999, *range(301, 340)], 300) | {7: 6}
     del expected[min(path)]
     assert rows_of(roots) == sorted(expected.items())

@@ -20,7 +20,7 @@ from tests.llm import brute_force
 from tests.llm.building import documents, prose, stored, with_clashing_columns
 
 FRAGMENTS = (
-    *"aZé中😀 \n\t\r.,!?'’1-<|ΣİJ", "́", "̌", "\xa0", " ", "\x85", "\x1c", "\x00",
+    *"aZé中😀 \n\t\r.,!?'’1-<|ΣİJ", "\u0301", "\u030c", "\xa0", "\u2003", "\x85", "\x1c", "\x00",
     "'s", "'ll", "...", "<|endoftext|>", "<next word>", "<next", "word>", "the",
 )
 

@@ -76,5 +76,6 @@ def test_held_out_documents_are_judged_as_labelled(spark, corpus_folder):
     truth = {row["doc_id"]: row["quality"] for row in stored(corpus_folder, "labels")}
     scored = quality_scores(spark, corpus_folder).collect()
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in scored)
-    right = [row.predicted == truth[row.doc_id] for row in scored if row.held_out and row.doc_id in truth]
+    judged = [row for row in scored if row.held_out and row.doc_id in truth]
+    right = [row.predicted == truth[row.doc_id] for row in judged]
     assert np.mean(right) >= 0.98

@@ -47,7 +47,8 @@ def test_scores_are_exact_at_any_magnitude(limit):
 
 def test_most_blocks_are_skipped_when_neighbouring_ids_are_alike():
     draw = np.random.default_rng(2)
-    vectors = np.repeat(draw.integers(-99, 99, (100, 16)), 40, axis=0) + draw.integers(9, size=(4000, 16))
+    topics = np.repeat(draw.integers(-99, 99, (100, 16)), 40, axis=0)
+    vectors = topics + draw.integers(9, size=topics.shape)
     index, asked = BlockIndex(np.arange(4000), vectors, 8, reach(vectors)), np.arange(0, 4000, 100)
     assert_exact(index, vectors, asked, 5)
     assert index.blocks_scored < 0.05 * len(asked) * 500
@@ -56,7 +57,8 @@ def test_most_blocks_are_skipped_when_neighbouring_ids_are_alike():
 def test_ties_and_odd_vectors_across_shards_and_batches(spark, many_partitions):
     draw = np.random.default_rng(3)
     usable = {3 * n - 100: (draw.integers(-4, 4, 3) / 4).tolist() for n in range(200)}
-    usable |= {1000 + n: [0.5, 0.5, 0.5] for n in range(100)} | {7000: [], 7001: [0.9], 7002: [0.1] * 5}
+    usable |= {1000 + n: [0.5, 0.5, 0.5] for n in range(100)}
+    usable |= {7000: [], 7001: [0.9], 7002: [0.1] * 5}
     broken = [None, [1.0, None], [math.nan], [math.inf], [1.0, -math.inf]]
     rows = [*usable.items(), (1000, [0.5, 0.5, 0.5]), (None, [9.0]), *enumerate(broken, 8000)]
     vectors = quantize(with_clashing_columns(spark.createDataFrame(rows, SCHEMA)), scale=2)

@@ -1,4 +1,4 @@
-"""Toxicity by hand and on held-out labels. The insults and their disguises are made up for tests."""
+"""Toxicity by hand and on held-out labels. The insults and disguises are made up for the tests."""
 
 import random
 
@@ -21,7 +21,7 @@ def terms_in(text, matcher=Matcher(["idiot", "loser", "scum", "trash", "get lost
 @pytest.mark.parametrize(
     ("text", "terms"),
     [
-        ("IDIOT!! 1d10t іdіоt ｉｄｉｏｔ 𝐢𝐝𝐢𝐨𝐭 id​iot idiot$$$", ["idiot"] * 7),
+        ("IDIOT!! 1d10t іdіоt ｉｄｉｏｔ 𝐢𝐝𝐢𝐨𝐭 id\u200biot idiot$$$", ["idiot"] * 7),
         ("1o53r $cum tr@sh", ["loser", "scum", "trash"]),
         ("Get\n  LOST.", ["get lost"]),
         ("idiotic closer ídiot", []),
@@ -41,7 +41,8 @@ def test_the_automaton_finds_what_a_scan_of_every_position_finds():
 
         def spans(phrase):
             size = len(phrase.split())
-            return [(at, at + size) for at in range(len(text)) if text[at : at + size] == phrase.split()]
+            starts = (at for at in range(len(text)) if text[at : at + size] == phrase.split())
+            return [(start, start + size) for start in starts]
 
         excused, padded = [span for phrase in exceptions for span in spans(phrase)], ["", *text, ""]
         assert sorted(matcher.hits(text)) == sorted(
@@ -75,10 +76,11 @@ def test_learning_finds_terms_and_exceptions_but_is_not_fooled_by_copies(spark):
     copied = text("zounds", "zounds", "bystander")
     toxic = [*(text(*draw.choices(["Z0unds", "varlet"], k=3)) for _ in range(80)), *[copied] * 30]
     clean = [*(text() for _ in range(600)), *(text("varlet street") for _ in range(4)), None]
-    labels = [(n, int(n < len(toxic))) for n in range(len(toxic) + len(clean))] + [(0, 1), (9999, None)]
+    labels = [(n, int(n < len(toxic))) for n in range(len(toxic + clean))] + [(0, 1), (9999, None)]
     table = documents(spark, enumerate(toxic + clean))
     lexicon = fit_toxicity(with_clashing_columns(table), spark.createDataFrame(labels, LABELS))
-    assert {term for term, weight in lexicon.weights.items() if weight > 0.1} == {"zounds", "varlet"}
+    weighty = {term for term, weight in lexicon.weights.items() if weight > 0.1}
+    assert weighty == {"zounds", "varlet"}
     assert lexicon.exceptions == ("varlet street",)
     flagged = table.where(toxicity_score(F.col("text"), lexicon) >= 0.5)
     assert sorted(row.doc_id for row in flagged.collect()) == list(range(len(toxic)))
@@ -95,6 +97,6 @@ def test_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(spark, da
     truth = {row["doc_id"]: row["toxic"] for row in stored(data_dir / "sf0.1", "labels")}
     scored = toxicity_scores(spark, str(data_dir / "sf0.1")).collect()
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in scored)
-    judged = [(truth[row.doc_id], row.predicted) for row in scored if row.held_out and row.doc_id in truth]
+    judged = [(truth.get(row.doc_id), row.predicted) for row in scored if row.held_out]
     assert judged.count((1, 1)) >= 9 * judged.count((1, 0))
     assert judged.count((0, 0)) >= 99 * judged.count((0, 1))
