@@ -126,4 +126,5 @@ def _slices(ids: DataFrame, size: int) -> Iterator[tuple[DataFrame, int]]:
     stored = ids.sparkSession.read.schema(numbered.schema).parquet(folder)
     total = stored.count()
     for first in range(0, total, size):
-        yield stored.where(F.col("place").between(first, first + size - 1)), min(size, total - first)
+        count = min(size, total - first)
+        yield stored.where(F.col("place").between(first, first + count - 1)), count

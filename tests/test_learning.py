@@ -105,7 +105,8 @@ def test_segments_that_are_poor_or_do_not_settle_say_so(spark, monkeypatch, capl
         {"comic_id": n, "cost_euros": n, "views": n * n % 97, "reviews": Decimal("3.3")}
         for n in range(40)
     ]
-    for name, value in {"POOR_FIT": 0, "FIT_ATTEMPTS": 1, "UNSETTLED_SHARE": -1, "MAX_STEPS": 1}.items():
+    hopeless = {"POOR_FIT": 0, "FIT_ATTEMPTS": 1, "UNSETTLED_SHARE": -1, "MAX_STEPS": 1}
+    for name, value in hopeless.items():
         monkeypatch.setattr(learning, name, value)
     with pytest.raises(RuntimeError, match="did not settle"):
         learning.segments(frame(spark, FACT.schema, rows))

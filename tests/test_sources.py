@@ -139,7 +139,8 @@ class SlowAnswer(io.BytesIO):
     ids=["in time", "trickling", "stalled", "cut off"],
 )
 def test_a_body_comes_whole_by_the_deadline_or_not_at_all(monkeypatch, body, pause, owed, answer):
-    monkeypatch.setattr("urllib.request.urlopen", lambda url, timeout: SlowAnswer(body, pause, owed))
+    slow = SlowAnswer(body, pause, owed)
+    monkeypatch.setattr("urllib.request.urlopen", lambda url, timeout: slow)
     started = time.monotonic()
     assert http_transport()("https://feed.example/1.json", 1) == answer
     assert time.monotonic() - started < 3
