@@ -117,7 +117,7 @@ class InvertedIndex:
 def connect(
     texts: Sequence[bytes], core: np.ndarray, sides: np.ndarray, similarity: Similarity
 ) -> np.ndarray:
-    """Label texts, none without words, so that near copies, and theirs in turn, share a label.
+    """Label texts so that near copies, and theirs in turn, share a label.
 
     The texts marked as ``core`` are known to be connected and get the label -1. Texts with the
     same value in ``sides`` are not compared. Nor are two that are connected already, so a group of
@@ -136,7 +136,7 @@ def connect(
         waiting[probe] = False
         smaller, larger = np.minimum(sizes, sizes[probe]), np.maximum(sizes, sizes[probe])
         eligible = waiting & (labels != labels[probe]) & (sides != sides[probe])
-        eligible &= 100 * smaller >= similarity.percent * larger
+        eligible &= (smaller > 0) & (100 * smaller >= similarity.percent * larger)
         if not eligible.any():
             continue
         candidates = index.colliding(probe, similarity.least_collisions, eligible)

@@ -64,7 +64,7 @@ def test_no_link_is_lost_between_blocks(spark, many_partitions, no_broadcasts):
 def test_repeated_and_null_ids_keep_their_columns(spark):
     one, other = " ".join(words(50, 1)), " ".join(words(50, 2))
     rows = [(1, one), (1, one), (2, f"{one} z"), (2, other), (3, f"{other} z")]
-    rows += [(None, one), (4, None)]
+    rows += [(2, None), (2, " "), (None, one), (4, None)]
     table = with_clashing_columns(documents(spark, rows)).select("kept", "text", "doc_id", "root")
     kept = drop_near_copies(table)
     assert kept.dtypes == table.dtypes
