@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from feedmart.operators.joins import lookup
 from feedmart.sources.scratch import checkpointed
 
 
@@ -14,31 +15,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     Every link points to its smaller end, and a node's smallest target is its parent. Each pass
     points a node at its grandparent, and moves its other links over to the parents of their ends
     (after Liu and Tarjan, 2019), until only stars are left. Paths halve in a pass, and the number
-    of links never grows. A hub is reduced by a partial aggregate, and split in the joins by
-    adaptive execution.
+    of links never grows. A hub is reduced by a partial aggregate, and salted in the joins.
     """
     edges = checkpointed(_edges(links, F.col("node"), F.col("other")))
     while True:
         unsettled = Observation()
-        parents = checkpointed(
-            edges.groupBy("node")
-            .agg(F.min("target").alias("parent"), F.max("target").alias("last"))
-            .observe(unsettled, F.count_if(F.col("parent") != F.col("last")).alias("forks"))
-            .drop("last")
-        )
-        moved = Observation()
-        lifted = checkpointed(
-            edges.join(parents.toDF("target", "above"), "target", "left").observe(
-                moved, F.count("above").alias("links")
-            )
-        )
-        if not unsettled.get["forks"] and not moved.get["links"]:
-            return parents.toDF("node", "root")
+        parents = checkpointed(edges.groupBy("node").agg(F.min("target").alias("parent")))
+        related = lookup(edges, parents, "node")
+        related = lookup(checkpointed(related), parents.toDF("target", "above"), "target", "left")
         leads_to_parent = F.col("target") == F.col("parent")
+        moves = F.count_if(~leads_to_parent | F.col("above").isNotNull()).alias("links")
+        related = checkpointed(related.observe(unsettled, moves))
+        if not unsettled.get["links"]:
+            return parents.toDF("node", "root")
         start = F.when(leads_to_parent, F.col("node")).otherwise(F.col("parent"))
-        edges = checkpointed(
-            _edges(lifted.join(parents, "node"), start, F.coalesce("above", "target")).distinct()
-        )
+        edges = checkpointed(_edges(related, start, F.coalesce("above", "target")).distinct())
 
 
 def _edges(links: DataFrame, one: Column, other: Column) -> DataFrame:

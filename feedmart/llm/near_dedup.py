@@ -23,12 +23,15 @@ from feedmart.llm.batches import each_as_bytes
 from feedmart.llm.components import connected_components
 from feedmart.llm.frames import among_ids, text_or_empty
 from feedmart.llm.minhash import Similarity, connect
+from feedmart.operators.joins import lookup
 from feedmart.sources.scratch import checkpointed
 
 # A block holds about this many shingles. A document counts as a thousandth of a block more than it
 # has, which also bounds the documents in a block.
 BLOCK_SHINGLES = 1_000_000
 
+_TILE_COLUMNS = ("doc_id", "text", "core", "side")
+
 
 def near_copy_groups(
     documents: DataFrame,
@@ -50,8 +53,8 @@ def near_copy_groups(
         .groupBy("fingerprint", "n_shingles", "signature")
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     )
-    copied = representatives.where("copies > 1").select("fingerprint", F.col("doc_id").alias("root"))
-    equal = sketches.join(copied, "fingerprint").select("doc_id", "root")
+    copied = representatives.where("copies > 1").selectExpr("fingerprint", "doc_id AS root")
+    equal = lookup(sketches, copied, "fingerprint").select("doc_id", "root")
     members = checkpointed(_neighbourhoods(representatives, similarity, block_shingles))
     similar = _links(among_ids(texts, members), members, similarity)
 
@@ -93,8 +96,8 @@ def _neighbourhoods(
 ) -> DataFrame:
     """Rows of ``leader``, ``doc_id`` and ``load``, the share of a block that the document takes.
 
-    A list that holds a large part of the corpus is reduced by partial aggregates. The joins on it
-    read stored tables on both sides, so adaptive execution can split it.
+    Even a list of all documents holds only one coordinate's share of the postings. It is reduced
+    by partial aggregates, and joined only with stored tables, so adaptive execution can split it.
     """
     value = F.substr("signature", 8 * F.col("coordinate") + 1, F.lit(8))
     postings = representatives.withColumn(
@@ -107,7 +110,7 @@ def _neighbourhoods(
     longest_first = Window.partitionBy("doc_id").orderBy(F.desc("length"), "list")
     whole = longest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     prefixes = checkpointed(
-        postings.join(shared.hint("shuffle_hash"), "list")
+        postings.join(shared, "list")
         .withColumn("typicality", F.sum(F.log2("length")).over(whole))
         .withColumn("place", F.row_number().over(longest_first))
         .where(F.col("place") >= similarity.least_collisions)
@@ -125,9 +128,11 @@ def _neighbourhoods(
 
 def _links(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
     """Rows of ``doc_id`` and ``root`` that connect all near copies within each neighbourhood."""
-    placed = checkpointed(_in_blocks(members, "leader").join(texts, "doc_id"))
+    sized = lookup(members, _blocks_filled(members, "blocks"), "leader")
+    placed = checkpointed(sized.withColumn("block", _block_among("blocks")).join(texts, "doc_id"))
     is_leader = F.col("doc_id") == F.col("leader")
-    own_blocks = F.when(is_leader, _below(F.col("blocks"))).otherwise(F.array("block"))
+    all_blocks = F.sequence(F.lit(0), F.col("blocks") - 1)
+    own_blocks = F.when(is_leader, all_blocks).otherwise(F.array("block"))
     blocks = placed.withColumn("tile", F.explode(own_blocks)).withColumns(
         {"core": is_leader, "side": F.col("doc_id")}
     )
@@ -142,11 +147,13 @@ def _links(texts: DataFrame, members: DataFrame, similarity: Similarity) -> Data
     return within.union(across).select("doc_id", "root")
 
 
-def _in_blocks(members: DataFrame, key: str) -> DataFrame:
-    """Add the number of ``blocks`` that the members with the same key fill, and each one's own."""
-    sizes = checkpointed(members.groupBy(key).agg(F.ceil(F.sum("load")).alias("blocks")))
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-    return members.join(sizes, key).withColumn("block", block)
+def _blocks_filled(members: DataFrame, name: str) -> DataFrame:
+    """Per leader, the number of blocks that the members fill."""
+    return checkpointed(members.groupBy("leader").agg(F.ceil(F.sum("load")).alias(name)))
+
+
+def _block_among(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.col(blocks))
 
 
 def _block_pairs(members: DataFrame) -> DataFrame:
@@ -155,13 +162,11 @@ def _block_pairs(members: DataFrame) -> DataFrame:
     The outsiders get blocks of their own, numbered from -1 down. Each of these is paired with
     itself, with the others and with all blocks of the core, which are not paired with each other.
     """
-    outsiders = members.where(~F.col("core")).groupBy("leader")
-    sizes = checkpointed(outsiders.agg(F.ceil(F.sum("load")).alias("outer_blocks")))
-    outer_block = -1 - F.pmod(F.xxhash64("doc_id"), F.col("outer_blocks"))
-    own = F.when(F.col("core"), F.col("block")).otherwise(outer_block)
+    sizes = _blocks_filled(members.where(~F.col("core")), "outer_blocks")
+    own = F.when(F.col("core"), F.col("block")).otherwise(-1 - _block_among("outer_blocks"))
     last_partner = F.when(F.col("core"), -1).otherwise(F.col("blocks") - 1)
     return (
-        members.join(sizes, "leader")
+        lookup(members, sizes, "leader")
         .withColumn("partner", F.explode(F.sequence(-F.col("outer_blocks"), last_partner)))
         .withColumn("tile", F.sort_array(F.array(own, "partner")))
         # Documents of the same first block have been compared already.
@@ -183,12 +188,9 @@ def _connect_tiles(tiles: DataFrame, similarity: Similarity) -> DataFrame:
         names = ["leader", "doc_id", "root", "core"]
         return pa.table([column[told] for column in columns], names=names)
 
+    # Grouping by two columns would let Spark keep all tiles of a leader in the task that joined it.
     return (
-        tiles.select("leader", "tile", "doc_id", "text", "core", "side")
-        .groupBy("leader", "tile")
+        tiles.select(F.struct("leader", "tile").alias("task"), "leader", *_TILE_COLUMNS)
+        .groupBy("task")
         .applyInArrow(link, "leader bigint, doc_id bigint, root bigint, core boolean")
     )
-
-
-def _below(end: Column) -> Column:
-    return F.sequence(F.lit(0), end - 1)
