@@ -29,6 +29,7 @@ PART_FIELDS = {
 }
 PART = f"struct<{', '.join(f'{name}: {kind}' for name, kind in PART_FIELDS.items())}>"
 ATTACHMENT_KINDS = ("image", "audio", "document")
+SEGMENT_TURNS = 256
 
 TURN_START, BODY_START, TURN_END = "<s>", "<|body|>", "</s>"
 
@@ -139,7 +140,7 @@ def format_chats(
     messages: DataFrame,
     counter: TokenCounter = TokenCounter(),
     trained_role: str = "assistant",
-    segment_turns: int = 256,
+    segment_turns: int = SEGMENT_TURNS,
 ) -> DataFrame:
     """Format conversations, one row per ``conv_id`` and ``segment`` of ``segment_turns`` turns.
 

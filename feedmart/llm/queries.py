@@ -19,6 +19,8 @@ from feedmart.llm.search import quantize, top_k
 from feedmart.llm.tokens import tokenize
 from feedmart.llm.toxicity import fit_toxicity, toxicity_score
 from feedmart.llm.training import in_fold
+from feedmart.operators.joins import lookup
+from feedmart.sources.scratch import checkpointed
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
@@ -99,14 +101,24 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
 
     Equal digests show that the template loses nothing and that the loss mask sits right. SHA-256
     cannot be taken in parts, so this audit, unlike the formatting, joins a conversation's segments.
+    That takes a second shuffle only for the few conversations that may have several.
     """
-    segments = chat.format_chats(conversations.withColumn("parts", chat.text_parts(F.col("text"))))
+    messages = conversations.select(
+        "conv_id", "turn", "role", chat.text_parts(F.col("text")).alias("parts")
+    )
+    in_first_segment = F.col("turn").between(0, chat.SEGMENT_TURNS - 1).eqNullSafe(True)
+    segmented = checkpointed(messages.where(~in_first_segment).select("conv_id").distinct())
+    short = lookup(messages, segmented, "conv_id", "left_anti").repartition("conv_id")
+    return _digests(short).union(_digests(lookup(messages, segmented, "conv_id", "left_semi")))
+
+
+def _digests(messages: DataFrame) -> DataFrame:
     formatted = F.col("formatted")
     turns = F.transform(
         chat.parse_turns(formatted),
         lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")),
     )
-    read_back = segments.select(
+    read_back = chat.format_chats(messages).select(
         "conv_id",
         "segment",
         turns.alias("turns"),
