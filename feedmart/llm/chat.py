@@ -186,7 +186,7 @@ def format_chats(
 
 
 def parse_turns(formatted: Column) -> Column:
-    """The ``role`` and ``text`` of every turn of a formatted text; placeholders stay as they are."""
+    """The ``role`` and ``text`` of every turn of a formatted text, placeholders included."""
 
     def parse(turn: Column) -> Column:
         header = F.substring_index(turn, BODY_START, 1)

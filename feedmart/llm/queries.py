@@ -13,7 +13,7 @@ from feedmart.llm.language import fit_language, identify_language
 from feedmart.llm.licenses import scan_licenses
 from feedmart.llm.mixing import mix_sources
 from feedmart.llm.near_dedup import near_copy_groups
-from feedmart.llm.packing import pack
+from feedmart.llm.packing import assemble, pack
 from feedmart.llm.quality import fit_quality, quality_score
 from feedmart.llm.search import quantize, top_k
 from feedmart.llm.tokens import tokenize
@@ -45,9 +45,9 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language, by a network trained without the held-out third of them."""
     corpus, held_out = Corpus(spark, folder), in_fold(1, 3)
     model = fit_language(corpus.documents.where(~held_out))
-    return corpus.texts.withColumn("found", identify_language(F.col("text"), model)).select(
-        "doc_id", held_out.alias("held_out"), F.col("found.language").alias("lang_pred"), "found.score"
-    )
+    found = corpus.texts.withColumn("found", identify_language(F.col("text"), model))
+    language = F.col("found.language").alias("lang_pred")
+    return found.select("doc_id", held_out.alias("held_out"), language, "found.score")
 
 
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,6 +79,19 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packing_layout(Corpus(spark, folder).texts)
 
 
+def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The token ids of each training sequence, with the documents in it and where they begin."""
+    texts = Corpus(spark, folder).texts
+    pieces = tokenize(texts, tokenizer_file(), END_OF_DOCUMENT, SEQUENCE_TOKENS)
+    return assemble(pack(pieces, SEQUENCE_TOKENS))
+
+
+def chat_transcripts(spark: SparkSession, folder: str) -> DataFrame:
+    """The conversations as training text, with the spans of the loss mask."""
+    messages = Corpus(spark, folder).conversations
+    return chat.format_chats(messages.withColumn("parts", chat.text_parts(F.col("text"))))
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the greatest quantised inner product."""
     vectors = quantize(Corpus(spark, folder).embeddings, scale=256)
