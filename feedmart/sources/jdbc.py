@@ -10,6 +10,7 @@ from dataclasses import dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedmart.operators.dedup import new_rows
 from feedmart.operators.spans import Span
@@ -152,19 +153,21 @@ class Database:
     def _staged(self, table: Table, rows: DataFrame, key: str) -> Iterator[str]:
         """Stage the rows, and give the statement that inserts them; there they are called ``s``.
 
-        A task that ran twice has staged its rows twice, so only the first row of a key is taken.
-        A column that the rows lack gets its default.
+        A task that ran twice has staged its rows twice, so only one row of a key is taken. Rows are
+        told apart by a tag that, unlike Spark's own random values, differs in a repeated task; a
+        counter in the database would make the tasks compete for its lock. A column that the rows
+        lack gets its default.
         """
         name = f"{table.name}_{uuid4().hex[:12]}"
         given = [column for column in table.schema if column in rows.columns]
         staging, columns = _quoted(name), ", ".join(map(_quoted, given))
-        numbering = "staged BIGINT GENERATED ALWAYS AS IDENTITY PRIMARY KEY"
+        tag = F.reflect(F.lit("java.util.UUID"), F.lit("randomUUID")).alias("staged")
         # Unbounded text cannot be grouped in every database.
         is_text = table.schema[key] == "string"
         group = f"CAST({_quoted(key)} AS VARCHAR(4000))" if is_text else _quoted(key)
-        self._transact(_create_sql(name, self._column_types(table), numbering))
+        self._transact(_create_sql(name, self._column_types(table), "staged CHAR(36) PRIMARY KEY"))
         try:
-            writer = rows.select(given).write
+            writer = rows.select(*given, tag).write
             writer.option("numPartitions", self.connections).jdbc(
                 self.url, staging, "append", dict(self.properties)
             )
