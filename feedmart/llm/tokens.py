@@ -39,7 +39,7 @@ class Encoder:
     such cuts to matter is given whole texts instead.
     """
 
-    def __init__(self, definition: str, max_words: int = 500_000):
+    def __init__(self, definition: str, max_words: int = 250_000):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -107,7 +107,7 @@ def tokenize(
         for batch in batches:
             encoder = encoder or Encoder(definition.value)
             done = 0
-            for texts in slices(batch["text"], 2 << 20):
+            for texts in slices(batch["text"], 1 << 19):
                 doc_ids = batch["doc_id"].slice(done, len(texts))
                 done += len(texts)
                 yield _pieces(doc_ids, *encoder.encode(texts), end_id, max_length)
