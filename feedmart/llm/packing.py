@@ -3,19 +3,27 @@
 Pieces of equal length are interchangeable, so the whole corpus is planned at once from the count
 of each length, of which there are at most as many as a sequence has tokens. The pieces of a length
 are then numbered, and a piece's number says which place in the plan is its own.
+
+The plan runs from long pieces to short ones, and the copies of a repeated document get consecutive
+numbers. So that neither shows in training, the sequences are scattered over the epoch.
 """
 
 from collections.abc import Sequence
+from itertools import count
+from math import gcd
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedmart.llm.frames import boxed, shuffle_partitions, unboxed
 from feedmart.llm.packing_plan import Pattern, plan_sequences
 from feedmart.sources.scratch import checkpointed
 
-_SLOT_FIELDS = ("slot_length", "first_number", "end_number", "each", "first_sequence", "offset")
+_SLOT_FIELDS = (
+    "slot_length", "first_number", "end_number", "first_sequence", "sequences", "offset",
+)
+_GOLDEN_SECTION = (5**0.5 - 1) / 2
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
@@ -25,12 +33,15 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     is placed, also a repeated one or one with a null id; pieces of equal length are dealt out by a
     hash of ``doc_id`` and ``piece``. A piece whose ``length`` is null or not between 1 and
     ``capacity`` fits nowhere and gets nulls. An empty table gives an empty result.
+
+    Sequences are numbered from 0 without a gap, and every stretch of them mixes all lengths.
     """
     salt = F.pmod(F.xxhash64("row.doc_id", "row.piece"), F.lit(shuffle_partitions(pieces)))
     length = F.coalesce(F.col("row.length").cast("bigint"), F.lit(0))
     stored = checkpointed(boxed(pieces).withColumns({"length": length, "salt": salt}))
     counts = stored.where(F.col("length").between(1, capacity)).groupBy("length").count()
-    slots = _slots(pieces.sparkSession, plan_sequences(dict(counts.collect()), capacity))
+    patterns = plan_sequences(dict(counts.collect()), capacity)
+    slots = _slots(pieces.sparkSession, patterns)
 
     number = F.col("number")
     in_slot = [
@@ -38,10 +49,12 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
         (number >= F.col("first_number")) & (number < F.col("end_number")),
     ]
     place = number - F.col("first_number")
+    planned = F.col("first_sequence") + place % F.col("sequences")
+    equals_before = F.call_function("div", place, F.col("sequences"))
     return unboxed(
         _numbered(stored).join(F.broadcast(slots), in_slot, "left"),
-        sequence_id=F.col("first_sequence") + F.call_function("div", place, F.col("each")),
-        offset=F.col("offset") + place % F.col("each") * F.col("length"),
+        sequence_id=_scattered(planned, sum(pattern.sequences for pattern in patterns)),
+        offset=F.col("offset") + equals_before * F.col("length"),
     )
 
 
@@ -73,8 +86,17 @@ def _numbered(pieces: DataFrame) -> DataFrame:
     )
 
 
+def _scattered(number: Column, total: int) -> Column:
+    """A permutation of the numbers below ``total`` that spreads any run of them over the whole.
+
+    Steps of the golden section spread most evenly. The product can exceed 64 bits.
+    """
+    step = next(n for n in count(int(total * _GOLDEN_SECTION)) if gcd(n, total) == 1)
+    return (number.cast("decimal(19, 0)") * step % max(total, 1)).cast("bigint")
+
+
 def _slots(spark: SparkSession, patterns: Sequence[Pattern]) -> DataFrame:
-    """Per pattern and length: which numbers it takes, ``each`` to a sequence, and where they go.
+    """Per pattern and length: which numbers it takes, and the sequences they are dealt out to.
 
     A pattern all but uses up one length, so the size of this table follows the capacity alone.
     """
@@ -84,7 +106,7 @@ def _slots(spark: SparkSession, patterns: Sequence[Pattern]) -> DataFrame:
         for length, each in sorted(pattern.pieces.items(), reverse=True):
             first = taken.get(length, 0)
             taken[length] = first + each * pattern.sequences
-            slots.append((length, first, taken[length], each, first_sequence, offset))
+            slots.append((length, first, taken[length], first_sequence, pattern.sequences, offset))
             offset += each * length
         first_sequence += pattern.sequences
     rows = pa.array(slots, pa.struct(dict.fromkeys(_SLOT_FIELDS, pa.int64())))

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -87,6 +88,18 @@ def test_odd_documents_survive_the_way_into_sequences(spark, many_partitions, no
     assert all(sequences[row.sequence_id][4 * row.offset :].startswith(row.ids) for row in placed)
 
 
+def test_lengths_and_repeated_documents_are_scattered_over_the_sequences(spark):
+    rows = [(n, 0, 8) for n in range(300)] + [(n, 0, 4) for n in range(1000, 1200)] * 3
+    packed = pack(spark.createDataFrame(rows, "doc_id bigint, piece int, length int"), 8).collect()
+    assert sequence_sizes(packed, 8) == [8] * 600
+    assert {row.sequence_id for row in packed} == set(range(600))
+
+    long_per_tenth = Counter(row.sequence_id // 60 for row in packed if row.length == 8)
+    assert all(25 <= long_per_tenth[tenth] <= 35 for tenth in range(10))
+    places = sorted((row.doc_id, row.sequence_id) for row in packed)
+    assert min(b[1] - a[1] for a, b in pairwise(places) if a[0] == b[0]) > 100
+
+
 def test_pieces_that_fit_nowhere_and_empty_tables(spark):
     rows = [(1, 0, None), (2, 0, 0), (3, 0, 9), (4, 0, 8)]
     packed = pack(spark.createDataFrame(rows, "doc_id bigint, piece int, length int"), 8)
