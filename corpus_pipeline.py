@@ -13,7 +13,7 @@ from feedmart.llm.mixing import mix_sources
 from feedmart.llm.near_dedup import drop_near_copies
 from feedmart.llm.quality import fit_quality, quality_score
 from feedmart.llm.queries import packing_layout
-from feedmart.operators.decoding import spread
+from feedmart.llm.stages import run_stages
 from feedmart.sources.scratch import scratch_folder
 
 
@@ -54,10 +54,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the corpus's documents, storing each result in the shared folder."""
-    folder = scratch_folder(spark)
-    docs = spread(Corpus(spark, sf_dir).documents)
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
-    return docs
+    """Apply the stages to the corpus's documents, storing each result in the shared folder.
+
+    These results end with the application. To keep them, and to resume a run that stopped, give
+    ``run_stages`` a folder of your own.
+    """
+    return run_stages(Corpus(spark, sf_dir), STAGES, scratch_folder(spark))
