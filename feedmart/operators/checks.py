@@ -164,11 +164,9 @@ class Reconciles(Check):
 
     def violations(self, models: Models) -> DataFrame:
         actual, expected = self._amounts(models)
-        own = _occurrences(actual, self.key, "amount").toDF(self.key, "actual", "own")
-        theirs = _occurrences(expected, self.key, "amount").toDF(self.key, "expected", "theirs")
-        pairs = (F.col("own") * F.col("theirs")).alias("pairs")
-        mismatches = own.join(theirs, self.key).where(F.col("actual") != F.col("expected"))
-        return repeat_rows(mismatches.select(self.key, "actual", "expected", pairs), "pairs")
+        theirs = _occurrences(expected, self.key, "amount").toDF(self.key, "expected", "pairs")
+        paired = lookup(actual.toDF(self.key, "actual"), checkpointed(theirs), self.key)
+        return repeat_rows(paired.where(F.col("actual") != F.col("expected")), "pairs")
 
     def failures(self, models: Models) -> DataFrame:
         """Per key, its ``failures``: all pairs less those that agree, so that none is formed."""

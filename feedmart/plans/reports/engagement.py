@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmart.functions.measures import round_down
-from feedmart.operators.joins import lookup
 from feedmart.operators.quantiles import median, quantile, with_ranks
 from feedmart.operators.reshaping import row_of
 from feedmart.plans.reports import star
@@ -54,28 +53,29 @@ def trailing(facts: DataFrame, dates: DataFrame, days: int = 28) -> DataFrame:
 def by_title_length(facts: DataFrame, comics: DataFrame, width: int = 5) -> DataFrame:
     """Cost, exact median views and mean score for titles of ``width`` letters more each."""
     band = round_down(F.col("title_letter_count"), width).alias("letters_from")
-    # Marking one row of each comic makes the number of comics a plain sum. The window reuses the
-    # join's shuffle, and sees a comic's distinct view counts, not its facts.
-    first_of_comic = F.row_number().over(Window.partitionBy("comic_id").orderBy("views")) == 1
-    totals = star.subtotals(facts, "comic_id", "views")
-    marked = totals.withColumn("comics", first_of_comic.cast("int"))
-    summed = ("facts", "comics", "cost_euros_sum", "reviews_sum", "reviews_count")
-    histogram = (
-        star.join_dimension(marked, comics, "comic_id", band)
-        .groupBy("letters_from", "views")
-        .agg(*(F.sum(name).alias(name) for name in summed))
-    )
-    return (
-        with_ranks(histogram, ["letters_from"], "views", "facts")
+    totals = (
+        star.join_dimension(star.subtotals(facts, "comic_id"), comics, "comic_id", band)
         .groupBy("letters_from")
         .agg(
             F.sum("facts").alias("facts"),
-            F.sum("comics").alias("comics"),
+            F.count("*").alias("comics"),
             star.total("cost_euros").alias("total_cost"),
-            median("views").alias("median_views"),
             star.average("reviews").alias("avg_reviews"),
         )
     )
+    histogram = (
+        star.weigh_by_dimension(facts, comics, "comic_id", band)
+        .groupBy("letters_from", "views")
+        .agg(F.sum("copies").alias("facts"))
+    )
+    medians = (
+        with_ranks(histogram, ["letters_from"], "views", "facts")
+        .groupBy(F.col("letters_from").alias("band"))
+        .agg(median("views").alias("median_views"))
+    )
+    return totals.join(medians, F.col("letters_from").eqNullSafe(F.col("band"))).select(
+        "letters_from", "facts", "comics", "total_cost", "median_views", "avg_reviews"
+    )
 
 
 def histograms(facts: DataFrame) -> DataFrame:
@@ -96,11 +96,10 @@ def yearly_quantiles(facts: DataFrame, dates: DataFrame) -> DataFrame:
     The measures take few distinct values, so counting each value is as cheap as a sketch. Unlike
     Spark's sketches it is exact, and it can weigh a fact by its number of dimension rows.
     """
-    years = star.distinct_rows(dates, "date_key", "published_year")
     values = [row_of(measure=F.lit(name), value=star.whole_units(name)) for name in star.MEASURES]
     groups = ["published_year", "measure"]
     counts = (
-        lookup(facts, years, "date_key")
+        star.weigh_by_dimension(facts, dates, "date_key", "published_year")
         .select("published_year", "copies", F.inline(F.array(*values)))
         .dropna(subset="value")
         .groupBy(*groups, "value")

@@ -36,11 +36,10 @@ def expected_views(facts: DataFrame, dates: DataFrame, today: date) -> DataFrame
     inputs = ["cost_euros", "published_year", "is_weekend"]
     usable = facts.where(star.plausible_views()).dropna(subset="cost_euros")
     past = dates.where(F.col("published_year") < today.year).dropna(subset="is_weekend")
-    totals = star.subtotals(usable, "date_key", "cost_euros")
     cells = checkpointed(
-        star.join_dimension(totals, past, "date_key", "published_year", "is_weekend")
+        star.weigh_by_dimension(usable, past, "date_key", "published_year", "is_weekend")
         .groupBy(*inputs)
-        .agg(F.sum("facts").alias("facts"), star.total("views").alias("views"))
+        .agg(F.sum("copies").alias("facts"), F.sum(F.col("views") * F.col("copies")).alias("views"))
     )
     return cells.select(
         *inputs,

@@ -10,7 +10,7 @@ from feedmart.sources.scratch import checkpointed
 
 def top_viewed(facts: DataFrame, dates: DataFrame, comics: DataFrame, top: int = 10) -> DataFrame:
     """Each year's ``top`` comics by views; each task sends on only its own top per year."""
-    years = dates.select("date_key", "published_year").dropna().distinct()
+    years = checkpointed(dates.select("date_key", "published_year").dropna().distinct())
     viewed = facts.where(F.col("comic_id").isNotNull() & plausible_views())
     by_views = Window.partitionBy("published_year").orderBy(F.desc("views"), "comic_id")
     winners = (

@@ -2,13 +2,16 @@
 
 Published marts are not trusted to have unique keys, and every matching pair of rows counts. The
 pairs are never formed: both sides are totalled first, and the totals of the facts are multiplied
-by the number of equal dimension rows.
+by the number of equal dimension rows. Where totals per key are too coarse, each fact is weighed by
+that number instead.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.functions.measures import REVIEWS_RANGE, VIEWS_RANGE, tenths
+from feedmart.operators.joins import lookup
+from feedmart.sources.scratch import checkpointed
 
 MEASURES = ("cost_euros", "views", "reviews")
 
@@ -47,11 +50,18 @@ def distinct_rows(dimension: DataFrame, key: str, *attributes: str | Column) ->
 def join_dimension(
     totals: DataFrame, dimension: DataFrame, key: str, *attributes: str | Column
 ) -> DataFrame:
-    """Give ``subtotals`` the attributes of their dimension rows, as totals over the pairs."""
+    """Give ``subtotals`` by ``key`` their dimension rows' attributes, as totals over the pairs."""
     joined = totals.join(distinct_rows(dimension, key, *attributes), key)
     return joined.withColumns({name: F.col(name) * F.col("copies") for name in _ADDITIVE})
 
 
+def weigh_by_dimension(
+    facts: DataFrame, dimension: DataFrame, key: str, *attributes: str | Column
+) -> DataFrame:
+    """Give each fact its ``distinct_rows`` of the dimension; a key with many facts is spread."""
+    return lookup(facts, checkpointed(distinct_rows(dimension, key, *attributes)), key)
+
+
 def by_date(facts: DataFrame, dates: DataFrame, *attributes: str | Column) -> DataFrame:
     """The subtotals of each date key, with the given attributes of the date dimension."""
     return join_dimension(subtotals(facts, "date_key"), dates, "date_key", *attributes)

@@ -26,6 +26,7 @@ WITH_LOOKUPS = (
     "backfill_all_or_nothing",
     "backfill_ranges",
     "catch_up_scheduled_loads",
+    "check_cost_reconciles",
     "check_relationships",
     "costliest_per_view",
     "fact_comic_metrics",
@@ -38,6 +39,7 @@ WITH_LOOKUPS = (
     "scheduled_refresh",
     "stream_refresh_marts",
     "stream_unresolved_fetches",
+    "title_length_performance",
     "top_viewed_per_year",
 )
 
